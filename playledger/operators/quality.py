@@ -135,6 +135,22 @@ def _union_named(parts: dict[str, DataFrame], name_col: str, value_col: str) ->
     return out
 
 
+def combine_scalars(parts: dict[str, DataFrame]) -> DataFrame:
+    """Put one-row numeric aggregates side by side in one row, without a join.
+
+    Every part is melted to (name, value) rows, the rows are unioned and one
+    global aggregate pivots them back into columns.
+    """
+    long = None
+    names = []
+    for df in parts.values():
+        names.extend(df.columns)
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in df.columns)
+        row = df.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (_name, _value)")
+        long = row if long is None else long.unionByName(row)
+    return long.agg(*[F.max(F.when(F.col("_name") == c, F.col("_value"))).alias(c) for c in names])
+
+
 def run_checks(checks: dict[str, DataFrame]) -> DataFrame:
     """Report of every check: (check, value, passed = value is 0)."""
     rep = _union_named(checks, "check", "value")
