@@ -199,3 +199,51 @@ def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None =
     if fail_on_audit:
         Q.enforce(report)
     return report
+
+
+def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land every daily page unchanged, one folder per run, and read the documents back.
+
+    A run already landed in ``root`` is refused and nothing is written.
+    """
+    from playledger.sources.landing import land_pages, read_landed
+    root = root or scratch_dir(spark, "landing")
+    land_pages(read_table(spark, data_dir, "daily_pages"), root)
+    return read_landed(spark, root).select("run_id", "page", "body")
+
+
+def replay_run(store: ModelStore, batch: DataFrame) -> None:
+    """Merge one run into a stored model without the mark filter (idempotent).
+
+    Dimensions are rewritten first; then only plays whose (uts, track) is not
+    stored yet are appended, so a replay after a stop completes the load and
+    a second replay changes nothing.
+    """
+    m = store.read()
+    merged, new = M.merge_play_batch(m, batch)
+    new = materialize(new)
+    store.write_dims(merged.artist, merged.track, merged.hour)
+    store.append_plays(new)
+
+
+def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recover from a daily load stopped after its dimensions and part of its plays.
+
+    The first daily run with plays is loaded on top of the backfill but
+    stopped after writing its dimensions and the earlier half of its new
+    plays; it is then replayed without the mark filter. Returns the model's
+    plays (uts, artist, track).
+    """
+    store, m = build_backfill(spark, data_dir, root)
+    batch = daily_batch(read_table(spark, data_dir, "daily_pages"))
+    first = batch.groupBy("run_date", "run_id").count().orderBy("run_date", "run_id").limit(1)
+    run = materialize(batch.join(first.select("run_id"), "run_id", "left_semi"))
+    # The stopped load: dimensions written, then only a prefix of the new plays.
+    merged, new = M.merge_play_batch(m, run)
+    new = materialize(new)
+    store.write_dims(merged.artist, merged.track, merged.hour)
+    half = new.agg(F.percentile_approx("uts", 0.5)).first()[0]
+    if half is not None:
+        store.append_plays(new.where(F.col("uts") <= half))
+    replay_run(store, run)
+    return play_rows(store.read()).select("uts", "artist", "track")
