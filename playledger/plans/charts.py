@@ -89,8 +89,8 @@ _DUCK_FEED = """
 APPEND_CHART_SNAPSHOT_SQL = f"""
 WITH f AS ({_DUCK_FEED})
 SELECT collected_on AS snapshot_date, time_range, kind, position,
-       CASE WHEN kind = 'artist' THEN arg_min(artist, ord) END AS artist,
-       CASE WHEN kind = 'track' THEN arg_min(track, ord) END AS track
+       CASE WHEN kind = 'artist' THEN arg_min_null(artist, ord) END AS artist,
+       CASE WHEN kind = 'track' THEN arg_min_null(track, ord) END AS track
 FROM f GROUP BY collected_on, time_range, kind, position
 """
 
@@ -111,7 +111,7 @@ def artist_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARTIST_CHART_HISTORY_SQL = f"""
 WITH f AS ({_DUCK_FEED}),
-p AS (SELECT collected_on AS snapshot_date, time_range, position, arg_min(artist, ord) AS artist
+p AS (SELECT collected_on AS snapshot_date, time_range, position, arg_min_null(artist, ord) AS artist
       FROM f WHERE kind = 'artist' GROUP BY collected_on, time_range, position)
 SELECT arg_min(artist, (snapshot_date, position)) AS artist, time_range,
        count(DISTINCT snapshot_date) AS weeks, min(position) AS best,

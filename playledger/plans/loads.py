@@ -247,3 +247,98 @@ def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str |
         store.append_plays(new.where(F.col("uts") <= half))
     replay_run(store, run)
     return play_rows(store.read()).select("uts", "artist", "track")
+
+
+def _duck_model(clean_sql: str) -> str:
+    """DuckDB CTEs of the backfilled model: k (keyed clean rows), a, t, p."""
+    from playledger.plans.sqltext import duck_lower as dl
+    return f"""
+  k AS (SELECT *, {dl('artist')} AS akey, {dl('track')} AS tkey FROM ({clean_sql})),
+  a AS (SELECT akey, arg_min_null(artist, seq) AS name, arg_min_null(artist_mbid, seq) AS mbid,
+               min(seq) AS artist_id FROM k GROUP BY akey),
+  t AS (SELECT tkey, akey, arg_min_null(track, seq) AS name, arg_min_null(album, seq) AS album,
+               min(seq) AS track_id FROM k GROUP BY tkey, akey),
+  p AS (SELECT DISTINCT uts, tkey, akey FROM k)"""
+
+
+def _duck_clean_archive() -> str:
+    from playledger.plans.cleaning import CLEAN_ARCHIVE_SQL_BODY
+    return CLEAN_ARCHIVE_SQL_BODY
+
+
+def _duck_clean_daily() -> str:
+    from playledger.plans.cleaning import CLEAN_DAILY_SQL_BODY
+    return CLEAN_DAILY_SQL_BODY
+
+
+BACKFILL_LOAD_SQL = f"""
+WITH {_duck_model(_duck_clean_archive())}
+SELECT p.uts, a.name AS artist, t.name AS track, t.album, a.mbid AS artist_mbid,
+       CAST(make_timestamp(p.uts * 1000000) AS DATE) AS date,
+       CAST(hour(make_timestamp(p.uts * 1000000)) AS INTEGER) AS hour
+FROM p JOIN t USING (tkey, akey) JOIN a USING (akey)
+"""
+
+INSERT_NEW_DIMENSION_KEYS_SQL = f"""
+WITH {_duck_model(_duck_clean_archive())}
+SELECT a.name, a.mbid FROM a
+WHERE a.akey NOT IN (SELECT {duck_lower('name')} FROM wh_artist)
+"""
+
+LAST_WRITE_WINS_MERGE_SQL = f"""
+WITH {_duck_model(_duck_clean_archive())}
+SELECT arg_max_null(artist, seq) AS name, arg_max_null(artist_mbid, seq) AS mbid FROM k GROUP BY akey
+"""
+
+RESOLVE_BUSINESS_KEYS_SQL = f"""
+WITH c AS ({_duck_clean_archive()}),
+a AS (SELECT {duck_lower('name')} AS akey, min(artist_id) AS artist_id FROM wh_artist GROUP BY 1),
+t AS (SELECT {duck_lower('t.name')} AS tkey, {duck_lower('a.name')} AS akey, min(t.track_id) AS track_id
+      FROM wh_track t JOIN wh_artist a ON a.artist_id = t.artist_id GROUP BY 1, 2)
+SELECT c.uts, c.track, c.artist, a.artist_id, t.track_id, t.track_id IS NOT NULL AS resolved
+FROM c LEFT JOIN a ON a.akey = {duck_lower('c.artist')}
+LEFT JOIN t ON t.akey = {duck_lower('c.artist')} AND t.tkey = {duck_lower('c.track')}
+"""
+
+PLAYS_AFTER_MARK_SQL = f"""
+SELECT run_id, uts, track, artist FROM ({_duck_clean_daily()})
+WHERE uts > (SELECT max(uts) FROM ({_duck_clean_archive()}))
+"""
+
+_DUCK_FIRST_RUN = f"""
+  SELECT * FROM ({_duck_clean_daily()})
+  WHERE run_id = (SELECT run_id FROM daily_pages ORDER BY run_date, run_id LIMIT 1)"""
+
+UPSERT_ARTISTS_SQL = f"""
+WITH cur AS (SELECT {duck_lower('name')} AS akey, arg_min_null(name, artist_id) AS name,
+                    arg_min_null(mbid, artist_id) AS mbid FROM wh_artist GROUP BY 1),
+b AS (SELECT {duck_lower('artist')} AS akey, arg_min_null(artist, (page, pos)) AS b_name,
+             arg_min_null(artist_mbid, (page, pos)) FILTER (WHERE coalesce(artist_mbid, '') <> '') AS b_mbid
+      FROM ({_DUCK_FIRST_RUN}) GROUP BY 1)
+SELECT coalesce(cur.name, b.b_name) AS name, coalesce(nullif(cur.mbid, ''), nullif(b.b_mbid, '')) AS mbid
+FROM cur FULL JOIN b USING (akey)
+"""
+
+UPSERT_TRACKS_SQL = f"""
+WITH {_duck_model(_duck_clean_archive())},
+b AS (SELECT {duck_lower('track')} AS tkey, {duck_lower('artist')} AS akey,
+             arg_min_null(track, (page, pos)) AS b_name, arg_min_null(artist, (page, pos)) AS b_artist,
+             arg_min_null(album, (page, pos)) FILTER (WHERE coalesce(album, '') <> '') AS b_album
+      FROM ({_DUCK_FIRST_RUN}) GROUP BY 1, 2)
+SELECT coalesce(t.name, b.b_name) AS track,
+       coalesce(a.name, (SELECT arg_min_null(artist, (page, pos)) FROM ({_DUCK_FIRST_RUN}) f
+                         WHERE {duck_lower('f.artist')} = coalesce(t.akey, b.akey))) AS artist,
+       coalesce(nullif(t.album, ''), nullif(b.b_album, '')) AS album
+FROM t FULL JOIN b USING (tkey, akey) LEFT JOIN a ON a.akey = coalesce(t.akey, b.akey)
+"""
+
+APPEND_NEW_PLAYS_SQL = f"""
+WITH {_duck_model(_duck_clean_archive())},
+d AS (SELECT *, {duck_lower('artist')} AS akey, {duck_lower('track')} AS tkey FROM ({_duck_clean_daily()})),
+dn AS (SELECT tkey, akey, arg_min_null(track, (run_date, run_id, page, pos)) AS name FROM d GROUP BY 1, 2),
+an AS (SELECT akey, arg_min_null(artist, (run_date, run_id, page, pos)) AS name FROM d GROUP BY 1),
+np AS (SELECT DISTINCT uts, tkey, akey FROM d EXCEPT SELECT uts, tkey, akey FROM p)
+SELECT np.uts, coalesce(t.name, dn.name) AS track, coalesce(a.name, an.name) AS artist
+FROM np LEFT JOIN t USING (tkey, akey) LEFT JOIN dn USING (tkey, akey)
+LEFT JOIN a USING (akey) LEFT JOIN an USING (akey)
+"""
