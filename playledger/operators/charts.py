@@ -189,9 +189,13 @@ def library_items(saved_pages: DataFrame) -> DataFrame:
             .withColumn("ord", F.struct("collected_on", "run_id", "page", "idx")))
 
 
-def last_library(items: DataFrame) -> DataFrame:
-    """Saved keys of the last library run, with the added time of each key's last item."""
-    last_run = (items.select("collected_on", "run_id").distinct()
+def last_library(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """Saved keys of the last library run, with the added time of each key's last item.
+
+    ``runs`` lists the library runs (collected_on, run_id); the last one
+    decides even when it holds no usable item.
+    """
+    last_run = (runs.select("collected_on", "run_id").distinct()
                 .orderBy(F.col("collected_on").desc(), F.col("run_id").desc()).limit(1))
     return (items.join(last_run, ["collected_on", "run_id"], "left_semi")
             .groupBy("tkey", "akey").agg(F.max_by("added_at", "ord").alias("added_at")))

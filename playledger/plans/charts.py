@@ -73,16 +73,16 @@ def append_chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DUCK_FEED = """
-  SELECT collected_on, run_id, time_range, kind, position, artist, track,
+  SELECT collected_on, run_id, time_range, kind, position, artist, track, ext_artist_id,
          row_number() OVER (ORDER BY collected_on, run_id, feed, rr, position) AS ord
   FROM (
     SELECT collected_on, run_id, time_range, 'artist' AS kind, CAST(i AS INTEGER) AS position,
-           items[i].name AS artist, CAST(NULL AS VARCHAR) AS track, 0 AS feed,
+           items[i].name AS artist, CAST(NULL AS VARCHAR) AS track, items[i].id AS ext_artist_id, 0 AS feed,
            CASE time_range WHEN 'short_term' THEN 0 WHEN 'medium_term' THEN 1 ELSE 2 END AS rr
     FROM top_lists, range(1, len(items) + 1) t(i) WHERE kind = 'artists'
     UNION ALL
     SELECT collected_on, run_id, time_range, 'track', CAST(i AS INTEGER),
-           items[i].artists[1].name, items[i].name, 1,
+           items[i].artists[1].name, items[i].name, items[i].artists[1].id, 1,
            CASE time_range WHEN 'short_term' THEN 0 WHEN 'medium_term' THEN 1 ELSE 2 END
     FROM top_lists, range(1, len(items) + 1) t(i) WHERE kind = 'tracks')"""
 
@@ -126,6 +126,18 @@ def enrich_artists_from_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("name", "ext_artist_id")
 
 
+ENRICH_ARTISTS_FROM_CHARTS_SQL = f"""
+WITH f AS ({_DUCK_FEED}),
+cur AS (SELECT {duck_lower('name')} AS akey, arg_min_null(name, artist_id) AS name,
+               arg_min_null(ext_artist_id, artist_id) AS ext FROM wh_artist GROUP BY 1),
+b AS (SELECT {duck_lower('artist')} AS akey, arg_min_null(artist, ord) AS b_name,
+             arg_max_null(ext_artist_id, ord) FILTER (WHERE ext_artist_id IS NOT NULL) AS b_ext
+      FROM f WHERE artist IS NOT NULL GROUP BY 1)
+SELECT coalesce(cur.name, b.b_name) AS name, coalesce(b.b_ext, cur.ext) AS ext_artist_id
+FROM cur FULL JOIN b USING (akey)
+"""
+
+
 def enrich_tracks_from_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charted tracks merged into the older warehouse: inserts, last non-null id, first non-blank album."""
     feed = _feed(spark, data_dir)
@@ -158,7 +170,7 @@ def library_model(m: Model, saved_pages: DataFrame) -> Model:
                          F.lit(None).cast("string").alias("album"), "seq")
     artist = M.upsert_artists(m.artist, batch)
     track = M.upsert_tracks(m.track, artist, batch)
-    track = C.sync_library(track, artist, C.last_library(items))
+    track = C.sync_library(track, artist, C.last_library(items, saved_pages))
     return m.with_(artist=artist, track=track)
 
 
@@ -176,6 +188,33 @@ def sync_library_flags(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("name").alias("track"), "artist", "in_library", "library_added_at"))
 
 
+def _sync_library_sql() -> str:
+    from playledger.plans.loads import _duck_clean_archive, _duck_model
+    return f"""
+WITH {_duck_model(_duck_clean_archive())},
+li AS (SELECT collected_on, run_id, page, CAST(i - 1 AS INTEGER) AS idx,
+              items[i].track.name AS track, items[i].track.artists[1].name AS artist,
+              try_strptime(regexp_replace(items[i].added_at, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', ''),
+                           '%Y-%m-%dT%H:%M:%S') AS added_at
+       FROM saved_pages, range(1, len(items) + 1) g(i)),
+l AS (SELECT *, {duck_lower('track')} AS tkey, {duck_lower('artist')} AS akey FROM li
+      WHERE track IS NOT NULL AND artist IS NOT NULL),
+lastrun AS (SELECT collected_on, run_id FROM saved_pages ORDER BY collected_on DESC, run_id DESC LIMIT 1),
+s AS (SELECT tkey, akey, arg_max_null(added_at, (page, idx)) AS added_at FROM l
+      WHERE (collected_on, run_id) IN (SELECT (collected_on, run_id) FROM lastrun) GROUP BY 1, 2),
+ln AS (SELECT tkey, akey, arg_min_null(track, (collected_on, run_id, page, idx)) AS name FROM l GROUP BY 1, 2),
+la AS (SELECT akey, arg_min_null(artist, (collected_on, run_id, page, idx)) AS name FROM l GROUP BY 1),
+keys AS (SELECT tkey, akey FROM t UNION SELECT tkey, akey FROM ln)
+SELECT coalesce(t.name, ln.name) AS track, coalesce(a.name, la.name) AS artist,
+       s.tkey IS NOT NULL AS in_library, s.added_at AS library_added_at
+FROM keys LEFT JOIN t USING (tkey, akey) LEFT JOIN ln USING (tkey, akey)
+LEFT JOIN a USING (akey) LEFT JOIN la USING (akey) LEFT JOIN s USING (tkey, akey)
+"""
+
+
+SYNC_LIBRARY_FLAGS_SQL = _sync_library_sql()
+
+
 def chart_model(m: Model, feed: DataFrame) -> tuple[Model, DataFrame]:
     """Enrich artists and tracks from the chart feed and append new chart positions.
 

@@ -152,6 +152,52 @@ def recovery_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.recovery_candidates(_dated_records(spark, data_dir))
 
 
+def _recovery_sql() -> str:
+    from playledger.plans.cleaning import READ_PLAY_ARCHIVE_SQL, _DUCK_EPOCH
+    return f"""
+WITH r AS (SELECT *, {_DUCK_EPOCH} AS uts, CASE source WHEN 'archive' THEN 0 ELSE 1 END AS s
+           FROM ({READ_PLAY_ARCHIVE_SQL}) WHERE NOT now_playing),
+d AS (SELECT * FROM r WHERE uts IS NOT NULL AND coalesce(artist, '') <> '')
+SELECT 'artist' AS level, artist, CAST(NULL AS VARCHAR) AS track,
+       arg_min(artist_mbid, (uts, s, run_id, page, pos)) AS value
+FROM d WHERE coalesce(artist_mbid, '') <> '' GROUP BY artist
+UNION ALL
+SELECT 'track', artist, title, arg_min(album, (uts, s, run_id, page, pos))
+FROM d WHERE coalesce(title, '') <> '' AND coalesce(album, '') <> '' GROUP BY artist, title"""
+
+
+RECOVERY_CANDIDATES_SQL = _recovery_sql()
+
+REPAIR_DIMENSIONS_SQL = f"""
+WITH c AS ({RECOVERY_CANDIDATES_SQL}),
+ca AS (SELECT artist, value FROM c WHERE level = 'artist'),
+ct AS (SELECT artist, track, value FROM c WHERE level = 'track')
+SELECT 'artist' AS level, a.artist_id AS id, a.mbid AS value_before,
+       CASE WHEN coalesce(a.mbid, '') = '' AND ca.value IS NOT NULL THEN ca.value ELSE a.mbid END AS value_after
+FROM wh_artist a LEFT JOIN ca ON ca.artist = a.name
+UNION ALL
+SELECT 'track', t.track_id, t.album,
+       CASE WHEN coalesce(t.album, '') = '' AND ct.value IS NOT NULL THEN ct.value ELSE t.album END
+FROM wh_track t LEFT JOIN wh_artist a ON a.artist_id = t.artist_id
+LEFT JOIN ct ON ct.artist = a.name AND ct.track = t.name
+"""
+
+
+def _repair_dry_run_sql() -> str:
+    from playledger.plans.warehouse import BLANK_DIMENSION_ROWS_SQL
+    return f"""
+WITH p AS ({REPAIR_DIMENSIONS_SQL}), b AS ({BLANK_DIMENSION_ROWS_SQL})
+SELECT l.level,
+       (SELECT count(*) FROM b WHERE b.level = l.level) AS blank,
+       (SELECT count(*) FROM b WHERE b.level = l.level AND EXISTS (
+           SELECT 1 FROM p WHERE p.level = b.level AND p.id = b.id
+             AND coalesce(p.value_before, '') = '' AND coalesce(p.value_after, '') <> '')) AS recoverable
+FROM (VALUES ('artist'), ('track')) l(level)"""
+
+
+REPAIR_DRY_RUN_SQL = _repair_dry_run_sql()
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(recovery_candidates(spark, data_dir))
 

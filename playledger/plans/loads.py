@@ -342,3 +342,80 @@ SELECT np.uts, coalesce(t.name, dn.name) AS track, coalesce(a.name, an.name) AS
 FROM np LEFT JOIN t USING (tkey, akey) LEFT JOIN dn USING (tkey, akey)
 LEFT JOIN a USING (akey) LEFT JOIN an USING (akey)
 """
+
+
+def _duck_streamed_model(daily_sql: str) -> str:
+    """DuckDB CTEs of the backfilled model with ``daily_sql`` rows merged in order.
+
+    Adds: d (keyed daily rows), ma (artists: akey, name, mbid), mt (tracks:
+    tkey, akey, name, album), mp (plays: uts, tkey, akey).
+    """
+    return f"""{_duck_model(_duck_clean_archive())},
+  d AS (SELECT *, {duck_lower('artist')} AS akey, {duck_lower('track')} AS tkey FROM ({daily_sql})),
+  da AS (SELECT akey, arg_min_null(artist, (run_date, run_id, page, pos)) AS name,
+                arg_min_null(artist_mbid, (run_date, run_id, page, pos))
+                  FILTER (WHERE coalesce(artist_mbid, '') <> '') AS mbid
+         FROM d GROUP BY akey),
+  dt AS (SELECT tkey, akey, arg_min_null(track, (run_date, run_id, page, pos)) AS name,
+                arg_min_null(album, (run_date, run_id, page, pos))
+                  FILTER (WHERE coalesce(album, '') <> '') AS album
+         FROM d GROUP BY tkey, akey),
+  ma AS (SELECT akey, coalesce(a.name, da.name) AS name, coalesce(nullif(a.mbid, ''), nullif(da.mbid, '')) AS mbid
+         FROM a FULL JOIN da USING (akey)),
+  mt AS (SELECT tkey, akey, coalesce(t.name, dt.name) AS name,
+                coalesce(nullif(t.album, ''), nullif(dt.album, '')) AS album
+         FROM t FULL JOIN dt USING (tkey, akey)),
+  mp AS (SELECT uts, tkey, akey FROM p UNION SELECT uts, tkey, akey FROM d)"""
+
+
+STREAM_PLAY_RUNS_SQL = f"""
+WITH {_duck_streamed_model(_duck_clean_daily())}
+SELECT mp.uts, ma.name AS artist, mt.name AS track, mt.album, ma.mbid AS artist_mbid
+FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
+"""
+
+STREAM_MONTHLY_ARTIST_COUNTS_SQL = f"""
+WITH {_duck_streamed_model(_duck_clean_daily())}
+SELECT CAST(year(make_timestamp(uts * 1000000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(uts * 1000000)) AS INTEGER) AS month,
+       akey AS artist_key, count(*) AS plays
+FROM mp GROUP BY 1, 2, 3
+"""
+
+TOP_ARTIST_BY_MONTH_FROM_HISTORY_SQL = f"""
+WITH {_duck_streamed_model(_duck_clean_daily())},
+c AS (SELECT CAST(year(make_timestamp(uts * 1000000)) AS INTEGER) AS year,
+             CAST(month(make_timestamp(uts * 1000000)) AS INTEGER) AS month, akey, count(*) AS plays
+      FROM mp GROUP BY 1, 2, 3)
+SELECT year, month, ma.name AS artist, plays FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, akey) AS rn FROM c) r
+JOIN ma USING (akey) WHERE rn = 1
+"""
+
+RESTART_PLAY_LOAD_AFTER_STOP_SQL = f"""
+WITH {_duck_streamed_model(f'''
+  SELECT * FROM ({_duck_clean_daily()}) x
+  WHERE run_id = (SELECT run_id FROM ({_duck_clean_daily()}) y ORDER BY run_date, run_id LIMIT 1)''')}
+SELECT mp.uts, ma.name AS artist, mt.name AS track
+FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
+"""
+
+LAND_RAW_PAGES_SQL = "SELECT DISTINCT run_id, page, body FROM daily_pages"
+
+
+def _load_summary_sql() -> str:
+    from playledger.plans.cleaning import _DUCK_ARCHIVE_WITH_SOURCE, _DUCK_REASON
+    return f"""
+WITH {_duck_model(_duck_clean_archive())},
+r AS (SELECT {_DUCK_REASON} AS reason, run_id, page FROM ({_DUCK_ARCHIVE_WITH_SOURCE}))
+SELECT (SELECT count(*) FROM (SELECT DISTINCT run_id, page FROM r)) AS pages,
+       (SELECT count(*) FROM r) AS records,
+       (SELECT count(*) FROM r WHERE reason IS NOT NULL) AS undated,
+       (SELECT count(*) FROM k) AS clean,
+       (SELECT count(*) FROM a) AS artists,
+       (SELECT count(*) FROM t) AS tracks,
+       (SELECT count(DISTINCT uts // 3600) FROM k) AS hours,
+       (SELECT count(*) FROM p) AS facts"""
+
+
+LOAD_SUMMARY_SQL = _load_summary_sql()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playledger.plans import charts, cleaning, consolidation, warehouse
+from playledger.plans import charts, cleaning, consolidation, loads, warehouse
 from tests.helpers import duck, same_as_sql
 
 CASES = [
@@ -51,6 +51,35 @@ CASES = [
 ]
 
 
+LOAD_CASES = [
+    (cleaning.explode_page_tracks, cleaning.EXPLODE_PAGE_TRACKS_SQL),
+    (cleaning.read_play_archive, cleaning.READ_PLAY_ARCHIVE_SQL),
+    (cleaning.undated_record_report, cleaning.UNDATED_RECORD_REPORT_SQL),
+    (cleaning.clean_daily_pages, cleaning.CLEAN_DAILY_PAGES_SQL),
+    (loads.backfill_load, loads.BACKFILL_LOAD_SQL),
+    (loads.insert_new_dimension_keys, loads.INSERT_NEW_DIMENSION_KEYS_SQL),
+    (loads.last_write_wins_merge, loads.LAST_WRITE_WINS_MERGE_SQL),
+    (loads.resolve_business_keys, loads.RESOLVE_BUSINESS_KEYS_SQL),
+    (loads.plays_after_mark, loads.PLAYS_AFTER_MARK_SQL),
+    (loads.upsert_artists, loads.UPSERT_ARTISTS_SQL),
+    (loads.upsert_tracks, loads.UPSERT_TRACKS_SQL),
+    (loads.append_new_plays, loads.APPEND_NEW_PLAYS_SQL),
+    (loads.restart_play_load_after_stop, loads.RESTART_PLAY_LOAD_AFTER_STOP_SQL),
+    (loads.land_raw_pages, loads.LAND_RAW_PAGES_SQL),
+    (loads.load_summary, loads.LOAD_SUMMARY_SQL),
+    (charts.enrich_artists_from_charts, charts.ENRICH_ARTISTS_FROM_CHARTS_SQL),
+    (charts.sync_library_flags, charts.SYNC_LIBRARY_FLAGS_SQL),
+    (consolidation.recovery_candidates, consolidation.RECOVERY_CANDIDATES_SQL),
+    (consolidation.repair_dimensions, consolidation.REPAIR_DIMENSIONS_SQL),
+    (consolidation.repair_dry_run, consolidation.REPAIR_DRY_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+def test_load_job_matches_sql(spark, small_dir, job, sql):
+    same_as_sql(job(spark, small_dir), duck(small_dir), sql)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
