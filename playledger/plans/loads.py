@@ -403,6 +403,24 @@ FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
 LAND_RAW_PAGES_SQL = "SELECT DISTINCT run_id, page, body FROM daily_pages"
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of a backfill: pages, records, undated, clean rows and model sizes."""
+    log_df = read_table(spark, data_dir, "scrobble_log")
+    recs = N.with_epoch(N.archive_records(log_df))
+    raw = recs.agg(F.count_distinct("run_id", "page").alias("pages"),
+                   F.count(F.lit(1)).alias("records"),
+                   F.count_if(F.col("undated_reason").isNotNull()).alias("undated"))
+    clean = archive_clean(spark, data_dir)
+    m = M.backfill_model(clean)
+    sizes = [clean.agg(F.count(F.lit(1)).alias("clean"))] + [
+        getattr(m, t).agg(F.count(F.lit(1)).alias(n))
+        for t, n in (("artist", "artists"), ("track", "tracks"), ("hour", "hours"), ("play", "facts"))]
+    parts = {"raw": raw, **{f"s{i}": df for i, df in enumerate(sizes)}}
+    return Q.combine_scalars(parts).select(*[F.col(c).cast("bigint") for c in
+                                           ("pages", "records", "undated", "clean", "artists",
+                                            "tracks", "hours", "facts")])
+
+
 def _load_summary_sql() -> str:
     from playledger.plans.cleaning import _DUCK_ARCHIVE_WITH_SOURCE, _DUCK_REASON
     return f"""
