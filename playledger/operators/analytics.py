@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from playledger.functions.keys import business_key
 from playledger.functions.time import RANGE_ORDER, window_start_epoch
 from playledger.model import Model
+from playledger.session import materialize
 
 
 def monthly_track_counts(m: Model) -> DataFrame:
-    """Plays per (year, month, track_id), for plays whose hour exists."""
-    per_hour = m.play.where(F.col("hour_id").isNotNull()).groupBy("hour_id", "track_id") \
-        .agg(F.count(F.lit(1)).alias("plays"))
-    return (per_hour.join(m.hour.select("hour_id", "year", "month"), "hour_id")
-            .groupBy("year", "month", "track_id").agg(F.sum("plays").alias("plays")))
+    """Plays per (year, month, track_id), for plays whose hour exists.
+
+    The hour dimension grows with the calendar only (one row per hour), so the
+    join is map-side once adaptive execution sees its size; the plays then
+    collapse to one row per track and month before meeting the track table.
+    """
+    return (m.play.join(m.hour.select("hour_id", "year", "month"), "hour_id")
+            .groupBy("year", "month", "track_id").agg(F.count(F.lit(1)).alias("plays")))
 
 
 def monthly_artist_plays(m: Model) -> DataFrame:
@@ -216,7 +220,8 @@ def chart_vs_plays(m: Model, as_of, time_range: str = "short_term", top_n: int =
 
     Unplayed chart artists keep their row with NULL plays, rank and gap.
     """
-    counts = _window_counts(m, as_of, time_range)
+    # One row per played artist, read three times below: computed once.
+    counts = materialize(_window_counts(m, as_of, time_range))
     chart = _chart_slice(m, time_range, top_n)
     ranks = play_rank_of(counts, chart.select("artist_id").distinct())
     names = m.artist.select("artist_id", F.col("name").alias("artist"))
@@ -258,3 +263,26 @@ def chart_disagreement_all_ranges(m: Model, as_of) -> DataFrame:
 
 def as_of_default() -> dt.datetime:
     return dt.datetime(2026, 1, 1)
+
+
+def discoveries_by_month(m: Model) -> DataFrame:
+    """How taste moves: artists and tracks heard for the first time in each month.
+
+    Identity is case-insensitive (lower artist name; lower title and artist).
+    Plays need their track, artist and hour, as in the monthly counts. One row
+    per month with at least one discovery: year, month, new_artists,
+    new_tracks. Each member's first month is an ordered aggregate, so no
+    member's plays are ever gathered in one place.
+    """
+    per = (monthly_track_counts(m)
+           .join(m.track.select("track_id", business_key("name").alias("tkey"), "artist_id"), "track_id")
+           .join(m.artist.select("artist_id", business_key("name").alias("akey")), "artist_id")
+           .withColumn("ym", F.col("year") * 100 + F.col("month")))
+    first_a = per.groupBy("akey").agg(F.min("ym").alias("ym")).groupBy("ym") \
+        .agg(F.count(F.lit(1)).alias("new_artists"))
+    first_t = per.groupBy("tkey", "akey").agg(F.min("ym").alias("ym")).groupBy("ym") \
+        .agg(F.count(F.lit(1)).alias("new_tracks"))
+    out = first_t.join(first_a, "ym", "left")
+    return out.select((F.col("ym") / 100).cast("int").alias("year"), (F.col("ym") % 100).cast("int").alias("month"),
+                      F.coalesce(F.col("new_artists"), F.lit(0)).cast("bigint").alias("new_artists"),
+                      F.col("new_tracks").cast("bigint").alias("new_tracks"))

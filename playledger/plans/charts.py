@@ -306,14 +306,14 @@ UNION ALL SELECT 'null_chart_keys', count(*) FILTER (WHERE (kind = 'track' AND t
 def unloaded_clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean archive rows whose epoch never reached the warehouse play fact."""
     from playledger.plans.loads import archive_clean
-    return Q.unloaded_plays(archive_clean(spark, data_dir), read_table(spark, data_dir, "wh_play"))
+    return Q.unloaded_plays(archive_clean(spark, data_dir, reuse=False), read_table(spark, data_dir, "wh_play"))
 
 
 def audit_play_load(spark: SparkSession, data_dir: str, fail_on_audit: bool = False) -> DataFrame:
     """Play checks on the warehouse, every one evaluated; optionally fail naming all non-zero."""
     from playledger.plans.loads import archive_clean
     m = read_warehouse(spark, data_dir)
-    report = Q.run_checks(Q.play_checks(archive_clean(spark, data_dir), m, AUDIT_AS_OF))
+    report = Q.run_checks(Q.play_checks(archive_clean(spark, data_dir, reuse=False), m, AUDIT_AS_OF))
     if fail_on_audit:
         Q.enforce(report)
     return report

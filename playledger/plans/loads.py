@@ -31,13 +31,15 @@ log = logging.getLogger(__name__)
 AUDIT_AS_OF = dt.datetime(2026, 7, 1)
 
 
-def archive_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean archive, materialised once in the checkpoint folder.
+def archive_clean(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """The clean archive of ``scrobble_log``.
 
-    The model's dimensions and facts all derive from it, so it is computed
-    once instead of once per branch of the plan.
+    With ``reuse`` (for plans that read it several times, like the model's
+    dimensions and facts) it is materialised once in the checkpoint folder;
+    otherwise it stays a lazy plan.
     """
-    return materialize(N.clean_archive(read_table(spark, data_dir, "scrobble_log")))
+    clean = N.clean_archive(read_table(spark, data_dir, "scrobble_log"))
+    return materialize(clean) if reuse else clean
 
 
 def daily_batch(daily_pages: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def backfill_load(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def insert_new_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist keys of the archive missing from the older warehouse (insert-only)."""
-    cands = M.first_rows(archive_clean(spark, data_dir)).where(F.col("level") == "artist")
+    cands = M.first_rows(archive_clean(spark, data_dir, reuse=False)).where(F.col("level") == "artist")
     return M.insert_new_keys(read_table(spark, data_dir, "wh_artist"), cands.select("name", "mbid"))
 
 
@@ -98,7 +100,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current = read_table(spark, data_dir, "wh_artist")
     base = M.max_id(current, "artist_id")
-    k = M.keyed(archive_clean(spark, data_dir))
+    k = M.keyed(archive_clean(spark, data_dir, reuse=False))
     firsts = k.groupBy("akey").agg(F.min_by(F.struct("seq", "artist"), "seq").alias("f"))
     new = (firsts.join(current.select(business_key("name").alias("akey")), "akey", "left_anti")
            .select((F.lit(base) + F.col("f.seq")).cast("bigint").alias("artist_id"),
@@ -108,7 +110,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_write_wins_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retired policy: each artist key takes its last row, blanks included."""
-    return M.last_write_wins(archive_clean(spark, data_dir))
+    return M.last_write_wins(archive_clean(spark, data_dir, reuse=False))
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clean plays strictly newer than the archive's greatest epoch."""
-    mark = archive_clean(spark, data_dir).agg(F.max("uts")).first()[0]
+    mark = archive_clean(spark, data_dir, reuse=False).agg(F.max("uts")).first()[0]
     daily = N.clean_daily(read_table(spark, data_dir, "daily_pages"))
     if mark is not None:
         daily = daily.where(F.col("uts") > F.lit(mark))
@@ -149,7 +151,7 @@ def plays_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean archive rows with warehouse artist and track ids; misses flagged."""
-    clean = M.keyed(archive_clean(spark, data_dir))
+    clean = M.keyed(archive_clean(spark, data_dir, reuse=False))
     artist = read_table(spark, data_dir, "wh_artist").select("artist_id", business_key("name").alias("akey"))
     a_ids = artist.groupBy("akey").agg(F.min("artist_id").alias("artist_id"))
     t = (read_table(spark, data_dir, "wh_track")

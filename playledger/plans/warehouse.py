@@ -405,3 +405,22 @@ def library_flag_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 LIBRARY_FLAG_MIGRATION_SQL = """
 SELECT track_id, coalesce(in_library, false) AS in_library, library_added_at FROM wh_track
 """
+
+
+def discoveries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists and tracks heard for the first time in each month (case-insensitive)."""
+    return A.discoveries_by_month(read_warehouse(spark, data_dir))
+
+
+DISCOVERIES_BY_MONTH_SQL = f"""
+WITH p AS (
+  SELECT h.year * 100 + h.month AS ym, {duck_lower('a.name')} AS akey, {duck_lower('t.name')} AS tkey
+  FROM wh_play p JOIN wh_track t ON p.track_id = t.track_id
+  JOIN wh_artist a ON t.artist_id = a.artist_id
+  JOIN wh_hour h ON p.hour_id = h.hour_id),
+fa AS (SELECT ym, count(*) AS n FROM (SELECT akey, min(ym) AS ym FROM p GROUP BY akey) GROUP BY ym),
+ft AS (SELECT ym, count(*) AS n FROM (SELECT tkey, akey, min(ym) AS ym FROM p GROUP BY tkey, akey) GROUP BY ym)
+SELECT CAST(ft.ym // 100 AS INTEGER) AS year, CAST(ft.ym % 100 AS INTEGER) AS month,
+       coalesce(fa.n, 0) AS new_artists, ft.n AS new_tracks
+FROM ft LEFT JOIN fa USING (ym)
+"""

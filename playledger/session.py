@@ -64,4 +64,9 @@ def materialize(df):
     lineage between load steps; survives the loss of executors.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    # Cache first, so writing the checkpoint does not compute the plan twice.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -31,6 +31,7 @@ CASES = [
     (warehouse.warehouse_constraint_check, warehouse.WAREHOUSE_CONSTRAINT_CHECK_SQL),
     (warehouse.blank_dimension_rows, warehouse.BLANK_DIMENSION_ROWS_SQL),
     (warehouse.library_flag_migration, warehouse.LIBRARY_FLAG_MIGRATION_SQL),
+    (warehouse.discoveries_by_month, warehouse.DISCOVERIES_BY_MONTH_SQL),
     (cleaning.clean_backfill_archive, cleaning.CLEAN_BACKFILL_ARCHIVE_SQL),
     (cleaning.dedup_plays, cleaning.DEDUP_PLAYS_SQL),
     (cleaning.first_row_per_key, cleaning.FIRST_ROW_PER_KEY_SQL),
