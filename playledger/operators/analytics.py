@@ -62,7 +62,7 @@ def _artist_order():
 def top_artist_by_month(m: Model) -> DataFrame:
     """Most-played artist of each month; ties to the smaller lower-cased name."""
     return (top_per_group(monthly_artist_plays(m), ["year", "month"], _artist_order(), 1)
-            .select("year", "month", "artist", "plays"))
+            .select("year", "month", "artist", "plays").orderBy("year", "month"))
 
 
 def monthly_top_k_artists(m: Model, k: int = 5) -> DataFrame:
@@ -229,7 +229,8 @@ def chart_vs_plays(m: Model, as_of, time_range: str = "short_term", top_n: int =
            .join(counts.select("artist_id", "plays"), "artist_id", "left")
            .join(ranks, "artist_id", "left"))
     return out.select("artist", F.col("position").cast("int"), "play_rank", "plays",
-                      (F.col("play_rank") - F.col("position")).cast("bigint").alias("rank_gap"))
+                      (F.col("play_rank") - F.col("position")).cast("bigint").alias("rank_gap")) \
+        .orderBy("position")
 
 
 def chart_disagreement(m: Model, as_of, time_range: str = "short_term") -> DataFrame:

@@ -25,6 +25,8 @@ the same input, and no global sort is needed. Existing ids never change.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,8 +237,12 @@ def append_plays(fact: DataFrame, resolved: DataFrame) -> DataFrame:
     bounds = new.agg(F.min("uts"), F.max("uts")).first()
     if bounds[0] is None:
         return new.limit(0)
-    near = fact.where(F.col("uts").between(bounds[0], bounds[1])).select("uts", "track_id")
-    return new.join(near, ["uts", "track_id"], "left_anti")
+    near = fact.where(F.col("uts").between(bounds[0], bounds[1]))
+    if "year" in fact.columns:
+        # A stored fact is partitioned by year: prune folders outside the batch.
+        years = [(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=b)).year for b in bounds]
+        near = near.where(F.col("year").between(years[0], years[1]))
+    return new.join(near.select("uts", "track_id"), ["uts", "track_id"], "left_anti")
 
 
 def merge_play_batch(m: Model, batch: DataFrame, order: str = "seq") -> tuple[Model, DataFrame]:
@@ -251,4 +257,4 @@ def merge_play_batch(m: Model, batch: DataFrame, order: str = "seq") -> tuple[Mo
     resolved = resolve_plays(batch, artist, track, hour)
     new_plays = append_plays(m.play, resolved)
     return m.with_(artist=artist, track=track, hour=hour,
-                   play=m.play.unionByName(conform(new_plays, "play"))), new_plays
+                   play=m.play.unionByName(conform(new_plays, "play"), allowMissingColumns=True)), new_plays

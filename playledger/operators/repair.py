@@ -75,3 +75,9 @@ def apply_repairs(artist: DataFrame, track: DataFrame, plan: DataFrame):
     t = track.join(pt, "track_id", "left").withColumn(
         "album", F.when(is_blank("album"), F.coalesce(F.col("_v"), F.col("album"))).otherwise(F.col("album"))).drop("_v")
     return a.select(*artist.columns), t.select(*track.columns)
+
+
+def preview_repairs(plan: DataFrame, n: int = 5) -> list:
+    """The first ``n`` changes of a plan (by level and id), for a dry-run report."""
+    changed = plan.where(F.coalesce(F.col("value_before"), F.lit("")) != F.coalesce(F.col("value_after"), F.lit("")))
+    return changed.orderBy("level", "id").limit(n).collect()

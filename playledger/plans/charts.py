@@ -181,9 +181,8 @@ def library_items_seq(saved_pages: DataFrame) -> DataFrame:
 
 def sync_library_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library flags after applying every library run to the backfilled model."""
-    from playledger.plans.loads import archive_clean
-    m = M.backfill_model(archive_clean(spark, data_dir))
-    out = library_model(m, read_table(spark, data_dir, "saved_pages"))
+    from playledger.plans.loads import backfilled
+    out = library_model(backfilled(spark, data_dir), read_table(spark, data_dir, "saved_pages"))
     return (out.track.join(out.artist.select("artist_id", F.col("name").alias("artist")), "artist_id")
             .select(F.col("name").alias("track"), "artist", "in_library", "library_added_at"))
 

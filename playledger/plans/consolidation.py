@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.keys import is_blank
 from playledger.model import Model, read_warehouse
 from playledger.operators import consolidate as K
 from playledger.operators import normalize as N
@@ -210,6 +209,8 @@ def repair_dimensions(spark: SparkSession, data_dir: str, apply_to: str | None =
     """
     m = read_warehouse(spark, data_dir)
     plan = R.repair_plan(m.artist, m.track, _candidates(spark, data_dir))
+    for row in R.preview_repairs(plan):
+        log.info("repair %s %s: %r -> %r", row["level"], row["id"], row["value_before"], row["value_after"])
     if apply_to:
         artist, track = R.apply_repairs(m.artist, m.track, materialize(plan))
         ModelStore(spark, apply_to).write_dims(artist, track, m.hour)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
-from playledger.model import Model, read_warehouse
+from playledger.model import Model
 from playledger.operators import merge as M
 from playledger.operators import normalize as N
 from playledger.operators import quality as Q
@@ -48,6 +48,16 @@ def daily_batch(daily_pages: DataFrame) -> DataFrame:
     return materialize(with_arrival_seq(clean, ["run_date", "run_id"], "page", "pos"))
 
 
+def backfilled(spark: SparkSession, data_dir: str) -> Model:
+    """The backfilled model held in the checkpoint folder (not persisted as a store).
+
+    For jobs that merge more input on top of it: each table is computed once.
+    """
+    m = M.backfill_model(archive_clean(spark, data_dir))
+    return m.with_(artist=materialize(m.artist), track=materialize(m.track),
+                   hour=materialize(m.hour), play=materialize(m.play))
+
+
 def first_run_batch(daily_pages: DataFrame) -> DataFrame:
     """Clean rows of the first daily run (by run date, then run id), ordered by ``seq``."""
     first = (daily_pages.select("run_date", "run_id").distinct()
@@ -122,7 +132,7 @@ def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first daily run merged into the backfilled track dimension."""
-    m = M.backfill_model(archive_clean(spark, data_dir))
+    m = backfilled(spark, data_dir)
     batch = first_run_batch(read_table(spark, data_dir, "daily_pages"))
     artist = M.upsert_artists(m.artist, batch)
     track = M.upsert_tracks(m.track, artist, batch)
@@ -132,7 +142,7 @@ def upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays of all daily runs that the backfilled fact lacks, with stored names."""
-    m = M.backfill_model(archive_clean(spark, data_dir))
+    m = backfilled(spark, data_dir)
     batch = daily_batch(read_table(spark, data_dir, "daily_pages"))
     merged, new = M.merge_play_batch(m, batch)
     return (new.join(merged.track.select("track_id", F.col("name").alias("track"), "artist_id"), "track_id")

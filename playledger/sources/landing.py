@@ -61,9 +61,10 @@ def parse_landed(docs: DataFrame) -> DataFrame:
         body.alias("body"))
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """All landed documents: run_date, run_id, page, body."""
+def read_landed(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Landed documents (run_date, run_id, page, body): all runs, or one run's folder."""
+    path = root if run_id is None else f"{root}/run_date=*/run_id={run_id}"
     raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "part-*").text(root)
+           .option("pathGlobFilter", "part-*").text(path)
            .select("value", F.col("_metadata.file_path").alias("_path")))
     return parse_landed(raw)

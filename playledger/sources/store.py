@@ -71,7 +71,10 @@ class ModelStore:
         else:
             dims = {n: conform(spark.read.parquet(f"{self.root}/{n}/v={v:06d}"), n) for n in DIMS}
         play_schema = T.StructType([*SCHEMAS["play"].fields, T.StructField("year", T.IntegerType())])
-        play = (conform(spark.read.schema(play_schema).parquet(f"{self.root}/play"), "play")
+        # The play fact keeps its year partition column so that filters on it
+        # prune whole folders (see operators.merge.append_plays).
+        play = (spark.read.schema(play_schema).parquet(f"{self.root}/play")
+                .select(*[F.col(f.name) for f in play_schema.fields])
                 if path_exists(spark, f"{self.root}/play") else spark.createDataFrame([], SCHEMAS["play"]))
         chart = (conform(spark.read.schema(SCHEMAS["chart"]).parquet(f"{self.root}/chart"), "chart")
                  if path_exists(spark, f"{self.root}/chart") else spark.createDataFrame([], SCHEMAS["chart"]))

@@ -13,7 +13,6 @@ from playledger.operators.analytics import top_per_group
 from playledger.plans.loads import build_backfill, play_rows
 from playledger.session import scratch_dir
 from playledger.sources.landing import land_pages
-from playledger.sources.store import ModelStore
 from playledger.sources.tables import read_table
 from playledger.streaming import chart_runs as CR
 from playledger.streaming import play_runs as PR
