@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import charts as C
 from playledger.session import materialize
-from playledger.sources.store import list_dirs
+from playledger.sources.store import path_exists
 
 
 def land_chart_runs(runs: DataFrame, root: str, batch_name: str) -> None:
@@ -30,7 +30,7 @@ def append_positions_batch(fact_root: str):
         spark = batch.sparkSession
         feed = materialize(C.chart_feed(batch))
         rows = C.chart_positions(feed).drop("track_artist")
-        if list_dirs(spark, fact_root) or _has_files(spark, fact_root):
+        if path_exists(spark, f"{fact_root}/_SUCCESS"):
             stored = spark.read.parquet(fact_root)
             rows = rows.join(stored.select("snapshot_date", "time_range", "kind", "position"),
                              ["snapshot_date", "time_range", "kind", "position"], "left_anti")
@@ -38,11 +38,6 @@ def append_positions_batch(fact_root: str):
     return run
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    from playledger.sources.store import path_exists
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def process_chart_runs(spark: SparkSession, root: str, schema, fact_root: str, checkpoint: str) -> None:
     q = (chart_doc_stream(spark, root, schema).writeStream
          .foreachBatch(append_positions_batch(fact_root))
