@@ -16,16 +16,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "playledger", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
-    On a cluster, pass the cluster's master and a shuffle partition count sized
-    to the data (roughly input bytes / 128 MB); AQE coalesces the rest.
+    The shuffle partition count is left to the cluster's setting unless given;
+    size it to the data (roughly shuffled bytes / 128 MB) and adaptive
+    execution coalesces what is too small. Local runs pass the core count.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
