@@ -8,6 +8,7 @@ the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from playledger.model import read_warehouse
 from playledger.operators import analytics as A
 from playledger.plans.sqltext import duck_lower
 
+log = logging.getLogger(__name__)
+
 CHART_AS_OF = dt.datetime(2026, 1, 1)
 AUDIT_AS_OF = dt.datetime(2026, 7, 1)
 
@@ -397,9 +400,12 @@ WHERE coalesce(t.album, '') = ''
 
 def library_flag_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-state library flag: NULL flags become false (counts reported before/after)."""
-    from playledger.operators.quality import default_flag
+    from playledger.operators.quality import default_flag, flag_counts
     track = read_warehouse(spark, data_dir).track
-    return default_flag(track).select("track_id", "in_library", "library_added_at")
+    migrated = default_flag(track).select("track_id", "in_library", "library_added_at")
+    before, after = flag_counts(track).first(), flag_counts(migrated).first()
+    log.info("library flags before: %s; after: %s", before.asDict(), after.asDict())
+    return migrated
 
 
 LIBRARY_FLAG_MIGRATION_SQL = """

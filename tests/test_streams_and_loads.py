@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger.operators import merge as M
 from playledger.plans import charts, cleaning, loads
 from playledger.sources.landing import RunAlreadyLanded, land_pages, read_landed
+from playledger.sources.store import ModelStore
 from playledger.sources.tables import read_table
 from playledger.streaming import jobs as J
 from tests.helpers import bag
@@ -53,7 +54,8 @@ def test_monthly_stream_counts_match_plays(spark, small_dir):
 
 
 def test_restart_after_stop_equals_single_load(spark, small_dir):
-    restarted = loads.restart_play_load_after_stop(spark, small_dir).collect()
+    root = tempfile.mkdtemp(prefix="restart-test-", dir="/tmp") + "/model"
+    restarted = loads.restart_play_load_after_stop(spark, small_dir, root).collect()
     pairs = [(r.uts, r.track.lower(), r.artist.lower()) for r in restarted]
     assert len(pairs) == len(set(pairs))
     m = M.backfill_model(loads.archive_clean(spark, small_dir))
@@ -63,6 +65,11 @@ def test_restart_after_stop_equals_single_load(spark, small_dir):
     once, _ = M.merge_play_batch(m, run)
     expect = loads.play_rows(once).select("uts", "artist", "track").collect()
     assert bag(restarted) == bag(expect)
+    # A second replay changes nothing.
+    store = ModelStore(spark, root)
+    loads.replay_run(store, run)
+    again = loads.play_rows(store.read()).select("uts", "artist", "track").collect()
+    assert bag(again) == bag(expect)
 
 
 def test_approx_distinct_within_five_percent(spark, small_dir):
