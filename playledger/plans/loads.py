@@ -241,15 +241,13 @@ def replay_run(store: ModelStore, batch: DataFrame) -> None:
 def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recover from a daily load stopped after its dimensions and part of its plays.
 
-    The first daily run with plays is loaded on top of the backfill but
-    stopped after writing its dimensions and the earlier half of its new
-    plays; it is then replayed without the mark filter. Returns the model's
-    plays (uts, artist, track).
+    The first daily run (by run date, then run id) is loaded on top of the
+    backfill but stopped after writing its dimensions and the earlier half of
+    its new plays; it is then replayed without the mark filter. Returns the
+    model's plays (uts, artist, track).
     """
     store, m = build_backfill(spark, data_dir, root)
-    batch = daily_batch(read_table(spark, data_dir, "daily_pages"))
-    first = batch.groupBy("run_date", "run_id").count().orderBy("run_date", "run_id").limit(1)
-    run = materialize(batch.join(first.select("run_id"), "run_id", "left_semi"))
+    run = first_run_batch(read_table(spark, data_dir, "daily_pages"))
     # The stopped load: dimensions written, then only a prefix of the new plays.
     merged, new = M.merge_play_batch(m, run)
     new = materialize(new)
@@ -405,9 +403,7 @@ JOIN ma USING (akey) WHERE rn = 1
 """
 
 RESTART_PLAY_LOAD_AFTER_STOP_SQL = f"""
-WITH {_duck_streamed_model(f'''
-  SELECT * FROM ({_duck_clean_daily()}) x
-  WHERE run_id = (SELECT run_id FROM ({_duck_clean_daily()}) y ORDER BY run_date, run_id LIMIT 1)''')}
+WITH {_duck_streamed_model(_DUCK_FIRST_RUN)}
 SELECT mp.uts, ma.name AS artist, mt.name AS track
 FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
 """
