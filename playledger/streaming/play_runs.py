@@ -91,14 +91,23 @@ def monthly_counts_batch(store: ModelStore, counts_root: str):
                  .groupBy(F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
                           "artist_key")
                  .agg(F.count(F.lit(1)).alias("plays")))
-        prev_path = f"{counts_root}/v={batch_id - 1:06d}"
-        if batch_id > 0 and path_exists(spark, prev_path):
-            delta = delta.unionByName(spark.read.parquet(prev_path))
+        prev = _previous_version(spark, counts_root, batch_id)
+        if prev is not None:
+            delta = delta.unionByName(spark.read.parquet(prev))
         total = delta.groupBy("year", "month", "artist_key").agg(F.sum("plays").cast("bigint").alias("plays"))
         total.write.mode("overwrite").parquet(f"{counts_root}/v={batch_id:06d}")
     return run
 
 
+def _previous_version(spark: SparkSession, counts_root: str, batch_id: int) -> str | None:
+    """The newest complete counts version written by an earlier batch."""
+    from playledger.sources.store import list_dirs
+    done = [int(d[2:]) for d in list_dirs(spark, counts_root)
+            if d.startswith("v=") and int(d[2:]) < batch_id
+            and path_exists(spark, f"{counts_root}/{d}/_SUCCESS")]
+    return f"{counts_root}/v={max(done):06d}" if done else None
+
+
 def update_monthly_counts(spark: SparkSession, store: ModelStore, counts_root: str, checkpoint: str) -> None:
     """Fold every play appended since the last call into the running counts."""
     q = (play_event_stream(spark, store).writeStream
