@@ -50,3 +50,18 @@ def test_chart_row_gap_may_be_negative(spark):
     rows = spark.createDataFrame([(1,), (2,)], "x int")
     r = Q.chart_row_gap(rows, m.chart, dt.date(2026, 1, 5)).first()
     assert r.value == -1
+
+
+def test_every_constraint_rule_fires(spark):
+    d = dt.date(2026, 1, 5)
+    m = model(spark,
+              [(1, "Echo", None, None)],
+              [(10, "Song", None, 1, None, False, None), (11, "Lost", None, 9, None, None, None)],
+              [(100, 10, 0), (100, 10, 0), (101, 99, 0), (102, 10, 7)],
+              [(d, "short_term", "track", 1, 12, None), (d, "short_term", "track", 1, 10, None),
+               (d, "short_term", "artist", 2, None, 8)])
+    m = m.with_(hour=spark.createDataFrame([(0, d, 1, 2026, 1, 5, 0), (1, d, 1, 2026, 1, 5, 0)], m.hour.schema))
+    viol = {r.rule: r.violations for r in Q.constraint_violations(m).collect()}
+    assert viol == {"track_orphan_artist": 1, "play_orphan_track": 1, "play_orphan_hour": 1,
+                    "chart_orphan_track": 1, "chart_orphan_artist": 1, "play_repeated_key": 1,
+                    "chart_repeated_key": 1, "hour_repeated_key": 1, "null_library_flag": 1}
