@@ -54,8 +54,8 @@ def backfilled(spark: SparkSession, data_dir: str) -> Model:
     For jobs that merge more input on top of it: each table is computed once.
     """
     m = M.backfill_model(archive_clean(spark, data_dir))
-    return m.with_(artist=materialize(m.artist), track=materialize(m.track),
-                   hour=materialize(m.hour), play=materialize(m.play))
+    # Dimensions are read by several merge steps; the play fact only once.
+    return m.with_(artist=materialize(m.artist), track=materialize(m.track))
 
 
 def first_run_batch(daily_pages: DataFrame) -> DataFrame:
@@ -90,8 +90,9 @@ def backfill_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     logs the load totals.
     """
     store, m = build_backfill(spark, data_dir, root)
-    totals = {t: getattr(m, t).count() for t in ("artist", "track", "hour", "play")}
-    log.info("backfill loaded into %s: %s", store.root, totals)
+    totals = Q.combine_scalars({t: getattr(m, t).agg(F.count(F.lit(1)).alias(t))
+                                for t in ("artist", "track", "hour", "play")}).first()
+    log.info("backfill loaded into %s: %s", store.root, totals.asDict())
     rows = play_rows(m).join(m.hour.select("hour_id", "date", "hour"), "hour_id", "left")
     return rows.select("uts", "artist", "track", "album", "artist_mbid", "date", "hour")
 
