@@ -29,10 +29,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger.functions.keys import blank_to_null, business_key, first_nonblank
 from playledger.functions.time import calendar_parts, epoch_to_ts
 from playledger.model import Model, conform
+from playledger.operators.sequence import with_arrival_seq
 
 
 def keyed(rows: DataFrame, track: str = "track", artist: str = "artist") -> DataFrame:
@@ -93,21 +95,38 @@ def observed_hours(clean: DataFrame) -> DataFrame:
     return hours_from_ids(clean.select(hour_id_of("uts").alias("hour_id")).distinct())
 
 
+def _ids_by_first_row(df: DataFrame, first: str) -> DataFrame:
+    """Add ``_id`` from each member's first-row order ``first``.
+
+    A numeric order is the id itself. A (run_id, page, pos) struct is ranked
+    among the members only (dense ids by first appearance), which is far
+    smaller than ranking every record.
+    """
+    if not isinstance(df.schema[first].dataType, StructType):
+        return df.withColumn("_id", F.col(first).cast("bigint"))
+    flat = df.select("*", F.col(f"{first}.run_id").alias("_r"), F.col(f"{first}.page").alias("_p"),
+                     F.col(f"{first}.pos").alias("_q"))
+    return with_arrival_seq(flat, ["_r"], "_p", "_q").withColumnRenamed("seq", "_id").drop("_r", "_p", "_q")
+
+
 def backfill_model(clean: DataFrame) -> Model:
     """Whole-history load into an empty model with insert-only dimensions.
 
     Each key's first row (in ``seq`` order) supplies its name and mbid or
     album, blanks included. Plays are the distinct (uts, track) pairs, so case
-    variants of a title at one second collapse.
+    variants of a title at one second collapse. Ids follow the members' first
+    appearance.
     """
     k = keyed(clean)
-    first_a = k.groupBy("akey").agg(F.min_by(F.struct("seq", "artist", "artist_mbid"), "seq").alias("f"))
-    artist = first_a.select(F.col("f.seq").alias("artist_id"), F.col("f.artist").alias("name"),
-                            F.col("f.artist_mbid").alias("mbid"),
-                            F.lit(None).cast("string").alias("ext_artist_id"), "akey")
-    first_t = k.groupBy("tkey", "akey").agg(F.min_by(F.struct("seq", "track", "album"), "seq").alias("f"))
-    track = (first_t.join(artist.select("akey", "artist_id"), "akey")
-             .select(F.col("f.seq").alias("track_id"), F.col("f.track").alias("name"),
+    first_a = k.groupBy("akey").agg(F.min_by(F.struct("artist", "artist_mbid"), "seq").alias("f"),
+                                    F.min("seq").alias("_first"))
+    artist = _ids_by_first_row(first_a, "_first").select(
+        F.col("_id").alias("artist_id"), F.col("f.artist").alias("name"),
+        F.col("f.artist_mbid").alias("mbid"), F.lit(None).cast("string").alias("ext_artist_id"), "akey")
+    first_t = k.groupBy("tkey", "akey").agg(F.min_by(F.struct("track", "album"), "seq").alias("f"),
+                                            F.min("seq").alias("_first"))
+    track = (_ids_by_first_row(first_t, "_first").join(artist.select("akey", "artist_id"), "akey")
+             .select(F.col("_id").alias("track_id"), F.col("f.track").alias("name"),
                      F.col("f.album").alias("album"), "artist_id",
                      F.lit(None).cast("string").alias("ext_track_id"),
                      F.lit(False).alias("in_library"),

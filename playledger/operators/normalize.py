@@ -104,13 +104,20 @@ def keep_first(df: DataFrame, keys: list[str], order, values: list[str]) -> Data
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
-def clean_archive(scrobble_log: DataFrame) -> DataFrame:
+def clean_archive(scrobble_log: DataFrame, with_seq: bool = True) -> DataFrame:
     """The clean play table of the archive, with ``seq`` in arrival order.
 
     Columns: track, artist, album, track_mbid, artist_mbid, uts, played_at, seq.
+    ``seq`` is the record's 1-based rank over all archive rows. Jobs that only
+    need the order (first or last row per key) pass ``with_seq=False`` and get
+    ``seq`` as the sortable struct (run_id, page, pos) instead, which skips the
+    rank computation over the whole archive.
     """
     recs = archive_records(scrobble_log)
-    recs = with_arrival_seq(recs, ["run_id"], "page", "pos")
+    if with_seq:
+        recs = with_arrival_seq(recs, ["run_id"], "page", "pos")
+    else:
+        recs = recs.withColumn("seq", F.struct("run_id", "page", "pos"))
     dated = dated_filled(recs)
     kept = keep_first(dated, ["uts", "track"], "seq",
                       ["artist", "album", "track_mbid", "artist_mbid", "seq"])

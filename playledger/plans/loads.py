@@ -31,14 +31,16 @@ log = logging.getLogger(__name__)
 AUDIT_AS_OF = dt.datetime(2026, 7, 1)
 
 
-def archive_clean(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
-    """The clean archive of ``scrobble_log``.
-
-    With ``reuse`` (for plans that read it several times, like the model's
-    dimensions and facts) it is materialised once in the checkpoint folder;
-    otherwise it stays a lazy plan.
+def archive_clean(spark: SparkSession, data_dir: str, reuse: bool = True,
+                  with_seq: bool = False) -> DataFrame:
+    """The clean archive of ``scrobble_log``, ordered by ``seq``.
+
+    ``seq`` is the arrival-order struct unless ``with_seq`` asks for the dense
+    rank. With ``reuse`` (for plans that read it several times, like the
+    model's dimensions and facts) it is materialised once in the checkpoint
+    folder; otherwise it stays a lazy plan.
     """
-    clean = N.clean_archive(read_table(spark, data_dir, "scrobble_log"))
+    clean = N.clean_archive(read_table(spark, data_dir, "scrobble_log"), with_seq=with_seq)
     return materialize(clean) if reuse else clean
 
 
@@ -111,7 +113,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current = read_table(spark, data_dir, "wh_artist")
     base = M.max_id(current, "artist_id")
-    k = M.keyed(archive_clean(spark, data_dir, reuse=False))
+    k = M.keyed(archive_clean(spark, data_dir, reuse=False, with_seq=True))
     firsts = k.groupBy("akey").agg(F.min_by(F.struct("seq", "artist"), "seq").alias("f"))
     new = (firsts.join(current.select(business_key("name").alias("akey")), "akey", "left_anti")
            .select((F.lit(base) + F.col("f.seq")).cast("bigint").alias("artist_id"),
