@@ -66,3 +66,28 @@ def test_duckdb_lower_matches_spark(spark):
     sp = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string")
           .select(F.lower("n")).collect()]
     assert duck == sp
+
+
+def _python_status(t):
+    if t is None:
+        return "no_date"
+    if not t or any(c not in "0123456789" for c in t):
+        return "not_integer"
+    return "ok" if int(t) <= 253402300799 else "out_of_range"
+
+
+def test_epoch_status_against_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.one_of(st.none(), st.text(alphabet="0123456789", max_size=15),
+                      st.text(alphabet="0123456789.e-+ O", max_size=12), st.text(max_size=6))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=60))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(epoch_status("t")).collect()]
+        assert got == [_python_status(v) for v in values]
+
+    check()
