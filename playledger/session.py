@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
         conf_dir = tempfile.mkdtemp(prefix="playledger-ckpt-")
     sc.setCheckpointDir(conf_dir)
