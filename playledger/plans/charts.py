@@ -141,9 +141,14 @@ FROM cur FULL JOIN b USING (akey)
 def enrich_tracks_from_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charted tracks merged into the older warehouse: inserts, last non-null id, first non-blank album."""
     feed = _feed(spark, data_dir)
-    artist = C.enrich_artists(read_table(spark, data_dir, "wh_artist"), feed)
+    current = read_table(spark, data_dir, "wh_artist")
+    artist = C.enrich_artists(current, feed)
     track = C.enrich_tracks(read_table(spark, data_dir, "wh_track"), artist, feed)
-    return (track.join(artist.select("artist_id", F.col("name").alias("artist")), "artist_id", "left")
+    # Every stored artist row keeps its name (case variants included); new
+    # artists come from the enrichment.
+    names = current.select("artist_id", "name").unionByName(
+        artist.join(current.select("artist_id"), "artist_id", "left_anti").select("artist_id", "name"))
+    return (track.join(names.withColumnRenamed("name", "artist"), "artist_id", "left")
             .select("track_id", F.col("name").alias("track"), "artist", "album", "ext_track_id"))
 
 
