@@ -39,7 +39,8 @@ def land_pages(pages: DataFrame, root: str) -> None:
     spark = pages.sparkSession
     existing = landed_runs(spark, root)
     if existing:
-        clash = pages.where(F.col("run_id").isin(sorted(existing))).select("run_id").limit(1).collect()
+        landed = spark.createDataFrame([(r,) for r in sorted(existing)], "run_id string")
+        clash = pages.select("run_id").join(landed, "run_id", "left_semi").limit(1).collect()
         if clash:
             raise RunAlreadyLanded(f"run {clash[0]['run_id']} is already landed in {root}")
     docs = pages.dropDuplicates(["run_id", "page"]).select(
