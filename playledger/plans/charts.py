@@ -74,15 +74,18 @@ def append_chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _DUCK_FEED = """
   SELECT collected_on, run_id, time_range, kind, position, artist, track, ext_artist_id,
+         album, ext_track_id,
          row_number() OVER (ORDER BY collected_on, run_id, feed, rr, position) AS ord
   FROM (
     SELECT collected_on, run_id, time_range, 'artist' AS kind, CAST(i AS INTEGER) AS position,
-           items[i].name AS artist, CAST(NULL AS VARCHAR) AS track, items[i].id AS ext_artist_id, 0 AS feed,
+           items[i].name AS artist, CAST(NULL AS VARCHAR) AS track, items[i].id AS ext_artist_id,
+           CAST(NULL AS VARCHAR) AS album, CAST(NULL AS VARCHAR) AS ext_track_id, 0 AS feed,
            CASE time_range WHEN 'short_term' THEN 0 WHEN 'medium_term' THEN 1 ELSE 2 END AS rr
     FROM top_lists, range(1, len(items) + 1) t(i) WHERE kind = 'artists'
     UNION ALL
     SELECT collected_on, run_id, time_range, 'track', CAST(i AS INTEGER),
-           items[i].artists[1].name, items[i].name, items[i].artists[1].id, 1,
+           items[i].artists[1].name, items[i].name, items[i].artists[1].id,
+           items[i].album.name, items[i].id, 1,
            CASE time_range WHEN 'short_term' THEN 0 WHEN 'medium_term' THEN 1 ELSE 2 END
     FROM top_lists, range(1, len(items) + 1) t(i) WHERE kind = 'tracks')"""
 
@@ -152,6 +155,33 @@ def enrich_tracks_from_charts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("track_id", F.col("name").alias("track"), "artist", "album", "ext_track_id"))
 
 
+ENRICH_TRACKS_FROM_CHARTS_SQL = f"""
+WITH f AS ({_DUCK_FEED}),
+ca AS (SELECT {duck_lower('name')} AS akey, min(artist_id) AS artist_id FROM wh_artist GROUP BY 1),
+na AS (SELECT {duck_lower('artist')} AS akey, min(ord) AS o, arg_min_null(artist, ord) AS name
+       FROM f WHERE artist IS NOT NULL GROUP BY 1),
+ids AS (SELECT akey, coalesce(ca.artist_id, (SELECT max(artist_id) FROM wh_artist) + na.o) AS artist_id,
+               na.name AS new_name, ca.artist_id IS NULL AS is_new
+        FROM ca FULL JOIN na USING (akey)),
+r AS (SELECT {duck_lower('track')} AS tkey, {duck_lower('artist')} AS akey, track, album, ext_track_id, ord
+      FROM f WHERE kind = 'track' AND track IS NOT NULL AND artist IS NOT NULL),
+b AS (SELECT r.tkey, ids.artist_id, arg_min_null(r.track, r.ord) AS b_name,
+             arg_min_null(r.album, r.ord) FILTER (WHERE coalesce(r.album, '') <> '') AS b_album,
+             arg_max_null(r.ext_track_id, r.ord) FILTER (WHERE r.ext_track_id IS NOT NULL) AS b_ext,
+             min(r.ord) AS b_ord
+      FROM r JOIN ids USING (akey) GROUP BY r.tkey, ids.artist_id),
+cur AS (SELECT *, {duck_lower('name')} AS tkey FROM wh_track),
+names AS (SELECT artist_id, name FROM wh_artist
+          UNION ALL SELECT artist_id, new_name FROM ids WHERE is_new)
+SELECT coalesce(cur.track_id, (SELECT max(track_id) FROM wh_track) + b.b_ord) AS track_id,
+       coalesce(cur.name, b.b_name) AS track, names.name AS artist,
+       coalesce(nullif(cur.album, ''), nullif(b.b_album, '')) AS album,
+       coalesce(b.b_ext, cur.ext_track_id) AS ext_track_id
+FROM cur FULL JOIN b ON cur.tkey = b.tkey AND cur.artist_id = b.artist_id
+LEFT JOIN names ON names.artist_id = coalesce(cur.artist_id, b.artist_id)
+"""
+
+
 def update_only_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retired chart load: exact-name matches only; unknown artists get NULL keys."""
     rows = C.flatten_top_artists(read_table(spark, data_dir, "top_lists"))

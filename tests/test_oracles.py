@@ -69,6 +69,7 @@ LOAD_CASES = [
     (loads.land_raw_pages, loads.LAND_RAW_PAGES_SQL),
     (loads.load_summary, loads.LOAD_SUMMARY_SQL),
     (charts.enrich_artists_from_charts, charts.ENRICH_ARTISTS_FROM_CHARTS_SQL),
+    (charts.enrich_tracks_from_charts, charts.ENRICH_TRACKS_FROM_CHARTS_SQL),
     (charts.sync_library_flags, charts.SYNC_LIBRARY_FLAGS_SQL),
     (consolidation.recovery_candidates, consolidation.RECOVERY_CANDIDATES_SQL),
     (consolidation.repair_dimensions, consolidation.REPAIR_DIMENSIONS_SQL),
