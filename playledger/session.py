@@ -61,16 +61,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several branches of a plan, and to cut
-    lineage between load steps; survives the loss of executors.
+    lineage between load steps. The Parquet copy survives the loss of
+    executors, and later readers scan only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    # Cache first, so writing the checkpoint does not compute the plan twice.
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
