@@ -281,6 +281,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, leaf: int = L
                     (component == F.col("doc_id")).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The first document of each group, with all columns."""
+    extra = materialize(near_duplicate_groups(docs, percent).where("not kept").select("doc_id"), "extra")
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+
+
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

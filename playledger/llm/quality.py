@@ -113,6 +113,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                     "base_failed", "kept", "source", "host_rate"))
 
 
+def drop_rejected(docs: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    rejected = materialize(judge_documents(docs).where("not kept").select("doc_id"), "rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every document of the corpus."""
     return judge_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
