@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playledger.llm.pieces import PieceCache
 from playledger.llm.token_counts import load_tokenizer, read_tokenizer
 from playledger.llm.wavelet import BitPlane, WaveletMatrix
-from playledger.llm.words import Words, blocks, spans
+from playledger.llm.words import LOWER, Words, blocks, ranges, spans
 from playledger.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -105,16 +105,36 @@ class Encoder:
         sizes = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
         return sizes, np.fromiter((i for x in found for i in x), dtype=np.uint16, count=int(sizes.sum()))
 
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Spans of the pieces to look up, the first piece of each text, and the bytes.
+
+        The tokenizer lowers case and parts letters from a full stop or comma itself.
+        Doing so first leaves fewer different pieces. A block that may hold a special
+        token's string keeps its case, since only the exact string is special.
+        """
+        words = Words(texts)
+        data = words.data
+        marked = len(data) > 1 and np.any((data[1:] == 0x7C) & (data[:-1] == 0x3C))
+        data = data if marked else LOWER[data]
+        stop = np.flatnonzero((data[1:] == 0x2E) | (data[1:] == 0x2C)) + 1
+        letter = data[stop - 1] | 0x20
+        stop = stop[(letter >= 0x61) & (letter <= 0x7A)]
+        stop = stop[~np.isin(stop, words.offsets)]
+        start = np.sort(np.concatenate([words.start, stop]), kind="stable")
+        end = np.sort(np.concatenate([words.end, stop]), kind="stable")
+        return start, end, np.searchsorted(start, words.offsets), data
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and all ids in a row, END_ID after each text."""
-        words = Words(texts)
-        raw = words.data.tobytes()
-        numbers = self.cache.lookup(words.hashes, lambda at: [
-            raw[a:b].decode() for a, b in zip(words.start[at], words.end[at], strict=True)])
+        start, end, first, data = self._cut(texts)
+        raw = data.tobytes()
+        keys = ranges(data.astype(np.uint64) + np.uint64(1), "byte", start, end)
+        numbers = self.cache.lookup(keys, lambda at: [
+            raw[a:b].decode() for a, b in zip(start[at], end[at], strict=True)])
         start, size = self.cache.start[numbers], self.cache.size[numbers].astype(np.int64)
         total = np.zeros(len(size) + 1, dtype=np.int64)
         np.cumsum(size, out=total[1:])
-        sizes = total[words.first[1:]] - total[words.first[:-1]] + 1
+        sizes = total[first[1:]] - total[first[:-1]] + 1
         out = np.full(int(sizes.sum()), END_ID, dtype=np.uint16)
         inside = np.ones(len(out), dtype=bool)
         inside[np.cumsum(sizes) - 1] = False
