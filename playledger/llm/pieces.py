@@ -38,7 +38,7 @@ class HashTable:
         if 2 * (self.count + len(keys)) > len(self.keys):
             size = len(self.keys)
             while 2 * (self.count + len(keys)) > size:
-                size *= 4
+                size *= 2
             old = self.values >= 0
             old_keys, old_values = self.keys[old], self.values[old]
             self.__init__(size)

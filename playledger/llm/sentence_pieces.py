@@ -157,7 +157,7 @@ class PieceEncoder:
     def __init__(self, model: bytes, rate: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
         self.vocab = Vocabulary(model)
         self.rate, self.seed, self.variants = rate, seed, variants
-        self.cache = PieceCache(self._merge)
+        self.cache = PieceCache(self._merge, limit=1 << 20)
 
     def _merge(self, words: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
         """Sizes and ids of words given with their dropout keys."""
