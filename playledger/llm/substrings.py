@@ -29,7 +29,7 @@ from playledger.session import materialize
 LENGTH = 50
 ANCHOR = 25
 #: Words of one index, roughly; decides the number of shards.
-INDEX_WORDS = 1 << 20
+INDEX_WORDS = 1 << 19
 #: Different passages from which an anchor is avoided.
 CROWDED = 30_000
 _PLACE = np.uint64((1 << 28) - 1)
@@ -95,7 +95,7 @@ def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) ->
     """
     avoid = np.zeros(0, dtype=np.int64)
     for last in (False, False, True):
-        cut = cut_passages(docs, length, anchor, avoid).repartition("anchor")
+        cut = cut_passages(docs, length, anchor, avoid)
         known = (cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
                  .where("a < b").select("anchor"))
         found = materialize(cut.join(known, "anchor", "left_semi"), "passages")
