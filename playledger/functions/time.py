@@ -38,7 +38,7 @@ def epoch_status(text) -> Column:
     zeros are allowed. Decimals, exponents, signs and words are not integers.
     """
     t = _c(text)
-    digits = t.rlike("^[0-9]+$")
+    digits = t.rlike(r"^[0-9]+\z")
     stripped = F.regexp_replace(t, "^0+", "")
     in_range = (F.length(stripped) < 12) | (
         (F.length(stripped) == 12) & (stripped <= F.lit(str(MAX_EPOCH)))
@@ -53,7 +53,7 @@ def parse_epoch(text) -> Column:
     """Epoch seconds from text, or NULL when the text is not a valid epoch."""
     t = _c(text)
     stripped = F.regexp_replace(t, "^0+", "")
-    ok = t.rlike("^[0-9]+$") & ((F.length(stripped) < 12) | (
+    ok = t.rlike(r"^[0-9]+\z") & ((F.length(stripped) < 12) | (
         (F.length(stripped) == 12) & (stripped <= F.lit(str(MAX_EPOCH)))))
     return F.when(ok, F.when(stripped == "", F.lit(0)).otherwise(
         stripped.try_cast("bigint"))).cast("bigint")

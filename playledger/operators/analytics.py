@@ -115,7 +115,7 @@ def played_not_saved(m: Model) -> DataFrame:
 def charted_never_played(m: Model) -> DataFrame:
     """Charted tracks with no play, with the number of snapshots charting them."""
     charted = m.chart.where((F.col("kind") == "track") & F.col("track_id").isNotNull())
-    never = charted.join(m.play.select("track_id"), "track_id", "left_anti")
+    never = charted.join(m.play.select("track_id").distinct(), "track_id", "left_anti")
     per = never.groupBy("track_id").agg(F.count_distinct("snapshot_date").alias("snapshots"))
     return per.join(m.track.select("track_id", F.col("name").alias("track")), "track_id", "left") \
         .select("track_id", "track", F.col("snapshots").cast("bigint"))

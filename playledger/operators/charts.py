@@ -24,8 +24,8 @@ FEED_ORDER = {"artists": 0, "tracks": 1, "library": 2}
 
 
 def range_rank(c: str = "time_range") -> Column:
-    """Position of a chart range in feed order (short, medium, long)."""
-    out = F.lit(None).cast("int")
+    """Position of a chart range in feed order (short, medium, long, then any other)."""
+    out = F.lit(len(RANGE_ORDER))
     for i, r in reversed(list(enumerate(RANGE_ORDER))):
         out = F.when(F.col(c) == r, F.lit(i)).otherwise(out)
     return out
@@ -82,8 +82,31 @@ def chart_feed(top_lists: DataFrame) -> DataFrame:
     t = flatten_top_tracks(top_lists).select(
         "run_id", "collected_on", "fetched_at", "time_range", F.lit("track").alias("kind"), "position",
         "artist", "track", "album", "ext_artist_id", "ext_track_id", F.lit(1).alias("feed"))
-    u = a.unionByName(t).withColumn("doc", F.col("feed") * 3 + range_rank())
-    return with_arrival_seq(u, ["collected_on", "run_id"], "doc", "position").withColumnRenamed("seq", "ord")
+    return _in_feed_order(a.unionByName(t).withColumn("page", F.lit(1)))
+
+
+def _in_feed_order(rows: DataFrame) -> DataFrame:
+    """Add ``ord``: rank by run, feed, range, page and position.
+
+    Ranges outside the listed three follow them by name, so each keeps its rows.
+    """
+    other = F.when(F.col("time_range").isin(*RANGE_ORDER), F.lit("")).otherwise(F.coalesce("time_range", F.lit("")))
+    rows = rows.withColumn("range_no", range_rank()).withColumn("other_range", other)
+    order = ["collected_on", "run_id", "feed", "range_no", "other_range"]
+    return (with_arrival_seq(rows, order, "page", "position").withColumnRenamed("seq", "ord")
+            .drop("range_no", "other_range"))
+
+
+def collection_feed(top_lists: DataFrame, saved_pages: DataFrame) -> DataFrame:
+    """Charts and saved library as one feed, run by run: artists, tracks, then library.
+
+    Library rows have the kind 'library' and no range; they carry track ids too.
+    """
+    charts = chart_feed(top_lists).drop("ord")
+    saved = flatten_saved_tracks(saved_pages).select(
+        "run_id", "collected_on", F.lit("library").alias("kind"), (F.col("idx") + 1).alias("position"),
+        "page", "artist", "track", "ext_track_id", F.lit(FEED_ORDER["library"]).alias("feed"))
+    return _in_feed_order(charts.unionByName(saved, allowMissingColumns=True))
 
 
 def chart_positions(feed: DataFrame) -> DataFrame:
@@ -132,7 +155,7 @@ def enrich_tracks(current: DataFrame, artist: DataFrame, feed: DataFrame) -> Dat
     from playledger.operators.merge import reduce_artist_dim
     base = max_id(current, "track_id")
     ids = reduce_artist_dim(artist).select(business_key("name").alias("akey"), "artist_id")
-    rows = (feed.where((F.col("kind") == "track") & F.col("track").isNotNull() & F.col("artist").isNotNull())
+    rows = (feed.where((F.col("kind") != "artist") & F.col("track").isNotNull() & F.col("artist").isNotNull())
             .withColumn("akey", business_key("artist")).withColumn("tkey", business_key("track")))
     b = (rows.groupBy("tkey", "akey")
          .agg(F.min_by("track", "ord").alias("b_name"),

@@ -103,7 +103,9 @@ def _anti_count(left: DataFrame, right: DataFrame, lkey: str, rkey: str, non_nul
     if non_null:
         l = l.where(F.col("_k").isNotNull())
     r = right.select(F.col(rkey).alias("_k"))
-    return _value(l.join(r, "_k", "left_anti"), F.count(F.lit(1)))
+    # One row per key meets the other side, however many facts share it.
+    per = l.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
+    return _value(per.join(r, "_k", "left_anti"), F.coalesce(F.sum("n"), F.lit(0)))
 
 
 def _repeats(df: DataFrame, keys: list[str]) -> DataFrame:

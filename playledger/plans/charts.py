@@ -256,7 +256,8 @@ def chart_model(m: Model, feed: DataFrame) -> tuple[Model, DataFrame]:
     """
     artist = C.enrich_artists(m.artist, feed)
     track = C.enrich_tracks(m.track, artist, feed)
-    rows = C.chart_fact_rows(C.chart_positions(feed), artist, track)
+    charts = feed.where(F.col("kind") != "library")
+    rows = C.chart_fact_rows(C.chart_positions(charts), artist, track)
     new = C.append_chart(m.chart, rows)
     return m.with_(artist=artist, track=track, chart=m.chart.unionByName(new)), new
 
@@ -266,15 +267,17 @@ def weekly_chart_load(spark: SparkSession, data_dir: str, root: str | None = Non
     """All collection runs applied to the backfilled model, then the chart audit.
 
     Charts are flattened and appended per collection date, artists and tracks
-    enriched, library flags synced to the last library run. Returns the audit
+    enriched from charts and library in the order of the runs, library flags synced to the last library run. Returns the audit
     report; ``fail_on_audit`` raises naming every failed check.
     """
     from playledger.plans.loads import build_backfill
     store, m = build_backfill(spark, data_dir, root)
     top = read_table(spark, data_dir, "top_lists")
-    feed = materialize(C.chart_feed(top))
+    saved = read_table(spark, data_dir, "saved_pages")
+    feed = materialize(C.collection_feed(top, saved))
     m2, new_rows = chart_model(m, feed)
-    m3 = library_model(m2, read_table(spark, data_dir, "saved_pages"))
+    track = C.sync_library(m2.track, m2.artist, C.last_library(C.library_items(saved), saved))
+    m3 = m2.with_(track=track)
     new_rows = materialize(new_rows)
     store.write_dims(m3.artist, m3.track, m3.hour)
     store.append_chart(new_rows)

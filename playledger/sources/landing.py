@@ -54,7 +54,7 @@ def parse_landed(docs: DataFrame) -> DataFrame:
     """Landed documents (``value``, ``_path``) to (run_date, run_id, page, body)."""
     path = F.col("_path")
     # The text sink ends every document with one newline; remove exactly that.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return docs.select(
         F.regexp_extract(path, _PATH_RE, 1).cast("date").alias("run_date"),
         F.regexp_extract(path, _PATH_RE, 2).alias("run_id"),
@@ -65,7 +65,6 @@ def parse_landed(docs: DataFrame) -> DataFrame:
 def read_landed(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Landed documents (run_date, run_id, page, body): all runs, or one run's folder."""
     path = root if run_id is None else f"{root}/run_date=*/run_id={run_id}"
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "part-*").text(path)
+    raw = (spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
            .select("value", F.col("_metadata.file_path").alias("_path")))
     return parse_landed(raw)

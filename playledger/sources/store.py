@@ -92,10 +92,16 @@ class ModelStore:
          .write.mode("append").partitionBy("year").parquet(f"{self.root}/play"))
 
     def append_chart(self, rows: DataFrame) -> None:
-        conform(rows, "chart").write.mode("append").partitionBy("snapshot_date").parquet(f"{self.root}/chart")
+        conform(rows, "chart").repartition("snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(f"{self.root}/chart")
 
     def write(self, m: Model) -> None:
-        """Persist a whole model: dimensions first, facts last."""
+        """Persist a whole model in an empty store: dimensions first, facts last.
+
+        A store that already holds a model is refused, since its facts would be
+        appended a second time.
+        """
+        if self.version() is not None:
+            raise FileExistsError(f"{self.root} already holds a model")
         self.write_dims(m.artist, m.track, m.hour)
         self.append_plays(m.play)
         if m.chart is not None:
