@@ -67,19 +67,26 @@ def _records_of(track_text: Column) -> Column:
 
 
 def parse_page_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``readable`` (valid JSON page) and ``records`` (array of play records).
+    """Add ``readable`` (one valid JSON page) and ``records`` (array of play records).
+
+    ``stated_pages`` and ``stated_records`` are the run's totals as the page gives them.
 
     Unreadable bodies get ``readable = false`` and an empty record list, so they
     can be counted apart and never yield rows.
     """
-    env = F.from_json(F.col(body), PAGE_SCHEMA, _JSON_OPTS)
-    parsed = pages.withColumn("_env", env)
+    # As the one element of a list, a body with anything after its document is malformed.
+    docs = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(PAGE_SCHEMA), _JSON_OPTS)
+    parsed = pages.withColumn("_docs", docs)
+    parsed = parsed.withColumn("_env", F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0)))).drop("_docs")
     readable = F.col(f"_env.{_CORRUPT}").isNull() & F.col("_env.recenttracks").isNotNull()
+    stated = F.col("_env.recenttracks.@attr")
     recs = F.when(readable, F.coalesce(
         _records_of(F.col("_env.recenttracks.track")),
         F.array().cast(T.ArrayType(TRACK_RECORD_SCHEMA))))
     return (parsed
             .withColumn("readable", readable)
+            .withColumn("stated_pages", F.when(readable, stated["totalPages"].try_cast("int")))
+            .withColumn("stated_records", F.when(readable, stated["total"].try_cast("bigint")))
             .withColumn("records", F.when(readable, recs)
                         .otherwise(F.array().cast(T.ArrayType(TRACK_RECORD_SCHEMA))))
             .drop("_env"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playledger.plans import charts, cleaning, consolidation, loads, warehouse
+from playledger.plans import charts, cleaning, consolidation, history, loads, warehouse
 from tests.helpers import duck, same_as_sql
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     (warehouse.blank_dimension_rows, warehouse.BLANK_DIMENSION_ROWS_SQL),
     (warehouse.library_flag_migration, warehouse.LIBRARY_FLAG_MIGRATION_SQL),
     (warehouse.discoveries_by_month, warehouse.DISCOVERIES_BY_MONTH_SQL),
+    (history.taste_change_by_year, history.TASTE_CHANGE_BY_YEAR_SQL),
+    (history.library_membership_history, history.LIBRARY_MEMBERSHIP_HISTORY_SQL),
+    (history.landed_run_completeness, history.LANDED_RUN_COMPLETENESS_SQL),
     (cleaning.clean_backfill_archive, cleaning.CLEAN_BACKFILL_ARCHIVE_SQL),
     (cleaning.dedup_plays, cleaning.DEDUP_PLAYS_SQL),
     (cleaning.first_row_per_key, cleaning.FIRST_ROW_PER_KEY_SQL),
