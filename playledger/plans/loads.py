@@ -67,6 +67,13 @@ def first_run_batch(daily_pages: DataFrame) -> DataFrame:
     return daily_batch(daily_pages.join(first, ["run_date", "run_id"], "left_semi"))
 
 
+def first_run_with_plays(daily_pages: DataFrame) -> DataFrame:
+    """Clean rows of the first daily run that has any; empty and failed runs are passed over."""
+    batch = daily_batch(daily_pages)
+    first = batch.agg(F.min(F.struct("run_date", "run_id")).alias("r")).select("r.*")
+    return batch.join(first, ["run_date", "run_id"], "left_semi")
+
+
 def play_rows(m: Model) -> DataFrame:
     """Plays of a model with stored names: uts, artist, track, album, artist_mbid, hour_id."""
     return (m.play.join(m.track.select("track_id", F.col("name").alias("track"), "album", "artist_id"),
@@ -127,9 +134,9 @@ def last_write_wins_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first daily run merged into the older warehouse's artists."""
+    """All daily runs, in order, merged into the older warehouse's artists."""
     current = M.reduce_artist_dim(read_table(spark, data_dir, "wh_artist"))
-    batch = first_run_batch(read_table(spark, data_dir, "daily_pages"))
+    batch = daily_batch(read_table(spark, data_dir, "daily_pages"))
     return M.upsert_artists(current, batch).select("name", "mbid")
 
 
@@ -154,12 +161,18 @@ def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily clean plays strictly newer than the archive's greatest epoch."""
-    mark = archive_clean(spark, data_dir, reuse=False).agg(F.max("uts")).first()[0]
+    """Daily clean plays strictly newer than the archive's greatest plausible epoch.
+
+    An epoch later than the archive's last fetch is junk and never becomes the mark.
+    """
+    archive = read_table(spark, data_dir, "scrobble_log")
+    fetched = archive.agg(F.max(F.unix_seconds(F.col("fetched_at").cast("timestamp")))).first()[0]
+    dated = N.dated_filled(N.archive_records(archive))
+    mark = dated.where(F.col("uts") <= F.lit(fetched)).agg(F.max("uts")).first()[0]
+    if mark is None:
+        raise ValueError("the archive has no dated play; load the backfill first")
     daily = N.clean_daily(read_table(spark, data_dir, "daily_pages"))
-    if mark is not None:
-        daily = daily.where(F.col("uts") > F.lit(mark))
-    return daily.select("run_id", "uts", "track", "artist")
+    return daily.where(F.col("uts") > F.lit(mark)).select("run_id", "uts", "track", "artist")
 
 
 def resolve_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,35 +189,59 @@ def resolve_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("track_id").isNotNull().alias("resolved")))
 
 
-def mark_filtered_runs(m: Model, batch: DataFrame) -> DataFrame:
-    """Apply the load-position rule of the scheduled load to a sequence of runs.
+def mark_filtered_runs(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """Apply the load-position rule of the scheduled load to a sequence of run dates.
+
+    A date keeps plays newer than its mark: the greatest epoch of the model and all earlier
+    dates that isn't later than the date's own fetch. ``fetched`` has ``run_date`` and
+    ``fetched`` (epoch seconds), in which later dates are fetched later; without it no epoch
+    is too late. Plays that an earlier date ignored lie below its mark, so they can't raise
+    a later one.
 
-    Run k keeps plays newer than the greatest epoch loaded before it: the
-    model's mark, raised by every earlier run. Since a run only loads plays
-    above the running mark, that mark is the running maximum of the runs'
-    greatest epochs, computed on a one-row-per-run table.
+    Each play is reduced to the first date whose mark it can raise. Only one row per date
+    passes through the driver.
     """
-    mark0 = m.play.agg(F.max("uts")).first()[0]
-    if mark0 is None:
-        raise ValueError("the play fact is empty; load the archive first")
-    runs = batch.groupBy("run_date", "run_id").agg(F.max("uts").alias("run_max"))
-    w = Window.orderBy("run_date", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("mark", F.greatest(F.lit(mark0), F.coalesce(F.max("run_max").over(w), F.lit(mark0))))
-    return (batch.join(runs.select("run_id", "mark"), "run_id")
-            .where(F.col("uts") > F.col("mark")).drop("mark"))
+    if fetched is None:
+        fetched = batch.select("run_date", F.lit(1 << 62).alias("fetched")).distinct()
+    dates = sorted((r["run_date"], r["fetched"]) for r in fetched.collect())
+    limits: dict[int, list[int]] = {}
+    for _, limit in dates:
+        limits.setdefault(limit // 86400, []).append(limit)
+    days, seen = [], 0
+    for day in range(min(limits), max(limits) + 1) if limits else ():
+        days.append((day, seen, limits.get(day, [])))
+        seen += len(days[-1][2])
+    spark = batch.sparkSession
+    numbers = spark.createDataFrame([(d, i + 1) for i, (d, _) in enumerate(dates)], "run_date date, after int")
+    plays = m.play.select("uts", F.lit(0).alias("after")).unionByName(batch.join(numbers, "run_date").select("uts", "after"))
+    plays = plays.withColumn("day", F.floor(F.col("uts") / 86400)).join(
+        spark.createDataFrame(days, "day long, seen int, limits array<long>"), "day", "left")
+    fits = F.when(F.col("day") < (days[0][0] if days else 0), F.lit(0)).otherwise(
+        F.col("seen") + F.size(F.filter("limits", lambda x: x < F.col("uts"))))
+    best = {r["at"]: r["uts"] for r in plays.where(fits.isNotNull()).groupBy(F.greatest(fits, "after").alias("at"))
+            .agg(F.max("uts").alias("uts")).collect()}
+    mark, marks = None, []
+    for i, (date, _) in enumerate(dates):
+        mark = max((x for x in (mark, best.get(i)) if x is not None), default=None)
+        if mark is None:
+            raise ValueError("the play fact offers no mark; load the archive first")
+        marks.append((date, mark))
+    marks = spark.createDataFrame(marks, "run_date date, mark long")
+    return batch.join(marks, "run_date").where(F.col("uts") > F.col("mark")).drop("mark")
 
 
 def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None = None,
                           fail_on_audit: bool = False) -> DataFrame:
     """Backfill, then the daily runs in date order with the mark filter, then audit.
 
-    Returns the audit report (check, value, passed); raises naming every
-    failed check when ``fail_on_audit`` (scheduled runs set it; the default
-    only reports, since the older archive holds junk epochs far in the future).
+    Returns every play of the final model with its stored names. The audit undoes nothing:
+    failed checks are logged, or raised together when ``fail_on_audit``.
     """
     store, m = build_backfill(spark, data_dir, root)
-    batch = mark_filtered_runs(m, daily_batch(read_table(spark, data_dir, "daily_pages")))
-    batch = materialize(batch)
+    pages = read_table(spark, data_dir, "daily_pages")
+    fetched = pages.groupBy("run_date").agg(
+        F.min(F.unix_seconds(F.col("fetched_at").cast("timestamp"))).alias("fetched"))
+    batch = materialize(mark_filtered_runs(m, daily_batch(pages), fetched))
     merged, new = M.merge_play_batch(m, batch)
     new = materialize(new)
     store.write_dims(merged.artist, merged.track, merged.hour)
@@ -213,7 +250,11 @@ def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None =
     report = Q.run_checks(Q.play_checks(batch, final, AUDIT_AS_OF))
     if fail_on_audit:
         Q.enforce(report)
-    return report
+    failed = [r["check"] for r in report.where("NOT passed").collect()]
+    if failed:
+        log.warning("failed checks: %s", ", ".join(failed))
+    return play_rows(final).select("uts", "artist", "track", M.blank_to_null(F.col("album")).alias("album"),
+                                   M.blank_to_null(F.col("artist_mbid")).alias("artist_mbid"))
 
 
 def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -244,13 +285,13 @@ def replay_run(store: ModelStore, batch: DataFrame) -> None:
 def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recover from a daily load stopped after its dimensions and part of its plays.
 
-    The first daily run (by run date, then run id) is loaded on top of the
+    The first daily run with plays (by run date, then run id) is loaded on top of the
     backfill but stopped after writing its dimensions and the earlier half of
     its new plays; it is then replayed without the mark filter. Returns the
     model's plays (uts, artist, track).
     """
     store, m = build_backfill(spark, data_dir, root)
-    run = first_run_batch(read_table(spark, data_dir, "daily_pages"))
+    run = first_run_with_plays(read_table(spark, data_dir, "daily_pages"))
     # The stopped load: dimensions written, then only a prefix of the new plays.
     merged, new = M.merge_play_batch(m, run)
     new = materialize(new)
@@ -315,19 +356,24 @@ LEFT JOIN t ON t.akey = {duck_lower('c.artist')} AND t.tkey = {duck_lower('c.tra
 
 PLAYS_AFTER_MARK_SQL = f"""
 SELECT run_id, uts, track, artist FROM ({_duck_clean_daily()})
-WHERE uts > (SELECT max(uts) FROM ({_duck_clean_archive()}))
+WHERE uts > (SELECT max(uts) FROM ({_duck_clean_archive()})
+             WHERE uts <= (SELECT epoch(max(fetched_at)) FROM scrobble_log))
 """
 
 _DUCK_FIRST_RUN = f"""
   SELECT * FROM ({_duck_clean_daily()})
   WHERE run_id = (SELECT run_id FROM daily_pages ORDER BY run_date, run_id LIMIT 1)"""
 
+_DUCK_FIRST_RUN_WITH_PLAYS = f"""
+  SELECT * FROM ({_duck_clean_daily()})
+  WHERE run_id = (SELECT run_id FROM ({_duck_clean_daily()}) ORDER BY run_date, run_id LIMIT 1)"""
+
 UPSERT_ARTISTS_SQL = f"""
 WITH cur AS (SELECT {duck_lower('name')} AS akey, arg_min_null(name, artist_id) AS name,
                     arg_min_null(mbid, artist_id) AS mbid FROM wh_artist GROUP BY 1),
-b AS (SELECT {duck_lower('artist')} AS akey, arg_min_null(artist, (page, pos)) AS b_name,
-             arg_min_null(artist_mbid, (page, pos)) FILTER (WHERE coalesce(artist_mbid, '') <> '') AS b_mbid
-      FROM ({_DUCK_FIRST_RUN}) GROUP BY 1)
+b AS (SELECT {duck_lower('artist')} AS akey, arg_min_null(artist, (run_date, run_id, page, pos)) AS b_name,
+             arg_min_null(artist_mbid, (run_date, run_id, page, pos)) FILTER (WHERE coalesce(artist_mbid, '') <> '') AS b_mbid
+      FROM ({_duck_clean_daily()}) GROUP BY 1)
 SELECT coalesce(cur.name, b.b_name) AS name, coalesce(nullif(cur.mbid, ''), nullif(b.b_mbid, '')) AS mbid
 FROM cur FULL JOIN b USING (akey)
 """
@@ -406,11 +452,24 @@ JOIN ma USING (akey) WHERE rn = 1
 """
 
 RESTART_PLAY_LOAD_AFTER_STOP_SQL = f"""
-WITH {_duck_streamed_model(_DUCK_FIRST_RUN)}
+WITH {_duck_streamed_model(_DUCK_FIRST_RUN_WITH_PLAYS)}
 SELECT mp.uts, ma.name AS artist, mt.name AS track
 FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
 """
 
+_DUCK_ABOVE_MARKS = f"""
+  WITH c AS ({_duck_clean_daily()}),
+  f AS (SELECT run_date, epoch(min(fetched_at)) AS fetched FROM daily_pages GROUP BY 1),
+  u AS (SELECT uts, DATE '0001-01-01' AS since FROM ({_duck_clean_archive()}) UNION ALL SELECT uts, run_date FROM c),
+  k AS (SELECT f.run_date, max(u.uts) AS mark FROM f JOIN u ON u.since < f.run_date AND u.uts <= f.fetched GROUP BY 1)
+  SELECT c.* FROM c JOIN k USING (run_date) WHERE c.uts > k.mark"""
+
+INCREMENTAL_PLAY_LOAD_SQL = f"""
+WITH {_duck_streamed_model(_DUCK_ABOVE_MARKS)}
+SELECT mp.uts, ma.name AS artist, mt.name AS track, nullif(mt.album, '') AS album, nullif(ma.mbid, '') AS artist_mbid
+FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
+"""
+
 LAND_RAW_PAGES_SQL = "SELECT DISTINCT run_id, page, body FROM daily_pages"
 
 

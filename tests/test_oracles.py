@@ -68,6 +68,7 @@ LOAD_CASES = [
     (loads.upsert_artists, loads.UPSERT_ARTISTS_SQL),
     (loads.upsert_tracks, loads.UPSERT_TRACKS_SQL),
     (loads.append_new_plays, loads.APPEND_NEW_PLAYS_SQL),
+    (loads.incremental_play_load, loads.INCREMENTAL_PLAY_LOAD_SQL),
     (loads.restart_play_load_after_stop, loads.RESTART_PLAY_LOAD_AFTER_STOP_SQL),
     (loads.land_raw_pages, loads.LAND_RAW_PAGES_SQL),
     (loads.load_summary, loads.LOAD_SUMMARY_SQL),
