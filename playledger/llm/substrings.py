@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.fm_index import FMIndex
-from playledger.llm.words import Words, blocks, spans
+from playledger.llm.words import Words, blocks, ranges, spans
 from playledger.session import materialize
 
 LENGTH = 50
@@ -72,7 +72,7 @@ def cut_passages(docs: DataFrame, length: int, anchor: int, avoid: np.ndarray) -
                 words = Words(batch.column(1).slice(lo, hi - lo))
                 start, n, key = _passages(words, length, anchor, shared.value)
                 row = np.searchsorted(words.first, start, side="right") - 1
-                content = hash_runs(words, start, start + n + length - 1)
+                content = ranges(words.hashes, "word", start, start + n + length - 1)
                 yield pa.record_batch(
                     [pa.array(ids[lo + row]), pa.array(key.view(np.int64)), pa.array(content.view(np.int64)),
                      pa.array((start - words.first[row]).astype(np.int32)), pa.array(n.astype(np.int32))],
@@ -81,11 +81,6 @@ def cut_passages(docs: DataFrame, length: int, anchor: int, avoid: np.ndarray) -
     return docs.select("doc_id", "text").mapInArrow(run, PASSAGES)
 
 
-def hash_runs(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    from playledger.llm.words import ranges
-    return ranges(words.hashes, "word", start, end)
-
-
 def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) -> DataFrame:
     """Passages whose anchor occurs in several documents, stored.
 
