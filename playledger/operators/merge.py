@@ -35,6 +35,7 @@ from playledger.functions.keys import blank_to_null, business_key, first_nonblan
 from playledger.functions.time import calendar_parts, epoch_to_ts
 from playledger.model import Model, conform
 from playledger.operators.sequence import with_arrival_seq
+from playledger.session import materialize
 
 
 def keyed(rows: DataFrame, track: str = "track", artist: str = "artist") -> DataFrame:
@@ -123,6 +124,7 @@ def backfill_model(clean: DataFrame) -> Model:
     artist = _ids_by_first_row(first_a, "_first").select(
         F.col("_id").alias("artist_id"), F.col("f.artist").alias("name"),
         F.col("f.artist_mbid").alias("mbid"), F.lit(None).cast("string").alias("ext_artist_id"), "akey")
+    artist = materialize(artist, "artists")
     first_t = k.groupBy("tkey", "akey").agg(F.min_by(F.struct("track", "album"), "seq").alias("f"),
                                             F.min("seq").alias("_first"))
     track = (_ids_by_first_row(first_t, "_first").join(artist.select("akey", "artist_id"), "akey")
@@ -132,6 +134,7 @@ def backfill_model(clean: DataFrame) -> Model:
                      F.lit(False).alias("in_library"),
                      F.lit(None).cast("timestamp_ntz").alias("library_added_at"),
                      "tkey", "akey"))
+    track = materialize(track, "tracks")
     pairs = k.select("uts", "tkey", "akey").distinct()
     play = (pairs.join(track.select("tkey", "akey", "track_id"), ["tkey", "akey"])
             .select("uts", "track_id", hour_id_of("uts").alias("hour_id")))

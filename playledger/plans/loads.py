@@ -55,9 +55,7 @@ def backfilled(spark: SparkSession, data_dir: str) -> Model:
 
     For jobs that merge more input on top of it: each table is computed once.
     """
-    m = M.backfill_model(archive_clean(spark, data_dir))
-    # Dimensions are read by several merge steps; the play fact only once.
-    return m.with_(artist=materialize(m.artist), track=materialize(m.track))
+    return M.backfill_model(archive_clean(spark, data_dir))
 
 
 def first_run_batch(daily_pages: DataFrame) -> DataFrame:
