@@ -102,6 +102,18 @@ def window_start_epoch(as_of: dt.datetime | str, time_range: str) -> int:
     return epoch_of(start)
 
 
+def window_start_date(end, time_range) -> Column:
+    """First day of the play window of a chart range that ends where day ``end`` begins.
+
+    NULL for a range without a window. Months clamp to their last day.
+    """
+    out = F.lit(None).cast("date")
+    for name, (unit, n) in RANGE_SPANS.items():
+        start = F.date_sub(_c(end), n) if unit == "days" else F.add_months(_c(end), -n)
+        out = F.when(_c(time_range) == name, start).otherwise(out)
+    return out
+
+
 def calendar_parts(ts) -> dict[str, Column]:
     """Date, hour, year, month, day and weekday (Monday = 0) of a timestamp."""
     t = _c(ts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
-from playledger.functions.time import RANGE_ORDER, window_start_epoch
+from playledger.functions.time import RANGE_ORDER, window_start_date, window_start_epoch
 from playledger.model import Model
 from playledger.session import materialize
 
@@ -88,20 +88,17 @@ def top_tracks(m: Model, k: int = 50) -> DataFrame:
     """The k most-played tracks; ties by lower-cased title, then track_id.
 
     Orphan tracks count with a NULL title and artist. ``orderBy().limit()``
-    runs as a per-partition top-k followed by a k-row merge.
+    runs as a per-partition top-k followed by a k-row merge, and only those k
+    rows meet the artists.
     """
-    named = (track_plays(m)
-             .join(m.track.select("track_id", F.col("name").alias("track"), "artist_id"),
-                   "track_id", "left")
-             .join(m.artist.select("artist_id", F.col("name").alias("artist")), "artist_id", "left"))
-    top = named.orderBy(F.col("plays").desc(), business_key("track").asc_nulls_last(),
-                        F.col("track_id").asc()).limit(k)
+    order = [F.col("plays").desc(), business_key("track").asc_nulls_last(), F.col("track_id").asc()]
+    top = (track_plays(m)
+           .join(m.track.select("track_id", F.col("name").alias("track"), "artist_id"), "track_id", "left")
+           .orderBy(*order).limit(k))
+    named = top.join(m.artist.select("artist_id", F.col("name").alias("artist")), "artist_id", "left")
     # The k rows are numbered in one small partition.
-    w = Window.orderBy(F.col("plays").desc(), business_key("track").asc_nulls_last(),
-                       F.col("track_id").asc())
-    return top.coalesce(1).select(F.row_number().over(w).cast("int").alias("rank"),
-                                  "track_id", "track", "artist",
-                                  F.col("plays").cast("bigint").alias("plays"))
+    return named.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        "track_id", "track", "artist", F.col("plays").cast("bigint").alias("plays"))
 
 
 def played_not_saved(m: Model) -> DataFrame:
@@ -233,33 +230,62 @@ def chart_vs_plays(m: Model, as_of, time_range: str = "short_term", top_n: int =
         .orderBy("position")
 
 
-def chart_disagreement(m: Model, as_of, time_range: str = "short_term") -> DataFrame:
-    """Full outer comparison of the latest artist chart and window play counts.
+def chart_disagreement_all_ranges(m: Model, as_of, ranges=tuple(RANGE_ORDER)) -> DataFrame:
+    """Full outer comparison of the latest artist charts and window play counts, by range.
 
-    Region is 'both', 'chart only' or 'plays only'. Ordered by position, then
-    plays descending, NULLs last in both.
+    Region is 'both', 'chart only' or 'plays only'. All ranges share one scan
+    of the play fact.
     """
-    counts = _window_counts(m, as_of, time_range).select("artist_id", "plays")
-    chart = _chart_slice(m, time_range, None)
-    both = chart.join(counts, "artist_id", "full")
+    counts = artist_plays_in_windows(m, as_of, ranges).select("time_range", "artist_id", "plays")
+    chart = latest_snapshot(m.chart).where(
+        (F.col("kind") == "artist") & F.col("time_range").isin(*ranges) & F.col("artist_id").isNotNull()) \
+        .select("time_range", "artist_id", "position")
+    both = chart.join(counts, ["time_range", "artist_id"], "full")
     names = m.artist.select("artist_id", F.col("name").alias("artist"))
     region = (F.when(F.col("position").isNotNull() & F.col("plays").isNotNull(), F.lit("both"))
               .when(F.col("position").isNotNull(), F.lit("chart only"))
               .otherwise(F.lit("plays only")))
-    return (both.join(names, "artist_id", "left")
-            .select(region.alias("region"), "artist", F.col("position").cast("int"),
-                    F.col("plays").cast("bigint"))
+    return both.join(names, "artist_id", "left").select(
+        "time_range", region.alias("region"), "artist", F.col("position").cast("int"), F.col("plays").cast("bigint"))
+
+
+def chart_disagreement(m: Model, as_of, time_range: str = "short_term") -> DataFrame:
+    """One range of the comparison, by position, then plays descending, NULLs last in both."""
+    return (chart_disagreement_all_ranges(m, as_of, (time_range,)).drop("time_range")
             .orderBy(F.col("position").asc_nulls_last(), F.col("plays").desc_nulls_last()))
 
 
-def chart_disagreement_all_ranges(m: Model, as_of) -> DataFrame:
-    """The two-way comparison for every chart range, with time_range in front."""
-    parts = [chart_disagreement(m, as_of, r).select(F.lit(r).alias("time_range"), "*")
-             for r in RANGE_ORDER]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def chart_agreement(m: Model) -> DataFrame:
+    """Per artist chart, how many of its artists were played, and were among the most played.
+
+    A chart of n artists is held against the n most-played artists of the window that
+    ends where its snapshot date begins. Plays meet the windows as counts per artist and
+    day, by an equi-join on the day, so no play is compared with a range of dates.
+    """
+    charts = (m.chart.where((F.col("kind") == "artist") & F.col("artist_id").isNotNull()
+                            & F.col("time_range").isin(*RANGE_ORDER))
+              .select("snapshot_date", "time_range", "artist_id").distinct())
+    charts = materialize(charts, "artist-charts")
+    sizes = charts.groupBy("snapshot_date", "time_range").agg(F.count(F.lit(1)).alias("charted"))
+    longest = sizes.agg(F.max("charted")).first()[0] or 0
+    days = sizes.select("snapshot_date", "time_range", "charted", F.explode(F.sequence(
+        F.unix_date(window_start_date("snapshot_date", "time_range")),
+        F.unix_date("snapshot_date") - 1)).alias("day"))
+    artists = m.artist.select("artist_id", business_key("name").alias("akey"))
+    daily = (m.play.groupBy("track_id", F.floor(F.col("uts") / 86400).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+             .join(m.track.select("track_id", "artist_id"), "track_id")
+             .groupBy("artist_id", "day").agg(F.sum("n").alias("n")).join(artists, "artist_id"))
+    played = (daily.join(days, "day").groupBy("snapshot_date", "time_range", "charted", "artist_id", "akey")
+              .agg(F.sum("n").alias("plays")))
+    played = materialize(played, "window-plays")
+    # Cut by the longest chart first: Spark then keeps that many rows a task before the shuffle.
+    top = top_per_group(played, ["snapshot_date", "time_range"], [F.col("plays").desc(), F.col("akey"), F.col("artist_id")],
+                        longest, "rank").where(F.col("rank") <= F.col("charted"))
+    key = ["snapshot_date", "time_range", "artist_id"]
+    hits = (charts.join(played.select(*key, F.lit(1).alias("p")), key, "left")
+            .join(top.select(*key, F.lit(1).alias("t")), key, "left"))
+    return hits.groupBy("snapshot_date", "time_range").agg(
+        F.count(F.lit(1)).alias("charted"), F.count("p").alias("played"), F.count("t").alias("in_top"))
 
 
 def as_of_default() -> dt.datetime:

@@ -1,14 +1,14 @@
-"""Arrival order as a dense 1-based sequence number.
+"""Arrival order as a 1-based sequence number.
 
 Records arrive as (run, page, position). Several results need the rank of a
 record in that order over the whole input, which a plain
 ``row_number().over(Window.orderBy(...))`` would compute by moving every row
-into one partition. Here the rank is a sum of prefix counts computed level by
-level, so no window ever holds more than one page, one block of pages, the
-blocks of one run, or one row per run:
+into one partition. Here only row counts per page are added up, level by level,
+and joined back as one small row per page; within its page a record is ranked
+by position:
 
     seq = rows in earlier runs + rows in earlier blocks of the run
-          + rows in earlier pages of the block + rows earlier in the page + 1
+          + rows in earlier pages of the block + rank in the page
 
 Identical copies of a record share a sequence number (the rank of the first
 copy), which is what "first record in arrival order" needs.
@@ -26,16 +26,9 @@ def _prefix(total: str, w: Window):
     return F.coalesce(F.sum(total).over(w.rowsBetween(*_BEFORE)), F.lit(0)).cast("bigint")
 
 
-def arrival_offsets(df: DataFrame, run_cols: list[str], page_col: str, pos_col: str,
-                    block_size: int = 1024) -> DataFrame:
-    """One row per distinct (run, page, pos) with ``seq`` = 1 + rows before it."""
-    keys = [*run_cols, page_col, pos_col]
-    # Copies of a record collapse map-side before any shuffle.
-    pos_n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w_page = Window.partitionBy(*run_cols, page_col).orderBy(pos_col)
-    pos_n = pos_n.withColumn("_in_page", _prefix("_n", w_page))
-
-    page_n = (pos_n.groupBy(*run_cols, page_col).agg(F.sum("_n").alias("_pn"))
+def page_offsets(df: DataFrame, run_cols: list[str], page_col: str, block_size: int = 1024) -> DataFrame:
+    """One row per (run, page) with ``_before`` = rows of ``df`` in earlier pages and runs."""
+    page_n = (df.groupBy(*run_cols, page_col).agg(F.count(F.lit(1)).alias("_pn"))
               .withColumn("_blk", F.floor(F.col(page_col) / F.lit(block_size))))
     w_blk = Window.partitionBy(*run_cols, "_blk").orderBy(page_col)
     page_n = page_n.withColumn("_in_blk", _prefix("_pn", w_blk))
@@ -51,14 +44,15 @@ def arrival_offsets(df: DataFrame, run_cols: list[str], page_col: str, pos_col:
 
     blk_off = (blk_n.join(run_n, run_cols)
                .select(*run_cols, "_blk", (F.col("_before_run") + F.col("_in_run")).alias("_boff")))
-    page_off = (page_n.join(blk_off, [*run_cols, "_blk"])
-                .select(*run_cols, page_col, (F.col("_boff") + F.col("_in_blk")).alias("_poff")))
-    return (pos_n.join(page_off, [*run_cols, page_col])
-            .select(*keys, (F.col("_poff") + F.col("_in_page") + F.lit(1)).cast("bigint").alias("seq")))
+    return (page_n.join(blk_off, [*run_cols, "_blk"])
+            .select(*run_cols, page_col, (F.col("_boff") + F.col("_in_blk")).alias("_before")))
 
 
 def with_arrival_seq(df: DataFrame, run_cols: list[str], page_col: str, pos_col: str,
                      block_size: int = 1024) -> DataFrame:
     """``df`` with a ``seq`` column: its 1-based rank in (run, page, pos) order."""
-    offsets = arrival_offsets(df, run_cols, page_col, pos_col, block_size)
-    return df.join(offsets, [*run_cols, page_col, pos_col])
+    in_page = F.rank().over(Window.partitionBy(*run_cols, page_col).orderBy(pos_col))
+    return (df.withColumn("_in_page", in_page)
+            .join(page_offsets(df, run_cols, page_col, block_size), [*run_cols, page_col])
+            .withColumn("seq", (F.col("_before") + F.col("_in_page")).cast("bigint"))
+            .drop("_before", "_in_page"))

@@ -15,7 +15,8 @@ from playledger.operators import merge as M
 from playledger.operators import quality as Q
 from playledger.operators.sequence import with_arrival_seq
 from playledger.plans.sqltext import duck_lower
-from playledger.session import materialize
+from playledger.session import materialize, scratch_dir
+from playledger.sources.collections import collection_documents, land_collections, read_collections
 from playledger.sources.tables import read_table
 
 AUDIT_AS_OF = dt.datetime(2026, 7, 1)
@@ -249,6 +250,33 @@ LEFT JOIN a USING (akey) LEFT JOIN la USING (akey) LEFT JOIN s USING (tkey, akey
 SYNC_LIBRARY_FLAGS_SQL = _sync_library_sql()
 
 
+def read_collection_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land every chart and library page as a JSON document and read the documents back, one row per item.
+
+    Each run gets a folder of its own; a run that ``root`` already has is
+    refused and nothing is written.
+    """
+    root = root or scratch_dir(spark, "collections")
+    land_collections(spark, collection_documents(read_table(spark, data_dir, "top_lists"),
+                                                 read_table(spark, data_dir, "saved_pages")), root)
+    return read_collections(spark, root)
+
+
+READ_COLLECTION_DOCUMENTS_SQL = """
+SELECT run_id, 'top_' || kind || '_' || time_range || '.json' AS document, CAST(i - 1 AS INTEGER) AS idx,
+       CASE WHEN kind = 'tracks' THEN items[i].name END AS title, items[i].album.name AS album,
+       CASE WHEN kind = 'tracks' THEN items[i].artists[1].name ELSE items[i].name END AS artist,
+       CASE WHEN kind = 'tracks' THEN items[i].id END AS ext_track_id,
+       CASE WHEN kind = 'tracks' THEN items[i].artists[1].id ELSE items[i].id END AS ext_artist_id,
+       CAST(NULL AS VARCHAR) AS added_at
+FROM top_lists, range(1, len(items) + 1) t(i)
+UNION ALL
+SELECT run_id, printf('saved_tracks_%04d.json', page), CAST(i - 1 AS INTEGER), items[i].track.name, NULL,
+       items[i].track.artists[1].name, items[i].track.id, NULL, items[i].added_at
+FROM saved_pages, range(1, len(items) + 1) t(i)
+"""
+
+
 def chart_model(m: Model, feed: DataFrame) -> tuple[Model, DataFrame]:
     """Enrich artists and tracks from the chart feed and append new chart positions.
 
@@ -283,18 +311,18 @@ def weekly_chart_load(spark: SparkSession, data_dir: str, root: str | None = Non
     store.append_chart(new_rows)
     final = store.read()
     latest = top.agg(F.max("collected_on")).first()[0]
-    clean_rows = _clean_chart_rows(top, latest)
+    clean_rows = chart_items_of(top, latest)
     report = Q.run_checks(Q.chart_checks(clean_rows, final, latest))
     if fail_on_audit:
         Q.enforce(report)
     return report
 
 
-def _latest_collection(top: DataFrame):
+def latest_collection(top: DataFrame):
     return top.agg(F.max("collected_on")).first()[0]
 
 
-def _clean_chart_rows(top: DataFrame, d) -> DataFrame:
+def chart_items_of(top: DataFrame, d) -> DataFrame:
     docs = top.where(F.col("collected_on") == F.lit(d))
     return docs.select(F.explode("items").alias("item"))
 
@@ -302,8 +330,8 @@ def _clean_chart_rows(top: DataFrame, d) -> DataFrame:
 def chart_row_gap(spark: SparkSession, data_dir: str, snapshot_date=None) -> DataFrame:
     """Clean chart rows minus stored chart rows for one date (default: latest collection)."""
     top = read_table(spark, data_dir, "top_lists")
-    d = snapshot_date or _latest_collection(top)
-    return Q.chart_row_gap(_clean_chart_rows(top, d), read_table(spark, data_dir, "wh_chart"), d)
+    d = snapshot_date or latest_collection(top)
+    return Q.chart_row_gap(chart_items_of(top, d), read_table(spark, data_dir, "wh_chart"), d)
 
 
 CHART_ROW_GAP_SQL = """
@@ -317,9 +345,9 @@ SELECT (SELECT d FROM d) AS snapshot_date,
 def audit_chart_load(spark: SparkSession, data_dir: str, fail_on_audit: bool = False) -> DataFrame:
     """Chart checks on the warehouse, every one evaluated; optionally fail naming all non-zero."""
     top = read_table(spark, data_dir, "top_lists")
-    d = _latest_collection(top)
+    d = latest_collection(top)
     m = read_warehouse(spark, data_dir)
-    report = Q.run_checks(Q.chart_checks(_clean_chart_rows(top, d), m, d))
+    report = Q.run_checks(Q.chart_checks(chart_items_of(top, d), m, d))
     if fail_on_audit:
         Q.enforce(report)
     return report

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
 from playledger.model import read_warehouse
-from playledger.operators.analytics import monthly_artist_plays
+from playledger.operators.analytics import chart_agreement, monthly_artist_plays
 from playledger.operators.charts import flatten_saved_tracks
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
@@ -127,3 +127,24 @@ s AS (SELECT *, list_sort(list_distinct(list_concat(coalesce(broken, []), list_f
 SELECT run_id, run_date, expected_pages, expected_records, coalesce(records, 0) AS records,
        CAST(bad AS INTEGER[]) AS bad_pages, len(bad) = 0 AND coalesce(records = expected_records, false) AS complete FROM s
 """
+
+
+def chart_agreement_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored artist chart agrees with the plays of the window before it."""
+    return chart_agreement(read_warehouse(spark, data_dir))
+
+
+CHART_AGREEMENT_BY_SNAPSHOT_SQL = f"""
+WITH c AS (SELECT DISTINCT snapshot_date AS d, time_range AS r, artist_id AS a FROM wh_chart
+           WHERE kind = 'artist' AND artist_id IS NOT NULL
+             AND time_range IN ('short_term', 'medium_term', 'long_term')),
+s AS (SELECT d, r, count(*) AS n, epoch(d) AS hi, epoch(CASE r WHEN 'short_term' THEN d - INTERVAL 28 DAY
+             WHEN 'medium_term' THEN d - INTERVAL 6 MONTH ELSE d - INTERVAL 12 MONTH END) AS lo FROM c GROUP BY d, r),
+p AS (SELECT uts, a.artist_id AS a, {duck_lower('a.name')} AS k FROM wh_play
+      JOIN wh_track t USING (track_id) JOIN wh_artist a ON a.artist_id = t.artist_id),
+w AS (SELECT d, r, n, a, row_number() OVER (PARTITION BY d, r ORDER BY count(*) DESC, k, a) AS place
+      FROM s JOIN p ON uts >= lo AND uts < hi GROUP BY d, r, n, a, k)
+SELECT d AS snapshot_date, r AS time_range, count(*) AS charted, count(place) AS played,
+       count(*) FILTER (WHERE place <= n) AS in_top
+FROM c LEFT JOIN w USING (d, r, a) GROUP BY d, r
+"""

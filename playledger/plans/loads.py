@@ -187,10 +187,10 @@ def resolve_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("track_id").isNotNull().alias("resolved")))
 
 
-def mark_filtered_runs(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
-    """Apply the load-position rule of the scheduled load to a sequence of run dates.
+def run_marks(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """The load position of each run date (run_date, mark) when the dates load in order.
 
-    A date keeps plays newer than its mark: the greatest epoch of the model and all earlier
+    A date loads plays newer than its mark: the greatest epoch of the model and all earlier
     dates that isn't later than the date's own fetch. ``fetched`` has ``run_date`` and
     ``fetched`` (epoch seconds), in which later dates are fetched later; without it no epoch
     is too late. Plays that an earlier date ignored lie below its mark, so they can't raise
@@ -224,8 +224,38 @@ def mark_filtered_runs(m: Model, batch: DataFrame, fetched: DataFrame | None = N
         if mark is None:
             raise ValueError("the play fact offers no mark; load the archive first")
         marks.append((date, mark))
-    marks = spark.createDataFrame(marks, "run_date date, mark long")
-    return batch.join(marks, "run_date").where(F.col("uts") > F.col("mark")).drop("mark")
+    return spark.createDataFrame(marks, "run_date date, mark long")
+
+
+def mark_filtered_runs(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """The rows of a sequence of run dates that the scheduled load takes (see :func:`run_marks`)."""
+    return batch.join(run_marks(m, batch, fetched), "run_date").where(F.col("uts") > F.col("mark")).drop("mark")
+
+
+def fetch_times(pages: DataFrame) -> DataFrame:
+    """When each run date was fetched first (run_date, fetched in epoch seconds)."""
+    return pages.groupBy("run_date").agg(
+        F.min(F.unix_seconds(F.col("fetched_at").cast("timestamp"))).alias("fetched"))
+
+
+def plays_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays that the scheduled load leaves out for good, since newer ones had moved its mark.
+
+    A play counts as loaded if the archive or any run brought it in. The rest
+    are given with the first run that delivered them and the mark of that run.
+    """
+    m = backfilled(spark, data_dir)
+    pages = read_table(spark, data_dir, "daily_pages")
+    daily = daily_batch(pages)
+    marks = run_marks(m, daily, fetch_times(pages))
+    key = ["uts", "tkey", "akey"]
+    delivered = M.keyed(daily).join(marks, "run_date")
+    loaded = M.keyed(play_rows(m)).select(*key).unionByName(
+        delivered.where(F.col("uts") > F.col("mark")).select(*key))
+    first = delivered.groupBy(*key).agg(F.min(F.struct("run_date", "run_id", "mark")).alias("first"))
+    return first.join(loaded, key, "left_anti").select(
+        "uts", F.col("tkey").alias("track_key"), F.col("akey").alias("artist_key"), "first.run_id",
+        F.col("first.mark").alias("newest_loaded"))
 
 
 def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -237,9 +267,7 @@ def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None =
     """
     store, m = build_backfill(spark, data_dir, root)
     pages = read_table(spark, data_dir, "daily_pages")
-    fetched = pages.groupBy("run_date").agg(
-        F.min(F.unix_seconds(F.col("fetched_at").cast("timestamp"))).alias("fetched"))
-    batch = materialize(mark_filtered_runs(m, daily_batch(pages), fetched))
+    batch = materialize(mark_filtered_runs(m, daily_batch(pages), fetch_times(pages)))
     merged, new = M.merge_play_batch(m, batch)
     new = materialize(new)
     store.write_dims(merged.artist, merged.track, merged.hour)
@@ -455,13 +483,28 @@ SELECT mp.uts, ma.name AS artist, mt.name AS track
 FROM mp JOIN mt USING (tkey, akey) JOIN ma USING (akey)
 """
 
-_DUCK_ABOVE_MARKS = f"""
-  WITH c AS ({_duck_clean_daily()}),
+# DuckDB CTEs: c (clean daily rows) and k (the mark of each run date).
+_DUCK_MARKS = f"""c AS ({_duck_clean_daily()}),
   f AS (SELECT run_date, epoch(min(fetched_at)) AS fetched FROM daily_pages GROUP BY 1),
   u AS (SELECT uts, DATE '0001-01-01' AS since FROM ({_duck_clean_archive()}) UNION ALL SELECT uts, run_date FROM c),
-  k AS (SELECT f.run_date, max(u.uts) AS mark FROM f JOIN u ON u.since < f.run_date AND u.uts <= f.fetched GROUP BY 1)
+  k AS (SELECT f.run_date, max(u.uts) AS mark FROM f JOIN u ON u.since < f.run_date AND u.uts <= f.fetched GROUP BY 1)"""
+
+_DUCK_ABOVE_MARKS = f"""
+  WITH {_DUCK_MARKS}
   SELECT c.* FROM c JOIN k USING (run_date) WHERE c.uts > k.mark"""
 
+PLAYS_LOST_TO_MARK_SQL = f"""
+WITH {_DUCK_MARKS},
+held AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a
+         FROM (SELECT uts, track, artist FROM ({_duck_clean_archive()})
+               UNION ALL SELECT uts, track, artist FROM c JOIN k USING (run_date) WHERE uts > mark)),
+d AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a,
+             arg_min(run_id, (run_date, run_id)) AS run_id, min(run_date) AS run_date FROM c GROUP BY 1, 2, 3)
+SELECT uts, t AS track_key, a AS artist_key, run_id, CAST(mark AS BIGINT) AS newest_loaded
+FROM d JOIN k USING (run_date) WHERE NOT EXISTS (
+  SELECT 1 FROM held WHERE held.uts = d.uts AND held.t = d.t AND held.a = d.a)
+"""
+
 INCREMENTAL_PLAY_LOAD_SQL = f"""
 WITH {_duck_streamed_model(_DUCK_ABOVE_MARKS)}
 SELECT mp.uts, ma.name AS artist, mt.name AS track, nullif(mt.album, '') AS album, nullif(ma.mbid, '') AS artist_mbid

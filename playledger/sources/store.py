@@ -44,6 +44,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files of ``path``, hidden ones left out."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
+def child_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``, creating the folder if needed."""
+    fs, p = _fs(spark, folder)
+    fs.mkdirs(p)
+    return f"{folder}/{name}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system; an existing target is refused."""
+    fs, old = _fs(spark, source)
+    new = _fs(spark, target)[1]
+    if fs.exists(new) or not fs.rename(old, new):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 class ModelStore:
     """The model's folders below one root (a shared, cluster-visible path)."""
 
