@@ -68,12 +68,21 @@ def flatten_saved_tracks(saved_pages: DataFrame) -> DataFrame:
 
 
 def chart_feed(top_lists: DataFrame) -> DataFrame:
-    """Both chart kinds as one feed with an explicit order.
+    """Both chart kinds as one feed (see :func:`chart_rows`), ranked in feed order.
+
+    ``ord`` is the row's 1-based rank in (collected_on, run_id, feed, range,
+    position) order.
+    """
+    return _in_feed_order(chart_rows(top_lists).withColumn("page", F.lit(1)))
+
+
+def chart_rows(top_lists: DataFrame) -> DataFrame:
+    """Both chart kinds as rows of one shape.
 
     Columns: run_id, collected_on, fetched_at, time_range, kind ('artist' or
     'track'), position, artist (artist name; for tracks the first credited
-    artist), track, album, ext_artist_id, ext_track_id, and ``ord``: the
-    row's 1-based rank in (collected_on, run_id, feed, range, position) order.
+    artist), track, album, ext_artist_id, ext_track_id, and ``ord``: the run
+    as a sortable struct, which is all that the first run of a date needs.
     """
     a = flatten_top_artists(top_lists).select(
         "run_id", "collected_on", "fetched_at", "time_range", F.lit("artist").alias("kind"), "position",
@@ -82,18 +91,18 @@ def chart_feed(top_lists: DataFrame) -> DataFrame:
     t = flatten_top_tracks(top_lists).select(
         "run_id", "collected_on", "fetched_at", "time_range", F.lit("track").alias("kind"), "position",
         "artist", "track", "album", "ext_artist_id", "ext_track_id", F.lit(1).alias("feed"))
-    return _in_feed_order(a.unionByName(t).withColumn("page", F.lit(1)))
+    return a.unionByName(t).withColumn("ord", F.struct("collected_on", "run_id"))
 
 
 def _in_feed_order(rows: DataFrame) -> DataFrame:
-    """Add ``ord``: rank by run, feed, range, page and position.
+    """Set ``ord``: rank by run, feed, range, page and position.
 
     Ranges outside the listed three follow them by name, so each keeps its rows.
     """
     other = F.when(F.col("time_range").isin(*RANGE_ORDER), F.lit("")).otherwise(F.coalesce("time_range", F.lit("")))
     rows = rows.withColumn("range_no", range_rank()).withColumn("other_range", other)
     order = ["collected_on", "run_id", "feed", "range_no", "other_range"]
-    return (with_arrival_seq(rows, order, "page", "position").withColumnRenamed("seq", "ord")
+    return (with_arrival_seq(rows.drop("ord"), order, "page", "position").withColumnRenamed("seq", "ord")
             .drop("range_no", "other_range"))
 
 
@@ -102,7 +111,7 @@ def collection_feed(top_lists: DataFrame, saved_pages: DataFrame) -> DataFrame:
 
     Library rows have the kind 'library' and no range; they carry track ids too.
     """
-    charts = chart_feed(top_lists).drop("ord")
+    charts = chart_rows(top_lists).withColumn("page", F.lit(1))
     saved = flatten_saved_tracks(saved_pages).select(
         "run_id", "collected_on", F.lit("library").alias("kind"), (F.col("idx") + 1).alias("position"),
         "page", "artist", "track", "ext_track_id", F.lit(FEED_ORDER["library"]).alias("feed"))

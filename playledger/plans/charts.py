@@ -70,7 +70,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart positions per collection date; a later same-date run cannot replace one."""
-    return C.chart_positions(_feed(spark, data_dir)).drop("track_artist")
+    return C.chart_positions(C.chart_rows(read_table(spark, data_dir, "top_lists"))).drop("track_artist")
 
 
 _DUCK_FEED = """
@@ -101,7 +101,7 @@ FROM f GROUP BY collected_on, time_range, kind, position
 
 def artist_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's chart career per range: weeks charted, best position, first and last dates."""
-    pos = C.chart_positions(_feed(spark, data_dir)).where(F.col("kind") == "artist") \
+    pos = C.chart_positions(C.chart_rows(read_table(spark, data_dir, "top_lists"))).where(F.col("kind") == "artist") \
         .where(F.col("artist").isNotNull())
     return (pos.groupBy(business_key("artist").alias("akey"), "time_range")
             .agg(F.min_by("artist", F.struct("snapshot_date", "position")).alias("artist"),

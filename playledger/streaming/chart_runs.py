@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators import charts as C
-from playledger.session import materialize
 from playledger.sources.store import path_exists
 
 
-def land_chart_runs(runs: DataFrame, root: str, batch_name: str) -> None:
-    """Land chart documents (top_lists rows) as one Parquet folder per landing batch."""
-    runs.write.mode("errorifexists").parquet(f"{root}/{batch_name}")
+def land_chart_runs(docs: DataFrame, root: str) -> None:
+    """Land chart documents (top_lists rows), one file per run, in the order the runs were fetched.
+
+    The stream takes files oldest first, so runs are written one after another.
+    Only run ids pass through the driver.
+    """
+    runs = docs.groupBy("run_id").agg(F.min("fetched_at").alias("at")).orderBy("at", "run_id").collect()
+    for run in runs:
+        (docs.where(F.col("run_id") == run["run_id"]).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{root}/{quote(run['run_id'], safe='')}"))
 
 
 def chart_doc_stream(spark: SparkSession, root: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Landed chart documents, one run per micro-batch."""
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1)
             .option("pathGlobFilter", "*.parquet").parquet(root))
 
 
@@ -28,17 +38,17 @@ def append_positions_batch(fact_root: str):
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        feed = materialize(C.chart_feed(batch))
-        rows = C.chart_positions(feed).drop("track_artist")
+        rows = C.chart_positions(C.chart_rows(batch)).drop("track_artist")
         if path_exists(spark, f"{fact_root}/_SUCCESS"):
             stored = spark.read.parquet(fact_root)
             rows = rows.join(stored.select("snapshot_date", "time_range", "kind", "position"),
                              ["snapshot_date", "time_range", "kind", "position"], "left_anti")
-        materialize(rows).write.mode("append").parquet(fact_root)
+        rows.write.mode("append").parquet(fact_root)
     return run
 
 
 def process_chart_runs(spark: SparkSession, root: str, schema, fact_root: str, checkpoint: str) -> None:
+    """Append every run landed since the last call, with a checkpoint after each, then stop."""
     q = (chart_doc_stream(spark, root, schema).writeStream
          .foreachBatch(append_positions_batch(fact_root))
          .option("checkpointLocation", checkpoint)

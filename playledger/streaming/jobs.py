@@ -4,7 +4,7 @@ stages, as a scheduler would run it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import blank_to_null, business_key
@@ -68,15 +68,16 @@ def top_artist_by_month_from_history(spark: SparkSession, data_dir: str, stages:
 
 
 def stream_chart_runs(spark: SparkSession, data_dir: str, stages: int = 3) -> DataFrame:
-    """Chart positions loaded by streaming collection runs in arrival order."""
+    """Chart positions loaded by streaming collection runs in arrival order, one per micro-batch.
+
+    The runs land in ``stages`` groups and the stream restarts between them.
+    """
     work = scratch_dir(spark, "chart-stream")
     top = read_table(spark, data_dir, "top_lists")
     runs = top.groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
-    from pyspark.sql import Window
     staged = runs.select("run_id", F.ntile(stages).over(Window.orderBy("fetched_at", "run_id")).alias("stage"))
     for k in range(1, stages + 1):
-        CR.land_chart_runs(top.join(staged.where(F.col("stage") == k), "run_id", "left_semi"),
-                           f"{work}/landing", f"batch={k:04d}")
+        CR.land_chart_runs(top.join(staged.where(F.col("stage") == k), "run_id", "left_semi"), f"{work}/landing")
         CR.process_chart_runs(spark, f"{work}/landing", top.schema, f"{work}/chart", f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/chart").select(
         "snapshot_date", "time_range", "kind", "position", "artist", "track")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playledger.plans import charts, cleaning, consolidation, history, loads, warehouse
+from playledger.plans import charts, cleaning, consolidation, history, identity, loads, rebuild, warehouse
 from tests.helpers import duck, same_as_sql
 
 CASES = [
@@ -35,6 +35,11 @@ CASES = [
     (history.taste_change_by_year, history.TASTE_CHANGE_BY_YEAR_SQL),
     (history.library_membership_history, history.LIBRARY_MEMBERSHIP_HISTORY_SQL),
     (history.landed_run_completeness, history.LANDED_RUN_COMPLETENESS_SQL),
+    (history.chart_agreement_by_snapshot, history.CHART_AGREEMENT_BY_SNAPSHOT_SQL),
+    (identity.link_artists_by_shared_ids, identity.LINK_ARTISTS_BY_SHARED_IDS_SQL),
+    (charts.read_collection_documents, charts.READ_COLLECTION_DOCUMENTS_SQL),
+    (rebuild.full_rebuild_from_raw, rebuild.FULL_REBUILD_FROM_RAW_SQL),
+    (loads.plays_lost_to_mark, loads.PLAYS_LOST_TO_MARK_SQL),
     (cleaning.clean_backfill_archive, cleaning.CLEAN_BACKFILL_ARCHIVE_SQL),
     (cleaning.dedup_plays, cleaning.DEDUP_PLAYS_SQL),
     (cleaning.first_row_per_key, cleaning.FIRST_ROW_PER_KEY_SQL),
