@@ -120,7 +120,9 @@ def repoint_plays(play: DataFrame, mapping: DataFrame) -> DataFrame:
         ).select("uts", "track_id", "r.*")
     else:
         moved = moved.dropDuplicates(["uts", "track_id"])
-    moved = moved.join(keep.select("uts", "track_id"), ["uts", "track_id"], "left_anti")
+    # Only plays of tracks that receive others can collide.
+    receiving = keep.join(losers.select(F.col("survivor_id").alias("track_id")).distinct(), "track_id", "left_semi")
+    moved = moved.join(receiving.select("uts", "track_id"), ["uts", "track_id"], "left_anti")
     return keep.unionByName(moved.select(*play.columns))
 
 

@@ -235,7 +235,7 @@ def upsert_hours(current: DataFrame, batch: DataFrame) -> DataFrame:
 def resolve_plays(batch: DataFrame, artist: DataFrame, track: DataFrame, hour: DataFrame) -> DataFrame:
     """Batch rows with their track and hour ids (case-insensitive name keys).
 
-    Rows whose keys do not resolve are dropped; see :func:`resolve_report`.
+    Rows whose keys do not resolve are dropped.
     """
     ids = reduce_artist_dim(artist).select(business_key("name").alias("akey"), "artist_id")
     tids = (track.groupBy(business_key("name").alias("tkey"), "artist_id")

@@ -40,19 +40,12 @@ def archive_records(scrobble_log: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(daily_pages: DataFrame) -> DataFrame:
-    """Daily pages with copies of a (run_id, page) removed; copies are identical."""
-    return daily_pages.dropDuplicates(["run_id", "page"])
-
-
-def daily_records(daily_pages: DataFrame, keep_copies: bool = False,
-                  extra: list[str] | None = None) -> DataFrame:
-    """Flat raw records of readable daily pages; ``pos`` is the 0-based index.
+def daily_records(daily_pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Flat raw records of readable daily pages, copies kept; ``pos`` is the 0-based index.
 
     Unreadable bodies yield nothing here; see :func:`unreadable_pages`.
     """
-    pages = daily_pages if keep_copies else distinct_pages(daily_pages)
-    parsed = parse_page_bodies(pages)
+    parsed = parse_page_bodies(daily_pages)
     keep = ["run_id", "run_date", "page", *(extra or [])]
     rec = explode_page_records(parsed.where("readable"), keep)
     flat = flat_record_columns("rec")
@@ -61,10 +54,9 @@ def daily_records(daily_pages: DataFrame, keep_copies: bool = False,
                       *[flat[c].alias(c) for c in RAW_COLS])
 
 
-def unreadable_pages(daily_pages: DataFrame, keep_copies: bool = False) -> DataFrame:
-    """Daily pages whose body is not valid JSON."""
-    pages = daily_pages if keep_copies else distinct_pages(daily_pages)
-    return parse_page_bodies(pages).where(~F.col("readable")).drop("records", "readable")
+def unreadable_pages(daily_pages: DataFrame) -> DataFrame:
+    """Daily pages whose body is not valid JSON, copies kept."""
+    return parse_page_bodies(daily_pages).where(~F.col("readable")).drop("records", "readable")
 
 
 def with_epoch(records: DataFrame) -> DataFrame:
@@ -126,7 +118,8 @@ def clean_archive(scrobble_log: DataFrame, with_seq: bool = True) -> DataFrame:
 
 def failed_runs(daily_pages: DataFrame) -> DataFrame:
     """Runs holding at least one unreadable page: (run_id, run_date, bad_pages)."""
-    return (unreadable_pages(daily_pages).groupBy("run_id", "run_date")
+    bad = unreadable_pages(daily_pages).select("run_id", "run_date", "page").distinct()
+    return (bad.groupBy("run_id", "run_date")
             .agg(F.count(F.lit(1)).alias("bad_pages")))
 
 
@@ -136,11 +129,12 @@ def clean_daily(daily_pages: DataFrame) -> DataFrame:
     A run with an unreadable page fails as a whole and yields no rows (see
     :func:`failed_runs`); other runs continue. Columns: run_id, run_date,
     track, artist, album, track_mbid, artist_mbid, uts, played_at, page, pos.
-    The order within a run is (page, pos).
+    The order within a run is (page, pos). Page bodies are parsed where they
+    are read: copies of a page and failed runs go once only clean rows are left.
     """
-    good = daily_pages.join(failed_runs(daily_pages).select("run_id"), "run_id", "left_anti")
-    dated = dated_filled(daily_records(good))
+    dated = dated_filled(daily_records(daily_pages))
     kept = keep_first(dated, ["run_id", "uts", "track"], F.struct("page", "pos"),
                       ["run_date", "artist", "album", "track_mbid", "artist_mbid", "page", "pos"])
-    return kept.select("run_id", "run_date", *TEXT_COLS, "uts",
+    good = kept.join(failed_runs(daily_pages).select("run_id"), "run_id", "left_anti")
+    return good.select("run_id", "run_date", *TEXT_COLS, "uts",
                        epoch_to_ts("uts").alias("played_at"), "page", "pos")

@@ -46,7 +46,7 @@ def archive_clean(spark: SparkSession, data_dir: str, reuse: bool = True,
 
 def daily_batch(daily_pages: DataFrame) -> DataFrame:
     """Clean rows of all daily runs with ``seq`` in (run_date, run_id, page, pos) order."""
-    clean = N.clean_daily(daily_pages)
+    clean = materialize(N.clean_daily(daily_pages), "daily-clean")
     return materialize(with_arrival_seq(clean, ["run_date", "run_id"], "page", "pos"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from playledger.session import materialize
 from playledger.sources.landing import parse_landed
 from playledger.sources.store import ModelStore, path_exists
 
+log = logging.getLogger(__name__)
+
 
 def landed_page_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     """A stream of landed page documents (value, _path), oldest files first."""
@@ -33,7 +37,9 @@ def merge_landed_batch(store: ModelStore):
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         pages = parse_landed(batch)
-        clean = N.clean_daily(pages)
+        for failed in N.failed_runs(pages).collect():
+            log.warning("daily run %s left out: %d unreadable pages", failed["run_id"], failed["bad_pages"])
+        clean = materialize(N.clean_daily(pages), "daily-clean")
         rows = materialize(with_arrival_seq(clean, ["run_date", "run_id"], "page", "pos"))
         if rows.isEmpty():
             return
@@ -119,7 +125,8 @@ def update_monthly_counts(spark: SparkSession, store: ModelStore, counts_root: s
 
 def latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     from playledger.sources.store import list_dirs
-    versions = sorted(d for d in list_dirs(spark, counts_root) if d.startswith("v="))
+    versions = sorted(d for d in list_dirs(spark, counts_root)
+                      if d.startswith("v=") and path_exists(spark, f"{counts_root}/{d}/_SUCCESS"))
     if not versions:
         return spark.createDataFrame([], "year int, month int, artist_key string, plays bigint")
     return spark.read.parquet(f"{counts_root}/{versions[-1]}")
