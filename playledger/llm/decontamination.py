@@ -2,10 +2,11 @@
 
 Texts become templates: numbers, names and units after a number turn into typed
 placeholders, other words into lower case without edge punctuation. Windows of template
-tokens are joined by hash between documents and benchmark items. For every document and
-item that share windows, the values behind the placeholders are paired: a question with
-new parameters replaces each old value by one new value throughout, so pairs that do not
-form such a mapping speak against the match.
+tokens are joined by hash between documents and benchmark items. For every place in a
+document where an item's windows stand together, the values behind the placeholders are
+paired: a question with new parameters replaces each old value by one new value throughout,
+so pairs that do not form such a mapping speak against the match. One consistent occurrence
+is enough, whatever variants of the item the document holds besides.
 
 Documents send only windows that some item has. The set of these hashes is broadcast up to
 BROADCAST_WINDOWS of them; a larger benchmark is joined by a shuffle of all windows.
@@ -17,7 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.words import LOWER, Words, blocks, hash_strings, mix, ranges, spans
@@ -44,6 +46,8 @@ _END[list(b".!?:")] = True
 _NUMBER, _NAME, _UNIT = np.arange(1, 4, dtype=np.uint64)
 
 SCHEMA = "id long, at int, window long, kinds array<int>, values array<long>, n_windows int"
+MATCHES = ("doc_id long, item_id long, n_shared int, n_windows int, coverage double, consistency double, "
+           "n_changed int")
 
 
 class Templates:
@@ -125,21 +129,80 @@ def template_windows(rows: DataFrame, key: str, known: np.ndarray | None = None)
     return rows.select(F.col(key).cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
-def _mapped(pairs: Column) -> Column:
-    """Share of distinct (old, new) value pairs that are one-to-one."""
-    old = F.size(F.array_distinct(F.transform(pairs, lambda p: p["old"])))
-    new = F.size(F.array_distinct(F.transform(pairs, lambda p: p["new"])))
-    return F.when(F.size(pairs) > 0, F.least(old, new) / F.size(pairs)).otherwise(1.0)
+def _groups(at: np.ndarray, place: np.ndarray, n_windows: int, least: float) -> Iterator[np.ndarray]:
+    """Hits that may be one occurrence of an item: all of them, and those around each offset.
+
+    A hit is a window ``at`` of the item found at ``place`` of the document. Around an offset,
+    each window counts where it stands nearest, so words put in or left out do no harm.
+    """
+    yield np.arange(len(at))
+    offset = place - at
+    order = np.argsort(offset, kind="stable")
+    offsets, reach = np.unique(offset), n_windows // 2
+    low = np.searchsorted(offset[order], offsets - reach)
+    high = np.searchsorted(offset[order], offsets + reach, side="right")
+    for k in np.flatnonzero(high - low >= least):
+        near = order[low[k]:high[k]]
+        near = near[np.lexsort((offset[near], np.abs(offset[near] - offsets[k]), at[near]))]
+        new = np.ones(len(near), dtype=bool)
+        new[1:] = at[near[1:]] != at[near[:-1]]
+        yield near[offset[near] == offset[near[new]][np.cumsum(new) - 1]]
+
+
+def _best(at: np.ndarray, place: np.ndarray, pairs: list[np.ndarray], n_windows: int, coverage: float,
+          consistent: float) -> tuple[int, float, int] | None:
+    """Shared windows, consistency and changed values of the best occurrence that is good enough."""
+    best = None
+    first, old, new = pairs
+    for hits in _groups(at, place, n_windows, coverage * n_windows):
+        shared = len(np.unique(at[hits]))
+        if shared / n_windows < coverage:
+            continue
+        p = spans(first[hits], first[hits + 1])
+        both = set(zip(old[p].tolist(), new[p].tolist(), strict=True))
+        mapped = min(len({a for a, _ in both}), len({b for _, b in both})) / len(both) if both else 1.0
+        found = shared, mapped, -sum(a != b for a, b in both)
+        if mapped >= consistent and (best is None or found > best):
+            best = found
+            if best == (n_windows, 1.0, 0):
+                break
+    return best and (best[0], best[1], -best[2])
+
+
+def _occurrences(hits: DataFrame, coverage: float, consistent: float) -> DataFrame:
+    """The best occurrence of each item in each document, where one is good enough."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            limits = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(3)).to_numpy())])
+            at, place, pairs = batch.column(3).flatten().flatten()
+            at, place = at.to_numpy(), place.to_numpy()
+            first = np.concatenate([[0], np.cumsum(pc.list_value_length(pairs).to_numpy(zero_copy_only=False))])
+            old, new = (x.to_numpy() for x in pairs.flatten().flatten())
+            rows, found = [], []
+            for i, n in enumerate(batch.column(2).to_pylist()):
+                a, b = limits[i], limits[i + 1]
+                best = _best(at[a:b], place[a:b], [first[a:b + 1], old, new], n, coverage, consistent)
+                if best:
+                    rows.append(i)
+                    found.append((best[0], n, best[0] / n, best[1], best[2]))
+            columns = list(zip(*found, strict=True)) or [[]] * 5
+            kept = batch.take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([kept.column(0), kept.column(1), *(pa.array(c, t) for c, t in zip(
+                columns, (pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.int32()), strict=True))],
+                names=MATCHES.replace(",", "").split()[::2])
+
+    return hits.mapInArrow(run, MATCHES)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                       consistent: float = CONSISTENT) -> DataFrame:
     """Contaminated documents: doc_id, item_id and how well they match.
 
-    Returns one row for each document and item that share at least ``coverage`` of the
-    item's windows with consistent placeholder values: n_shared and n_windows (windows of
-    the item), coverage, consistency and n_changed (placeholders with another value than
-    in the item; above 0 for a question with new parameters). Null and empty texts match
+    Returns one row for each document and item where an occurrence has at least ``coverage``
+    of the item's windows with consistent placeholder values, and describes the best one:
+    n_shared and n_windows (windows of the item), coverage, consistency and n_changed
+    (placeholders with another value than in the item; above 0 for a question with new
+    parameters). Null and empty texts match
     nothing. Rows that repeat a doc_id are one document; rows that repeat an item_id are
     one item; other columns are ignored.
     """
@@ -149,19 +212,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     if keys.count() <= BROADCAST_WINDOWS:
         known = np.array([r["window"] for r in keys.toLocalIterator()], dtype=np.int64)
     found = template_windows(docs, "doc_id", known).select(
-        F.col("id").alias("doc_id"), "window", F.col("values").alias("new"))
+        F.col("id").alias("doc_id"), F.col("at").alias("place"), "window", F.col("values").alias("new"))
     both = found.join(items.withColumnRenamed("id", "item_id"), "window")
     pairs = F.filter(F.arrays_zip("kinds", F.col("values").alias("old"), "new"), lambda p: p["kinds"] > 0)
     pairs = F.transform(pairs, lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new")))
-    rows = both.select("doc_id", "item_id", "at", "n_windows", pairs.alias("pairs"))
-    shared = rows.groupBy("doc_id", "item_id").agg(
-        F.size(F.collect_set("at")).alias("n_shared"), F.max("n_windows").alias("n_windows"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    changed = F.size(F.filter("pairs", lambda p: p["old"] != p["new"]))
-    return (shared.select("doc_id", "item_id", "n_shared", "n_windows",
-                          (F.col("n_shared") / F.col("n_windows")).alias("coverage"),
-                          _mapped(F.col("pairs")).alias("consistency"), changed.alias("n_changed"))
-            .where((F.col("coverage") >= coverage) & (F.col("consistency") >= consistent)))
+    hits = both.groupBy("doc_id", "item_id").agg(
+        F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("at", "place", pairs.alias("pairs"))).alias("hits"))
+    return _occurrences(hits, coverage, consistent)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -43,3 +43,27 @@ def test_questions_are_found_with_other_parameters(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
     assert decontamination.benchmark_matches(docs.where("false"), benchmark).count() == 0
     assert decontamination.benchmark_matches(docs, benchmark.where("false")).count() == 0
+
+
+def matches(spark, items, docs):
+    """(doc, item) numbers of the items found in each text, with their matches."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id): r for r in decontamination.benchmark_matches(docs, items).collect()}
+
+
+def test_one_consistent_occurrence_is_enough(spark):
+    item = "Ann has 3 red apples in the big box. Later Bob has 5 red apples in the big box."
+    variant = item.replace("3", "8").replace("5", "3").replace("Bob", "Eve")
+    found = matches(spark, [item], [item, f"{item} {variant}", f"{variant} Or so. {item}", "Nothing of it. " * 9])
+    assert set(found) == {(0, 0), (1, 0), (2, 0)}
+    assert all(r.n_changed == 0 and r.coverage == 1 for r in found.values())
+
+
+def test_a_word_put_in_does_not_split_an_occurrence(spark):
+    item = ("every morning the old baker carries 12 loaves of dark bread up to the castle and "
+            "every evening the young cook sends 30 empty baskets back down to the mill")
+    variant = item.replace("12", "7").replace("30", "12")
+    found = matches(spark, [item], [f"{item.replace('castle and', 'castle gate and')} {variant.replace('mill', 'sea')} "
+                                    f"{variant.replace('12', '30')}"])
+    assert found[0, 0].consistency == 1
