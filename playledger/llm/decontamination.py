@@ -8,6 +8,10 @@ paired: a question with new parameters replaces each old value by one new value
 so pairs that do not form such a mapping speak against the match. One consistent occurrence
 is enough, whatever variants of the item the document holds besides.
 
+An item shorter than a window is one window, and documents are searched for windows of that
+width too. An item with too few words for a template is found where all its tokens stand in
+a row unchanged, however few they are.
+
 Documents send only windows that some item has. The set of these hashes is broadcast up to
 BROADCAST_WINDOWS of them; a larger benchmark is joined by a shuffle of all windows.
 """
@@ -38,6 +42,12 @@ UNITS = """
     ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day
     days week weeks month months year years percent degrees dollars euros pounds cents usd eur mph kmh
 """.split()
+#: Words that are no names, with a capital or not.
+FUNCTION_WORDS = """
+    a an the this that these those i you he she it we they my your his her its our their who whom whose which what
+    when where why how if is are was were do does did can could would should has have had there here in on at by for
+    from of to with and or but so then as after before while during each every all some no not one
+""".split()
 
 _ALNUM = np.zeros(256, dtype=bool)
 _ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -45,7 +55,7 @@ _END = np.zeros(256, dtype=bool)
 _END[list(b".!?:")] = True
 _NUMBER, _NAME, _UNIT = np.arange(1, 4, dtype=np.uint64)
 
-SCHEMA = "id long, at int, window long, kinds array<int>, values array<long>, n_windows int"
+SCHEMA = "id long, at int, window long, kinds array<int>, values array<long>, n_windows int, exact boolean"
 MATCHES = ("doc_id long, item_id long, n_shared int, n_windows int, coverage double, consistency double, "
            "n_changed int")
 
@@ -75,31 +85,65 @@ class Templates:
         opening[1:] = ((row[1:] != row[:-1]) | _END[data[raw_end[:-1] - 1]] | (data[raw_start[1:] - 1] == 0x0A))
         self.values = ranges(low.astype(np.uint64) + np.uint64(1), "byte", start, end)
         number = digits[end] > digits[start]
-        name = upper[start] & ~opening & ~number & (capitals[end] - capitals[start] == 1)
+        name = upper[start] & ~number & (capitals[end] - capitals[start] == 1)
+        name &= ~opening & ~np.isin(self.values, hash_strings(FUNCTION_WORDS))
         unit = np.zeros(len(start), dtype=bool)
         unit[1:] = number[:-1] & (row[1:] == row[:-1]) & np.isin(self.values[1:], hash_strings(UNITS))
         self.kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0)).astype(np.uint64)
+        self.plain = np.zeros_like(self.kinds)
         self.row = row
         self.first = np.searchsorted(row, np.arange(len(texts) + 1))
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First token, hash and size of each window with enough words.
+    def windows(self, kinds: np.ndarray, words: int, width: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First token, size and hash of each window of ``width`` tokens with enough words.
 
-        A text shorter than WINDOW is one window.
+        By default the width is WINDOW, or all of a shorter text. Tokens count by their
+        ``kinds``, and those of kind 0 by their value.
         """
-        sizes = np.diff(self.first)
-        left = np.maximum(self.first[1:] - WINDOW + 1, self.first[:-1] + (sizes > 0))
-        at = spans(self.first[:-1], left)
-        end = np.minimum(at + WINDOW, self.first[self.row[at] + 1])
-        codes = np.where(self.kinds > 0, self.kinds, self.values)
-        literal = np.concatenate([[0], np.cumsum(self.kinds == 0)])
-        good = literal[end] - literal[at] >= LITERALS
-        return at[good], ranges(codes, "word", at, end)[good], (end - at)[good]
+        sizes = np.full(len(self.first) - 1, width) if width else np.clip(np.diff(self.first), 1, WINDOW)
+        at = spans(self.first[:-1], np.maximum(self.first[1:] - sizes + 1, self.first[:-1]))
+        size = sizes[self.row[at]]
+        literal = np.concatenate([[0], np.cumsum(kinds == 0)])
+        good = literal[at + size] - literal[at] >= words
+        at, size = at[good], size[good]
+        return at, size, ranges(np.where(kinds > 0, kinds, self.values), "word", at, at + size)
+
+    def rows(self, ids: pa.Array, kinds: np.ndarray, at: np.ndarray, size: np.ndarray, window: np.ndarray,
+             n: np.ndarray, exact: bool) -> pa.RecordBatch:
+        """Windows as rows of SCHEMA; ``ids`` and ``n`` have one value for each text."""
+        limits = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+        tokens, row = spans(at, at + size), self.row[at]
+        return pa.record_batch(
+            [ids.take(pa.array(row)), pa.array((at - self.first[row]).astype(np.int32)), pa.array(window.view(np.int64)),
+             pa.ListArray.from_arrays(limits, pa.array(kinds[tokens].astype(np.int32))),
+             pa.ListArray.from_arrays(limits, pa.array(self.values[tokens].view(np.int64))),
+             pa.array(n[row].astype(np.int32)), pa.array(np.full(len(at), exact))],
+            names=["id", "at", "window", "kinds", "values", "n_windows", "exact"])
+
+
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all items; exact ones for items that have none with enough words."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in blocks(batch.column(1)):
+                ids, t = batch.column(0).slice(lo, hi - lo), Templates(batch.column(1).slice(lo, hi - lo))
+                at, size, window = t.windows(t.kinds, LITERALS)
+                n = np.bincount(t.row[at], minlength=hi - lo)
+                yield t.rows(ids, t.kinds, at, size, window, n, False)
+                at, size, window = t.windows(t.plain, 0)
+                bare = n[t.row[at]] == 0
+                n = np.bincount(t.row[at], minlength=hi - lo)
+                yield t.rows(ids, t.plain, at[bare], size[bare], window[bare], n, True)
+
+    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(run, SCHEMA)
+
 
+def document_windows(docs: DataFrame, sorts: list[tuple[int, bool]], known: np.ndarray | None) -> DataFrame:
+    """The windows of all documents, or those whose hash is among ``known``.
 
-def template_windows(rows: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """The template windows of all texts, or those whose hash is among ``known``."""
-    shared = rows.sparkSession.sparkContext.broadcast(known)
+    ``sorts`` says which windows the items have: their widths, and whether they are exact.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -108,25 +152,18 @@ def template_windows(rows: DataFrame, key: str, known: np.ndarray | None = None)
             maybe[known.view(np.uint64) >> np.uint64(42)] = True
         for batch in batches:
             for lo, hi in blocks(batch.column(1)):
-                t = Templates(batch.column(1).slice(lo, hi - lo))
-                at, window, size = t.windows()
-                n = np.bincount(t.row[at], minlength=hi - lo)
-                if known is not None:
-                    some = np.flatnonzero(maybe[window >> np.uint64(42)])
-                    some = some[np.isin(window[some].view(np.int64), known)]
-                    at, window, size = at[some], window[some], size[some]
-                limits = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
-                tokens = spans(at, at + size)
-                row = t.row[at]
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(lo + row)), pa.array((at - t.first[row]).astype(np.int32)),
-                     pa.array(window.view(np.int64)),
-                     pa.ListArray.from_arrays(limits, pa.array(t.kinds[tokens].astype(np.int32))),
-                     pa.ListArray.from_arrays(limits, pa.array(t.values[tokens].view(np.int64))),
-                     pa.array(n[row].astype(np.int32))],
-                    names=["id", "at", "window", "kinds", "values", "n_windows"])
-
-    return rows.select(F.col(key).cast("long"), "text").mapInArrow(run, SCHEMA)
+                ids, t = batch.column(0).slice(lo, hi - lo), Templates(batch.column(1).slice(lo, hi - lo))
+                none = np.zeros(hi - lo, dtype=np.int32)
+                for width, exact in sorts:
+                    kinds = t.plain if exact else t.kinds
+                    at, size, window = t.windows(kinds, 0 if exact else LITERALS, width)
+                    if known is not None:
+                        some = np.flatnonzero(maybe[window >> np.uint64(42)])
+                        some = some[np.isin(window[some].view(np.int64), known)]
+                        at, size, window = at[some], size[some], window[some]
+                    yield t.rows(ids, kinds, at, size, window, none, exact)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
 def _groups(at: np.ndarray, place: np.ndarray, n_windows: int, least: float) -> Iterator[np.ndarray]:
@@ -149,9 +186,12 @@ def _groups(at: np.ndarray, place: np.ndarray, n_windows: int, least: float) ->
         yield near[offset[near] == offset[near[new]][np.cumsum(new) - 1]]
 
 
-def _best(at: np.ndarray, place: np.ndarray, pairs: list[np.ndarray], n_windows: int, coverage: float,
-          consistent: float) -> tuple[int, float, int] | None:
+def _best(at: np.ndarray, place: np.ndarray, pairs: list[np.ndarray], n_windows: int, exact: bool,
+          coverage: float, consistent: float) -> tuple[int, float, int] | None:
     """Shared windows, consistency and changed values of the best occurrence that is good enough."""
+    if exact:
+        whole = np.unique(np.stack([place - at, at]), axis=1)[0]
+        return (n_windows, 1.0, 0) if np.unique(whole, return_counts=True)[1].max() == n_windows else None
     best = None
     first, old, new = pairs
     for hits in _groups(at, place, n_windows, coverage * n_windows):
@@ -179,9 +219,9 @@ def _occurrences(hits: DataFrame, coverage: float, consistent: float) -> DataFra
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(pairs).to_numpy(zero_copy_only=False))])
             old, new = (x.to_numpy() for x in pairs.flatten().flatten())
             rows, found = [], []
-            for i, n in enumerate(batch.column(2).to_pylist()):
+            for i, (n, exact) in enumerate(zip(batch.column(2).to_pylist(), batch.column(4).to_pylist(), strict=True)):
                 a, b = limits[i], limits[i + 1]
-                best = _best(at[a:b], place[a:b], [first[a:b + 1], old, new], n, coverage, consistent)
+                best = _best(at[a:b], place[a:b], [first[a:b + 1], old, new], n, exact, coverage, consistent)
                 if best:
                     rows.append(i)
                     found.append((best[0], n, best[0] / n, best[1], best[2]))
@@ -206,18 +246,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     nothing. Rows that repeat a doc_id are one document; rows that repeat an item_id are
     one item; other columns are ignored.
     """
-    items = materialize(template_windows(benchmark, "item_id"), "benchmark")
+    items = materialize(item_windows(benchmark), "benchmark")
+    sorts = [tuple(r) for r in items.select(F.size("values"), "exact").distinct().collect()]
     keys = items.select("window").distinct()
     known = None
     if keys.count() <= BROADCAST_WINDOWS:
         known = np.array([r["window"] for r in keys.toLocalIterator()], dtype=np.int64)
-    found = template_windows(docs, "doc_id", known).select(
+    found = document_windows(docs, sorts, known).select(
         F.col("id").alias("doc_id"), F.col("at").alias("place"), "window", F.col("values").alias("new"))
     both = found.join(items.withColumnRenamed("id", "item_id"), "window")
     pairs = F.filter(F.arrays_zip("kinds", F.col("values").alias("old"), "new"), lambda p: p["kinds"] > 0)
     pairs = F.transform(pairs, lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new")))
     hits = both.groupBy("doc_id", "item_id").agg(
-        F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("at", "place", pairs.alias("pairs"))).alias("hits"))
+        F.max("n_windows").alias("n_windows"), F.collect_set(F.struct("at", "place", pairs.alias("pairs"))).alias("hits"),
+        F.max("exact").alias("exact"))
     return _occurrences(hits, coverage, consistent)
 
 

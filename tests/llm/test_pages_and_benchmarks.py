@@ -67,3 +67,11 @@ def test_a_word_put_in_does_not_split_an_occurrence(spark):
     found = matches(spark, [item], [f"{item.replace('castle and', 'castle gate and')} {variant.replace('mill', 'sea')} "
                                     f"{variant.replace('12', '30')}"])
     assert found[0, 0].consistency == 1
+
+
+def test_short_and_number_heavy_items_are_found_inside_documents(spark):
+    items = ["What is the capital of France?", "Add 12 and 30", "Sort 9 4 7 1 8 2 6 3 5 11 10 12 now", "???"]
+    filler = "some words that stand around every question in this text "
+    docs = [filler + item + " " + filler for item in items]
+    docs += [d.replace("12", "13") for d in docs[1:3]] + ["Add 12 and 30", "Sort 9 4 7 1 8 2 6 3 5 and 4 7 1 8 2 6 3 5 11 10 12 now"]
+    assert set(matches(spark, items, docs)) == {(0, 0), (1, 1), (2, 2), (6, 1)}
