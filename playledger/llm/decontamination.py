@@ -1,7 +1,8 @@
 """Documents that repeat benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units after a number turn into typed
-placeholders, other words into lower case without edge punctuation. Windows of template
+placeholders, other words into lower case without edge punctuation. A capitalised word that
+opens a sentence may be a name or not, so its windows are taken both ways. Windows of template
 tokens are joined by hash between documents and benchmark items. For every place in a
 document where an item's windows stand together, the values behind the placeholders are
 paired: a question with new parameters replaces each old value by one new value throughout,
@@ -32,6 +33,8 @@ from playledger.session import materialize
 WINDOW = 8
 #: Words that a window must have besides placeholders.
 LITERALS = 5
+#: Words that must remain when those that open a sentence are taken as names.
+LITERALS_NAMED = 3
 #: Share of an item's windows that a document must have.
 COVERAGE = 0.5
 #: Share of the placeholder values that must map one to one.
@@ -61,7 +64,11 @@ MATCHES = ("doc_id long, item_id long, n_shared int, n_windows int, coverage dou
 
 
 class Templates:
-    """Template tokens of some texts: placeholder kind (0 for a word), value and owner."""
+    """Template tokens of some texts: placeholder kind (0 for a word), value and owner.
+
+    ``kinds`` takes capitalised words that open a sentence as words, ``named`` as names,
+    and ``plain`` has no placeholders.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
@@ -85,11 +92,13 @@ class Templates:
         opening[1:] = ((row[1:] != row[:-1]) | _END[data[raw_end[:-1] - 1]] | (data[raw_start[1:] - 1] == 0x0A))
         self.values = ranges(low.astype(np.uint64) + np.uint64(1), "byte", start, end)
         number = digits[end] > digits[start]
-        name = upper[start] & ~number & (capitals[end] - capitals[start] == 1)
-        name &= ~opening & ~np.isin(self.values, hash_strings(FUNCTION_WORDS))
+        capital = upper[start] & ~number & (capitals[end] - capitals[start] == 1)
+        capital &= ~np.isin(self.values, hash_strings(FUNCTION_WORDS))
+        name = capital & ~opening
         unit = np.zeros(len(start), dtype=bool)
         unit[1:] = number[:-1] & (row[1:] == row[:-1]) & np.isin(self.values[1:], hash_strings(UNITS))
         self.kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0)).astype(np.uint64)
+        self.named = np.where(capital & (self.kinds == 0), _NAME, self.kinds)
         self.plain = np.zeros_like(self.kinds)
         self.row = row
         self.first = np.searchsorted(row, np.arange(len(texts) + 1))
@@ -108,6 +117,11 @@ class Templates:
         at, size = at[good], size[good]
         return at, size, ranges(np.where(kinds > 0, kinds, self.values), "word", at, at + size)
 
+    def opened(self, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether a window has a word that may be a name, so that ``named`` reads it otherwise."""
+        doubt = np.concatenate([[0], np.cumsum(self.named != self.kinds)])
+        return doubt[at + size] > doubt[at]
+
     def rows(self, ids: pa.Array, kinds: np.ndarray, at: np.ndarray, size: np.ndarray, window: np.ndarray,
              n: np.ndarray, exact: bool) -> pa.RecordBatch:
         """Windows as rows of SCHEMA; ``ids`` and ``n`` have one value for each text."""
@@ -130,6 +144,9 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
                 at, size, window = t.windows(t.kinds, LITERALS)
                 n = np.bincount(t.row[at], minlength=hi - lo)
                 yield t.rows(ids, t.kinds, at, size, window, n, False)
+                both = t.windows(t.named, LITERALS_NAMED)
+                new = np.isin(both[0], at) & t.opened(both[0], both[1])
+                yield t.rows(ids, t.named, *(x[new] for x in both), n, False)
                 at, size, window = t.windows(t.plain, 0)
                 bare = n[t.row[at]] == 0
                 n = np.bincount(t.row[at], minlength=hi - lo)
@@ -154,13 +171,15 @@ def document_windows(docs: DataFrame, sorts: list[tuple[int, bool]], known: np.n
             for lo, hi in blocks(batch.column(1)):
                 ids, t = batch.column(0).slice(lo, hi - lo), Templates(batch.column(1).slice(lo, hi - lo))
                 none = np.zeros(hi - lo, dtype=np.int32)
-                for width, exact in sorts:
-                    kinds = t.plain if exact else t.kinds
-                    at, size, window = t.windows(kinds, 0 if exact else LITERALS, width)
+                for kinds, width, exact in [(k, w, e) for w, e in sorts for k in ([t.plain] if e else [t.kinds, t.named])]:
+                    at, size, window = t.windows(kinds, 0 if exact else LITERALS_NAMED, width)
                     if known is not None:
                         some = np.flatnonzero(maybe[window >> np.uint64(42)])
                         some = some[np.isin(window[some].view(np.int64), known)]
                         at, size, window = at[some], size[some], window[some]
+                    if kinds is t.named:
+                        new = t.opened(at, size)
+                        at, size, window = at[new], size[new], window[new]
                     yield t.rows(ids, kinds, at, size, window, none, exact)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)

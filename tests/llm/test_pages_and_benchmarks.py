@@ -75,3 +75,13 @@ def test_short_and_number_heavy_items_are_found_inside_documents(spark):
     docs = [filler + item + " " + filler for item in items]
     docs += [d.replace("12", "13") for d in docs[1:3]] + ["Add 12 and 30", "Sort 9 4 7 1 8 2 6 3 5 and 4 7 1 8 2 6 3 5 11 10 12 now"]
     assert set(matches(spark, items, docs)) == {(0, 0), (1, 1), (2, 2), (6, 1)}
+
+
+def test_names_that_open_sentences_can_change(spark):
+    items = ["Tom buys 5 pens. Tom gives Anna 2.",
+             "Peter reads 12 pages of the long book. Maria counts the pages that are left. Peter reads 9 more of them."]
+    changed = [items[0].replace("Tom", "Jack"), items[1].replace("Peter", "Oscar").replace("Maria", "Helen")]
+    docs = [*changed, f"One day {changed[0]} That was all there was to say about it.", "Red.\nBlue.\nGreen.\n" * 9]
+    found = matches(spark, items, docs)
+    assert set(found) == {(0, 0), (1, 1), (2, 0)}
+    assert found[0, 0].n_changed == 1 and found[1, 1].n_changed == 2 and found[1, 1].coverage == 1
