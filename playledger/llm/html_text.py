@@ -34,13 +34,14 @@ KEEP = 0.5
 
 CUT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
-CONTENT = {"article", "main"}
 #: Words in a class or id that mark an element as no part of the article.
 MARKS = set("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice
     notices popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget
 """.split())
+#: Words of a class that says what stands beside the content, as in "with-sidebar".
+BESIDE = {"with", "without", "has", "no"}
 INLINE = set("""
     a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr
@@ -52,10 +53,17 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 LISTS = {"ul", "ol", "dl", "table", "select"}
 
 
+def _marked(names: dict[str, str]) -> bool:
+    """Whether a class or the id marks an element as no part of the article."""
+    parts = (set(re.split(r"[^a-z0-9]+", x)) for x in f"{names.get('class', '')} {names.get('id', '')}".lower().split())
+    return any(words & MARKS and not words & BESIDE for words in parts)
+
+
 class Page(HTMLParser):
     """Splits a page into blocks: (node, evidence, text), in page order.
 
-    Evidence is 1 inside an article, 0 inside boilerplate and 0.5 where nothing tells.
+    Evidence is 1 inside an article, 0 inside boilerplate and 0.5 where nothing tells. An
+    article inside boilerplate, such as a comment, is boilerplate.
     """
 
     def __init__(self, html: str):
@@ -67,8 +75,6 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._flush()
-        if any(b[1] == 1 for b in self.blocks):
-            self.blocks = [(n, e if e == 1 else 0.0, t) for n, e, t in self.blocks]
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -99,13 +105,14 @@ class Page(HTMLParser):
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         _, above, evidence, final = self.open[-1] if self.open else ("", "", 0.5, False)
         if not final:
-            words = set(re.split(r"[^a-z0-9]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
             if tag in CUT or tag in BOILERPLATE or "hidden" in names:
                 evidence, final = 0.0, True
-            elif tag in CONTENT:
+            elif tag == "main":
                 evidence = 1.0
-            elif tag not in ("html", "body") and words & MARKS or tag == "header" and evidence < 1:
+            elif tag not in ("html", "body") and _marked(names) or tag == "header" and evidence < 1:
                 evidence = 0.0
+            elif tag == "article" and evidence > 0:
+                evidence = 1.0
         name = f"{tag}.{names['class']}" if names.get("class") else tag
         self.children[-1][name] += 1
         if evidence == 0.5:
@@ -138,6 +145,11 @@ def host_of(url: str | None) -> str:
         return ""
 
 
+def _node(node: str, evidence: float) -> int:
+    """Key of a node; the same path with other evidence is another node."""
+    return _key(f"{evidence} {node}")
+
+
 def _key(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
@@ -151,7 +163,7 @@ def style_nodes(pages: DataFrame) -> DataFrame:
                 host, nodes = host_of(url.as_py()), {}
                 for node, evidence, text in Page(html.as_py() or "").blocks if host else ():
                     nodes.setdefault((node, evidence), []).append(text)
-                seen.update((host, _key(node), evidence, _key("\n".join(t))) for (node, evidence), t in nodes.items())
+                seen.update((host, _node(node, evidence), evidence, _key("\n".join(t))) for (node, evidence), t in nodes.items())
             columns = list(zip(*seen, strict=True)) or [[]] * 4
             yield pa.record_batch([*(pa.array(c, t) for c, t in zip(
                 columns, (pa.string(), pa.int64(), pa.float64(), pa.int64()), strict=True)),
@@ -187,7 +199,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for html, cut in zip(batch.column(2), batch.column(3), strict=True):
                 cut = set(cut.as_py() or ())
                 texts.append("\n".join(t for node, evidence, t in Page(html.as_py() or "").blocks
-                                       if (evidence >= KEEP) != bool(cut and _key(node) in cut)))
+                                       if (evidence >= KEEP) != bool(cut and _node(node, evidence) in cut)))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 

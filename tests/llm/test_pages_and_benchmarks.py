@@ -85,3 +85,19 @@ def test_names_that_open_sentences_can_change(spark):
     found = matches(spark, items, docs)
     assert set(found) == {(0, 0), (1, 1), (2, 0)}
     assert found[0, 0].n_changed == 1 and found[1, 1].n_changed == 2 and found[1, 1].coverage == 1
+
+
+def page_texts(spark, pages):
+    """Main texts of pages of one host, in order."""
+    rows = [(i, f"http://c.example/{i}", page) for i, page in enumerate(pages)]
+    out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in out.orderBy("page_id").collect()]
+
+
+def test_articles_do_not_decide_over_the_rest_of_a_page(spark):
+    page = ('<div class="with-sidebar"><div>Story {0} is told here</div><div>Call us</div><article>Teaser {0}</article></div>'
+            '<div class="comments"><article class="comment">First {0}</article><article>Second {0}</article></div>')
+    plain = "<div><div>Story {0} is told here</div><div>Call us</div></div>"
+    texts = page_texts(spark, [(page if i % 2 else plain.replace("<div>", '<div class="with-sidebar">', 1)).format(i)
+                               for i in range(20)])
+    assert texts[3] == "Story 3 is told here\nTeaser 3" and texts[4] == "Story 4 is told here"
