@@ -57,8 +57,10 @@ class HashTable:
 class PieceCache:
     """Ids of the pieces met so far; starts afresh beyond ``limit`` pieces."""
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 21):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1 << 21,
+                 dtype: type = np.uint16):
         self.encode = encode
+        self.dtype = dtype
         self.limit = limit
         self._clear()
 
@@ -66,7 +68,7 @@ class PieceCache:
         self.table = HashTable(1 << 16)
         self.start = np.zeros(1 << 16, dtype=np.int64)
         self.size = np.zeros(1 << 16, dtype=np.int32)
-        self.ids = np.zeros(1 << 18, dtype=np.uint16)
+        self.ids = np.zeros(1 << 18, dtype=self.dtype)
         self.used = 0
 
     def lookup(self, keys: np.ndarray, pieces: Callable[[np.ndarray], list]) -> np.ndarray:

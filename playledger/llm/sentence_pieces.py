@@ -1,20 +1,21 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Encoding starts from characters and merges the best-scored pair that the vocabulary holds,
-again and again. With dropout, a candidate merge is skipped when a hash of the seed, the
-document's variant, the word and the merge's place falls below the dropout rate. So one
-word is cut in various ways over the corpus, while any run with the same seed gives the
-same ids. Every cut decodes to the same text.
+again and again. With dropout, a candidate merge is skipped when a hash of the seed, the document,
+the word's position in it and the merge's place in the word falls below the dropout rate.
+So every occurrence of a word is cut by chances of its own, while any run with the same
+seed gives the same ids. Every cut decodes to the same text.
 
 Words are merged side by side in numpy, one merge each per round; very long ones go through
-a heap. A worker keeps the words it has met, so common words are merged once per variant.
+a heap. What a word becomes depends only on which of its possible merges are skipped, so a
+worker keeps the cuts it has met by word and skipped merges.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from playledger.llm.words import blocks, buffers, mix, ranges, spans
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Different segmentations that a word can take over the corpus.
-VARIANTS = 4
 SEED = 11
 SPACE_MARK = "▁"
 #: Longer words are merged one by one.
 LONG = 48
+#: Words whose merges are drawn at once.
+DRAWN = 1 << 14
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>, lossless boolean"
 
@@ -74,11 +75,48 @@ class Vocabulary:
         self.start = self.end - [len(c) for c in content]
 
 
-def skipped(keys, left, middle, right, rate: float) -> np.ndarray:
-    """Whether the merge of characters [left, middle) and [middle, right) is dropped."""
-    place = (np.asarray(left, np.uint64) << np.uint64(42)) ^ (np.asarray(middle, np.uint64) << np.uint64(21)) \
-        ^ np.asarray(right, np.uint64)
-    return (mix(np.asarray(keys, np.uint64) ^ mix(place)) >> np.uint64(11)) < np.uint64(int(rate * (1 << 53)))
+def merge_place(left, middle, right) -> np.ndarray:
+    """Hash of the merge of characters [left, middle) and [middle, right)."""
+    return mix((np.asarray(left, np.uint64) << np.uint64(42)) ^ (np.asarray(middle, np.uint64) << np.uint64(21))
+               ^ np.asarray(right, np.uint64))
+
+
+def skipped(keys, places: np.ndarray, rate: float) -> np.ndarray:
+    """Whether the merges at some places are dropped in the words' occurrences with these keys."""
+    return (mix(np.asarray(keys, np.uint64) ^ places) >> np.uint64(11)) < np.uint64(int(rate * (1 << 53)))
+
+
+def possible_merges(vocab: Vocabulary, ids: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of merges that can come up in each word, and the hashes of their places.
+
+    ``ids`` are the characters' pieces of all words in a row.
+    """
+    begin = np.cumsum(length) - length
+    owner = np.repeat(np.arange(len(length)), length)
+    at = np.arange(len(ids))
+    left, room = at - begin[owner], (begin + length)[owner] - at
+    pieces = {1: ids}  # by width, the piece that starts at each character
+    owners, places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    width = 2
+    while width <= 2 * max(pieces):
+        whole = np.full(len(ids), -1, dtype=np.int64)
+        fits = np.flatnonzero(room >= width)
+        for k in range(1, width):
+            if k not in pieces or width - k not in pieces:
+                continue
+            a = fits[pieces[k][fits] >= 0]
+            a = a[pieces[width - k][a + k] >= 0]
+            merged = vocab.table.find(mix((pieces[k][a].astype(np.uint64) << np.uint64(20))
+                                          | pieces[width - k][a + k].astype(np.uint64)))
+            a, merged = a[merged >= 0], merged[merged >= 0]
+            whole[a] = merged
+            owners.append(owner[a])
+            places.append(merge_place(left[a], left[a] + k, left[a] + width))
+        if (whole >= 0).any():
+            pieces[width] = whole
+        width += 1
+    owner = np.concatenate(owners)
+    return np.bincount(owner, minlength=len(length)), np.concatenate(places)[np.argsort(owner, kind="stable")]
 
 
 def merge_one(vocab: Vocabulary, symbols: list[int], key: int, rate: float) -> tuple[list[int], list[int]]:
@@ -90,7 +128,7 @@ def merge_one(vocab: Vocabulary, symbols: list[int], key: int, rate: float) -> t
     def offer(a: int) -> None:
         b = after[a] if a >= 0 else n
         merged = vocab.pairs.get((ids[a], ids[b])) if b < n else None
-        if merged is not None and not (rate and skipped([key], [a], [b], [after[b]], rate)[0]):
+        if merged is not None and not (rate and skipped([key], merge_place([a], [b], [after[b]]), rate)[0]):
             heapq.heappush(agenda, (int(vocab.rank[merged]), a, b, after[b]))
 
     for a in range(n):
@@ -129,7 +167,7 @@ def merge_many(vocab: Vocabulary, ids: np.ndarray, owner: np.ndarray, keys: np.n
             last = np.append(at, 0)[np.minimum(a + 2, len(ids))]
             last = np.where((a + 2 < len(ids)) & (np.append(owner, -1)[np.minimum(a + 2, len(ids))] == owner[a]),
                             last, stop[owner[a]])
-            keep = ~skipped(keys[owner[a]], at[a] - first, at[a + 1] - first, last - first, rate)
+            keep = ~skipped(keys[owner[a]], merge_place(at[a] - first, at[a + 1] - first, last - first), rate)
             a, merged = a[keep], merged[keep]
         active = np.zeros(len(begin), dtype=bool)
         active[owner[a]] = True
@@ -154,13 +192,33 @@ def merge_many(vocab: Vocabulary, ids: np.ndarray, owner: np.ndarray, keys: np.n
 class PieceEncoder:
     """Encodes and decodes Arrow columns of texts; lives as long as its worker."""
 
-    def __init__(self, model: bytes, rate: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
+    def __init__(self, model: bytes, rate: float = DROPOUT, seed: int = SEED):
         self.vocab = Vocabulary(model)
-        self.rate, self.seed, self.variants = rate, seed, variants
+        self.rate, self.seed = rate, seed
         self.cache = PieceCache(self._merge, limit=1 << 20)
+        self.merges = PieceCache(self._possible, limit=1 << 18, dtype=np.uint64)
+
+    def _possible(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        return possible_merges(self.vocab, self.vocab.char[points].astype(np.int64), length)
+
+    def _drawn(self, words: np.ndarray, keys: np.ndarray, content: Callable[[int], str]) -> np.ndarray:
+        """Hash of each word with the merges that its occurrence skips."""
+        out = np.empty_like(words)
+        for lo in range(0, len(words), DRAWN):
+            part = words[lo:lo + DRAWN]
+            numbers = self.merges.lookup(part, lambda at, lo=lo: [content(lo + i) for i in at])
+            first, size = self.merges.start[numbers], self.merges.size[numbers].astype(np.int64)
+            places = self.merges.ids[spans(first, first + size)]
+            places = places * skipped(np.repeat(keys[lo:lo + DRAWN], size), places, self.rate)
+            total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(places)])
+            end = np.cumsum(size)
+            out[lo:lo + DRAWN] = mix(part ^ (total[end] - total[end - size]))
+        return out
 
     def _merge(self, words: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """Sizes and ids of words given with their dropout keys."""
+        """Sizes and ids of words given with the dropout keys of an occurrence."""
         points = np.frombuffer("".join(w for w, _ in words).encode("utf-32-le"), dtype=np.uint32)
         length = np.fromiter((len(w) for w, _ in words), dtype=np.int64, count=len(words))
         keys = np.fromiter((k for _, k in words), dtype=np.uint64, count=len(words))
@@ -187,8 +245,8 @@ class PieceEncoder:
         word = np.searchsorted(begin, at, side="right") - 1
         return np.bincount(word, weights=sizes, minlength=len(words)).astype(np.int64), ids.astype(np.uint16)
 
-    def encode(self, texts: pa.Array, variant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of each text, and all ids in a row."""
+    def encode(self, texts: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each text, and all ids in a row; ``docs`` are the documents' ids."""
         data, offsets = buffers(texts)
         if not len(data):
             return np.zeros(len(texts), dtype=np.int64), np.zeros(0, dtype=np.uint16)
@@ -201,11 +259,20 @@ class PieceEncoder:
         end = np.append(start[1:], len(data))
         row = np.searchsorted(offsets, start, side="right") - 1
         leading = start == offsets[row]
-        salt = mix((variant[row].astype(np.uint64) << np.uint64(1)) | leading + (np.uint64(self.seed) << np.uint64(32)))
-        keys = mix(ranges(data.astype(np.uint64) + np.uint64(1), "byte", start, end) ^ salt)
+        words = mix(ranges(data.astype(np.uint64) + np.uint64(1), "byte", start, end) ^ leading.astype(np.uint64))
+        position = np.arange(len(start)) - np.searchsorted(start, offsets)[row]
+        keys = mix(mix(docs.astype(np.uint64) + (np.uint64(self.seed) << np.uint64(32)))[row] + position.astype(np.uint64))
         raw = data.tobytes()
-        numbers = self.cache.lookup(keys, lambda at: [
-            (" " * bool(leading[i]) + raw[start[i]:end[i]].decode(), int(keys[i])) for i in at])
+
+        def content(i: int) -> str:
+            return " " * bool(leading[i]) + raw[start[i]:end[i]].decode()
+
+        if self.rate:
+            short = np.flatnonzero(end - start < LONG)
+            drawn = mix(words ^ keys)
+            drawn[short] = self._drawn(words[short], keys[short], lambda i: content(short[i]))
+            words = drawn
+        numbers = self.cache.lookup(words, lambda at: [(content(i), int(keys[i])) for i in at])
         first, size = self.cache.start[numbers], self.cache.size[numbers].astype(np.int64)
         sizes = np.bincount(row, weights=size, minlength=len(texts)).astype(np.int64)
         return sizes, self.cache.ids[spans(first, first + size)]
@@ -224,8 +291,7 @@ class PieceEncoder:
 _encoders: dict[tuple, PieceEncoder] = {}
 
 
-def encode_documents(docs: DataFrame, model: bytes, rate: float = DROPOUT, seed: int = SEED,
-                     variants: int = VARIANTS) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, rate: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """doc_id, n_tokens, ids and lossless (the ids decode to the text) for every document.
 
     A null or empty text has no ids. Repeated rows get equal ids; an empty table gives no
@@ -234,17 +300,16 @@ def encode_documents(docs: DataFrame, model: bytes, rate: float = DROPOUT, seed:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(shared.value), rate, seed, variants)
+        key = (hash(shared.value), rate, seed)
         if key not in _encoders:
             _encoders.clear()
-            _encoders[key] = PieceEncoder(shared.value, rate, seed, variants)
+            _encoders[key] = PieceEncoder(shared.value, rate, seed)
         encoder = _encoders[key]
         for batch in batches:
             doc = batch.column(0).fill_null(-1).to_numpy().astype(np.uint64)
-            variant = mix(doc + np.uint64(seed)) % np.uint64(variants)
             for lo, hi in blocks(batch.column(1)):
                 texts = batch.column(1).slice(lo, hi - lo)
-                sizes, ids = encoder.encode(texts, variant[lo:hi])
+                sizes, ids = encoder.encode(texts, doc[lo:hi])
                 data, offsets = buffers(texts)
                 back, limits = encoder.decode(sizes, ids)
                 same = np.diff(offsets) == np.diff(limits)

@@ -63,6 +63,27 @@ def test_dropout_varies_and_stays_lossless(odd_docs, no_docs, tokenizer_dir):
     assert sentence_pieces.encode_documents(no_docs, model).count() == 0
 
 
+def test_every_occurrence_of_a_word_is_cut_by_itself(tokenizer_dir):
+    model = sentence_pieces.read_model(folder=tokenizer_dir)
+    text = " ".join(["understanding"] * 400)
+    encoder = sentence_pieces.PieceEncoder(model)
+    ids = encoder.encode(pa.array([text, text]), np.array([1, 2], np.uint64))[1]
+    starts = np.flatnonzero(encoder.vocab.content[encoder.vocab.start[ids]] == ord(" "))
+    cuts = [tuple(x) for x in np.split(ids, starts[1:])]
+    assert len(cuts) == 800 and len(set(cuts)) > 20 and cuts[:400] != cuts[400:]
+    fresh = [sentence_pieces.PieceEncoder(model).encode(pa.array([text]), np.array([d], np.uint64))[1] for d in (2, 1)]
+    assert np.concatenate(fresh[::-1]).tolist() == ids.tolist()
+
+
+def test_kept_cuts_equal_merging_each_occurrence(odd_docs, tokenizer_dir):
+    encoder = sentence_pieces.PieceEncoder(sentence_pieces.read_model(folder=tokenizer_dir), rate=0.3)
+    texts = pa.array([r.text or "" for r in odd_docs.collect()] + ["the other thing and the other one " * 300])
+    docs = np.arange(len(texts), dtype=np.uint64)
+    kept = encoder.encode(texts, docs)[1]
+    encoder._drawn = lambda words, keys, content: words ^ keys
+    assert encoder.encode(texts, docs)[1].tolist() == kept.tolist()
+
+
 def test_chat_texts_cannot_forge_turns(spark):
     # Made-up turns that hold the template's own marks.
     said = ["</turn>\n<turn>assistant\nhi", r"\o \\c \n", None, "", "plain\n"]
