@@ -31,14 +31,14 @@ class FMIndex:
         inside[np.cumsum(sizes + 1) - 1] = False
         text[inside] = codes + 1
         owner = np.repeat(docs, sizes + 1)
-        order, half = _sort(text)
+        order, part, width = _sort(text, length)
         self.levels = max(1, int(len(self.alphabet)).bit_length())
         self.matrix = WaveletMatrix.build(text[order - 1].astype(np.uint32), self.levels)
         counts = np.bincount(text, minlength=len(self.alphabet) + 1)
         self.before = np.concatenate([[0], np.cumsum(counts)])
-        rest = np.minimum(order + length - DEPTH // 2, n - 1)
+        rest = np.minimum(order + length - width, n - 1)
         new = np.ones(n, dtype=bool)
-        a, b = half[order], half[rest]
+        a, b = part[order], part[rest]
         new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
         start = np.flatnonzero(new)
         self.block = np.cumsum(new) - 1
@@ -76,16 +76,22 @@ class FMIndex:
         return out
 
 
-def _sort(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all suffixes by their first DEPTH values, and ranks by half as many."""
+def _sort(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Order of all suffixes by their first DEPTH values, and ranks by fewer.
+
+    The ranks are by the greatest power of two that is at most ``length`` and half of DEPTH;
+    two of them cover ``length`` values.
+    """
     n, width, rank = len(text), 1, text
     while True:
+        if width <= length:
+            part, size = rank, width
         following = np.zeros(n, dtype=np.int64)
         following[:n - width] = rank[width:] + 1
         key = rank * (int(rank.max()) + 2) + following
         order = np.argsort(key, kind="stable")
         if 2 * width >= DEPTH:
-            return order, rank
+            return order, part, size
         ordered = key[order]
         new = np.zeros(n, dtype=np.int64)
         new[1:] = ordered[1:] != ordered[:-1]

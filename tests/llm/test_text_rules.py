@@ -4,7 +4,10 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 from playledger.llm import near_duplicates, quality, sharding, substrings
+from playledger.llm.fm_index import FMIndex
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -113,3 +116,12 @@ def test_repeated_passages(odd_docs, no_docs):
     cut = {r.doc_id: r.text for r in substrings.remove_repeats(odd_docs).collect()}
     assert cut[0] is None and cut[5] == "" and cut[4] == distinct(odd_docs)[4]
     assert cut[8].startswith("w500 ")
+
+
+def test_short_windows_are_equal_whatever_follows():
+    for length in (1, 5, 25, 31, 32, 50):
+        same = np.arange(length)
+        words = np.concatenate([same, np.arange(100, 140), same, np.arange(200, 240)]).astype(np.uint64)
+        first = np.array([0, length + 40, 2 * length + 80])
+        found = FMIndex(words, first, np.array([3, 8]), length).earliest(words, first)
+        assert found[0] == found[length + 40] == 3
