@@ -6,7 +6,8 @@ part of the site's template; one whose content differs from page to page carries
 information. That is the entropy of its contents over the pages, between 0 and 1. The
 importance of a node blends it with what its element says about itself: an article speaks
 for its content, a menu, footer or advert against it. Nodes below KEEP are cut from every
-page of the host, and what remains is the page's text.
+page of the host, and what remains is the page's text. Inside articles, each text of a node
+is judged by itself: one that most different articles of a host share is cut as well.
 
 The tree is built from counts that tasks add up before they are shuffled, so a host with a
 third of all pages is no larger a group than any other. Only nodes whose fate depends on
@@ -31,6 +32,9 @@ from playledger.session import materialize
 #: Share of an element's own evidence in its importance, and the importance to keep.
 EVIDENCE = 0.6
 KEEP = 0.5
+#: Different articles that a host needs, and the entropy below which a text in them is template.
+ARTICLES = 10
+REPEATED = 0.1
 
 CUT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
@@ -137,6 +141,14 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
+def _kept(node: str, evidence: float, text: str, cut: set[int]) -> bool:
+    """Whether a block stays, given the nodes and texts of its host that its evidence misjudges."""
+    if not cut:
+        return evidence >= KEEP
+    key = _node(node, evidence)
+    return (evidence >= KEEP) != ((key ^ _key(text) if evidence == 1 else key) in cut)
+
+
 def host_of(url: str | None) -> str:
     """Lower-case host of a URL, empty where there is none."""
     try:
@@ -155,22 +167,31 @@ def _key(text: str) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """host, node, evidence, content and n: pages of the host with that content at the node."""
+    """host, node, evidence, content, article and n: pages of the host with that content at the node.
+
+    Inside articles each text is a content, and ``article`` tells different articles apart;
+    elsewhere all texts of a node are one content and ``article`` is 0.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
             for url, html in zip(batch.column(0), batch.column(1), strict=True):
                 host, nodes = host_of(url.as_py()), {}
-                for node, evidence, text in Page(html.as_py() or "").blocks if host else ():
-                    nodes.setdefault((node, evidence), []).append(text)
-                seen.update((host, _node(node, evidence), evidence, _key("\n".join(t))) for (node, evidence), t in nodes.items())
-            columns = list(zip(*seen, strict=True)) or [[]] * 4
+                blocks = Page(html.as_py() or "").blocks if host else []
+                article = _key("\n".join(t for _, evidence, t in blocks if evidence == 1))
+                for node, evidence, text in blocks:
+                    if evidence < 1:
+                        nodes.setdefault((node, evidence), []).append(text)
+                seen.update({(host, _node(node, 1.0), 1.0, _key(t), article) for node, e, t in blocks if e == 1})
+                seen.update((host, _node(node, evidence), evidence, _key("\n".join(t)), 0)
+                            for (node, evidence), t in nodes.items())
+            columns = list(zip(*seen, strict=True)) or [[]] * 5
             yield pa.record_batch([*(pa.array(c, t) for c, t in zip(
-                columns, (pa.string(), pa.int64(), pa.float64(), pa.int64()), strict=True)),
-                pa.array(seen.values(), pa.int64())], names=["host", "node", "evidence", "content", "n"])
+                columns, (pa.string(), pa.int64(), pa.float64(), pa.int64(), pa.int64()), strict=True)),
+                pa.array(seen.values(), pa.int64())], names=["host", "node", "evidence", "content", "article", "n"])
 
     return pages.select("url", "html").mapInArrow(
-        run, "host string, node long, evidence double, content long, n long")
+        run, "host string, node long, evidence double, content long, article long, n long")
 
 
 def node_importance(nodes: DataFrame) -> DataFrame:
@@ -182,6 +203,16 @@ def node_importance(nodes: DataFrame) -> DataFrame:
     return trees.withColumn("importance", EVIDENCE * F.col("evidence") + (1 - EVIDENCE) * entropy)
 
 
+def repeated_texts(nodes: DataFrame) -> DataFrame:
+    """host and node of each text that most different articles of its host have at a node."""
+    inside = nodes.where("evidence = 1").select("host", "node", "content", "article").distinct()
+    articles = inside.select("host", "node", "article").distinct().groupBy("host", "node").agg(F.count("*").alias("of"))
+    texts = inside.groupBy("host", "node", "content").agg(F.count("*").alias("n")).where(F.col("n") > ARTICLES // 2)
+    entropy = 1 - F.log("n") / F.log("of")
+    return (texts.join(articles.where(F.col("of") >= ARTICLES), ["host", "node"]).where(entropy < REPEATED)
+            .select("host", F.col("node").bitwiseXOR(F.col("content")).alias("node")))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
@@ -190,7 +221,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
     default = F.col("evidence") >= KEEP
-    unlike = node_importance(style_nodes(pages)).where((F.col("importance") >= KEEP) != default)
+    nodes = materialize(style_nodes(pages), "style-nodes")
+    unlike = node_importance(nodes.where("evidence < 1")).where((F.col("importance") >= KEEP) != default)
+    unlike = unlike.select("host", "node").unionByName(repeated_texts(nodes))
     templates = materialize(unlike.groupBy("host").agg(F.collect_set("node").alias("cut")), "templates")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +232,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for html, cut in zip(batch.column(2), batch.column(3), strict=True):
                 cut = set(cut.as_py() or ())
                 texts.append("\n".join(t for node, evidence, t in Page(html.as_py() or "").blocks
-                                       if (evidence >= KEEP) != bool(cut and _node(node, evidence) in cut)))
+                                       if _kept(node, evidence, t, cut)))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 

@@ -101,3 +101,9 @@ def test_articles_do_not_decide_over_the_rest_of_a_page(spark):
     texts = page_texts(spark, [(page if i % 2 else plain.replace("<div>", '<div class="with-sidebar">', 1)).format(i)
                                for i in range(20)])
     assert texts[3] == "Story 3 is told here\nTeaser 3" and texts[4] == "Story 4 is told here"
+
+
+def test_a_notice_in_every_article_is_cut(spark):
+    page = "<article><p>Story {0}</p><p>Write to us</p><div>Read our letter</div><p>End of {0}</p></article>"
+    assert page_texts(spark, [page.format(i) for i in range(20)])[7] == "Story 7\nEnd of 7"
+    assert page_texts(spark, [page.format(1)] * 20)[7].count("\n") == 3
