@@ -18,9 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.llm.groups import chunk
+from playledger.llm.vectors import integer_vectors
 from playledger.session import materialize
 
 #: A component of an embedding becomes floor(SCALE * component) + SHIFT.
@@ -99,19 +99,6 @@ def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
     return columns[:, np.argsort(-lengths, kind="stable")[:n]]
 
 
-def integer_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``x``, whole numbers, of the rows that have a usable vector.
-
-    Vectors of another length than most (the longest of equally frequent lengths) have no
-    place in the same space and are left out as well.
-    """
-    usable = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < TOO_LARGE))
-    rows = embeddings.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & F.coalesce(usable, F.lit(False)))
-    usual = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    return rows.where(F.size("embedding") == (usual["size"] if usual else 0)).select(
-        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * SCALE) + SHIFT).alias("x"))
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
@@ -134,7 +121,7 @@ def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: st
         return add(row for b in batches if b.num_rows for row in _matrix(b.column(0)))
 
     sums = vectors.select("x").mapInArrow(first, schema).repartition(ADDERS).mapInArrow(again, schema).toArrow()
-    return _matrix(chunk(sums["sum"].combine_chunks())).sum(0) if sums.num_rows else None
+    return _matrix(chunk(sums["sum"])).sum(0) if sums.num_rows else None
 
 
 def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
@@ -192,7 +179,8 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     once for the components and are all returned. Vectors without any variance, or an
     empty table, give no rows; other columns are ignored.
     """
-    vectors = materialize(integer_vectors(embeddings), "integer-vectors")
+    vectors = integer_vectors(embeddings, SCALE, SHIFT, TOO_LARGE).select("vec_id", "x")
+    vectors = materialize(vectors, "integer-vectors")
     distinct = materialize(vectors.select("x").distinct(), "distinct-vectors")
     found = fit(distinct, components)
     if found is None:

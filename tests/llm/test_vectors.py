@@ -1,10 +1,10 @@
-"""Whitening against numpy's own eigenvectors."""
+"""Whitening against numpy's own eigenvectors, hard negatives against a full comparison."""
 
 import math
 
 import numpy as np
 
-from playledger.llm import whitening
+from playledger.llm import hard_negatives, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, label int, x string"
 
@@ -58,3 +58,34 @@ def test_factors_reproduce_the_matrix():
         columns = whitening.orthogonal_columns(whitening.pivoted_cholesky(matrix))
         assert np.allclose(columns @ columns.T, matrix, atol=1e-12 * np.trace(matrix))
         assert np.allclose((columns**2).sum(0), np.linalg.eigvalsh(matrix)[::-1], atol=1e-12 * np.trace(matrix))
+
+
+def negatives_by_hand(rows, anchors):
+    """Every anchor against every row, in plain Python."""
+    x = {i: [math.floor(256 * float(np.float32(c))) for c in v] for i, v, label, _ in rows
+         if label is not None and v and all(c is not None and math.isfinite(c) for c in v)}
+    label = {r[0]: r[2] for r in rows}
+    out = set()
+    for a in anchors:
+        if a not in x:
+            continue
+        ranked = sorted(((-sum(p * q for p, q in zip(x[a], x[i], strict=True)), i) for i in x if i != a))
+        for p_score, p in [r for r in ranked if label[r[1]] == label[a]][:5]:
+            fits = [(s, i) for s, i in ranked if label[i] != label[a] and 30 * -p_score <= 100 * -s <= 90 * -p_score]
+            out |= {(a, p, k + 1, i, -p_score, -s) for k, (s, i) in enumerate(fits[:10])}
+    return out
+
+
+def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(6, 20))
+    rows = [(i, ((centres[i % 6] + rng.normal(size=20)) / 4).tolist(), int(rng.integers(0, 4)), None) for i in range(600)]
+    rows += [(700 + i, rows[100][1], i % 2, None) for i in range(40)] + [rows[5]]
+    rows += [(800, None, 1, None), (900, rows[0][1], None, None), (901, [None] * 20, 1, None),
+             (1000, [float("nan")] * 20, 1, None), (1100, [0.0] * 20, 2, None), (1200, rows[3][1], 9, None)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = hard_negatives.mine_hard_negatives(table, table.where("vec_id % 50 = 0")).collect()
+    want = negatives_by_hand(rows, [r[0] for r in rows if r[0] % 50 == 0])
+    assert len(found) == len(want) > 300 and {tuple(r) for r in found} == want
+    assert hard_negatives.mine_hard_negatives(table.where("false"), table).count() == 0
