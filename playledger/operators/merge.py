@@ -25,15 +25,13 @@ the same input, and no global sort is needed. Existing ids never change.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.keys import blank_to_null, business_key, first_nonblank
 from playledger.functions.time import calendar_parts, epoch_to_ts
-from playledger.model import Model, conform
+from playledger.model import Model, conform, empty_model
 from playledger.operators.sequence import with_arrival_seq
 from playledger.session import materialize
 
@@ -118,35 +116,43 @@ def backfill_model(clean: DataFrame) -> Model:
     variants of a title at one second collapse. Ids follow the members' first
     appearance.
     """
+    return backfill_missing(empty_model(clean.sparkSession), clean)
+
+
+def backfill_missing(m: Model, clean: DataFrame) -> Model:
+    """What a whole-history load adds to a model that holds all, some or none of it.
+
+    Stored members keep their ids and values. The result has only new rows; their ids
+    follow the stored ones.
+    """
     k = keyed(clean)
+    stored = m.artist.select(business_key("name").alias("akey"), "artist_id")
     first_a = k.groupBy("akey").agg(F.min_by(F.struct("artist", "artist_mbid"), "seq").alias("f"),
-                                    F.min("seq").alias("_first"))
+                                    F.min("seq").alias("_first")).join(stored, "akey", "left_anti")
     artist = _ids_by_first_row(first_a, "_first").select(
-        F.col("_id").alias("artist_id"), F.col("f.artist").alias("name"),
+        (F.col("_id") + max_id(m.artist, "artist_id")).alias("artist_id"), F.col("f.artist").alias("name"),
         F.col("f.artist_mbid").alias("mbid"), F.lit(None).cast("string").alias("ext_artist_id"), "akey")
     artist = materialize(artist, "artists")
-    first_t = k.groupBy("tkey", "akey").agg(F.min_by(F.struct("track", "album"), "seq").alias("f"),
-                                            F.min("seq").alias("_first"))
-    track = (_ids_by_first_row(first_t, "_first").join(artist.select("akey", "artist_id"), "akey")
-             .select(F.col("_id").alias("track_id"), F.col("f.track").alias("name"),
+    ids = stored.unionByName(artist.select("akey", "artist_id"))
+    stored_tracks = m.track.select(business_key("name").alias("tkey"), "artist_id", "track_id")
+    first_t = (k.groupBy("tkey", "akey").agg(F.min_by(F.struct("track", "album"), "seq").alias("f"),
+                                             F.min("seq").alias("_first"))
+               .join(ids, "akey").join(stored_tracks, ["tkey", "artist_id"], "left_anti"))
+    track = (_ids_by_first_row(first_t, "_first")
+             .select((F.col("_id") + max_id(m.track, "track_id")).alias("track_id"), F.col("f.track").alias("name"),
                      F.col("f.album").alias("album"), "artist_id",
                      F.lit(None).cast("string").alias("ext_track_id"),
                      F.lit(False).alias("in_library"),
-                     F.lit(None).cast("timestamp_ntz").alias("library_added_at"),
-                     "tkey", "akey"))
+                     F.lit(None).cast("timestamp_ntz").alias("library_added_at"), "tkey"))
     track = materialize(track, "tracks")
-    pairs = k.select("uts", "tkey", "akey").distinct()
-    play = (pairs.join(track.select("tkey", "akey", "track_id"), ["tkey", "akey"])
-            .select("uts", "track_id", hour_id_of("uts").alias("hour_id")))
-    hour = observed_hours(clean)
-    chart = clean.sparkSession.createDataFrame([], conform_schema("chart"))
+    tracks = (stored_tracks.unionByName(track.select("tkey", "artist_id", "track_id")).join(ids, "artist_id")
+              .select("tkey", "akey", "track_id"))
+    plays = (k.select("uts", "tkey", "akey").distinct().join(tracks, ["tkey", "akey"])
+             .select("uts", "track_id", hour_id_of("uts").alias("hour_id"))
+             .join(m.play.select("uts", "track_id"), ["uts", "track_id"], "left_anti"))
+    hour = observed_hours(clean).join(m.hour.select("hour_id"), "hour_id", "left_anti")
     return Model(artist=conform(artist, "artist"), track=conform(track, "track"),
-                 hour=conform(hour, "hour"), play=conform(play, "play"), chart=chart)
-
-
-def conform_schema(name: str):
-    from playledger.model import SCHEMAS
-    return SCHEMAS[name]
+                 hour=conform(hour, "hour"), play=conform(plays, "play"), chart=m.chart.limit(0))
 
 
 def insert_new_keys(current_artist: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -226,12 +232,6 @@ def upsert_tracks(current: DataFrame, artist: DataFrame, batch: DataFrame, order
     )
 
 
-def upsert_hours(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the hours of the batch's plays that the hour dimension lacks."""
-    new = observed_hours(batch).join(current.select("date", "hour"), ["date", "hour"], "left_anti")
-    return current.unionByName(conform(new, "hour"))
-
-
 def resolve_plays(batch: DataFrame, artist: DataFrame, track: DataFrame, hour: DataFrame) -> DataFrame:
     """Batch rows with their track and hour ids (case-insensitive name keys).
 
@@ -252,31 +252,50 @@ def resolve_plays(batch: DataFrame, artist: DataFrame, track: DataFrame, hour: D
 def append_plays(fact: DataFrame, resolved: DataFrame) -> DataFrame:
     """Rows of ``resolved`` whose (uts, track_id) is not in the fact yet.
 
-    The anti join reads only the part of the fact inside the batch's epoch
-    range, which Parquet statistics and year partitions prune.
+    The anti join reads only the parts of the fact around the batch's epochs: for each year
+    with plays in the batch, the range from the first to the last of them. A single far-off
+    epoch thus opens its own year and no more.
     """
     new = resolved.select("uts", "track_id", "hour_id").dropDuplicates(["uts", "track_id"])
-    bounds = new.agg(F.min("uts"), F.max("uts")).first()
-    if bounds[0] is None:
+    ranges = (resolved.groupBy(F.year(epoch_to_ts("uts")).alias("year"))
+              .agg(F.min("uts").alias("first"), F.max("uts").alias("last")).collect())
+    if not ranges:
         return new.limit(0)
-    near = fact.where(F.col("uts").between(bounds[0], bounds[1]))
-    if "year" in fact.columns:
-        # A stored fact is partitioned by year: prune folders outside the batch.
-        years = [(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=b)).year for b in bounds]
-        near = near.where(F.col("year").between(years[0], years[1]))
-    return new.join(near.select("uts", "track_id"), ["uts", "track_id"], "left_anti")
+    near = F.lit(False)
+    for r in ranges:
+        within = F.col("uts").between(r["first"], r["last"])
+        # A stored fact is partitioned by year.
+        near |= (F.col("year") == r["year"]) & within if "year" in fact.columns else within
+    return new.join(fact.where(near).select("uts", "track_id"), ["uts", "track_id"], "left_anti")
 
 
-def merge_play_batch(m: Model, batch: DataFrame, order: str = "seq") -> tuple[Model, DataFrame]:
-    """Merge one batch of clean play rows; returns (model with dims, new play rows).
+def play_changes(m: Model, batch: DataFrame, order: str = "seq") -> Model:
+    """What a batch of clean play rows changes: the members it names, as merged, and its new hours and plays.
 
-    The returned model's play fact already includes the new rows. Callers that
-    persist should write the dimensions first and append the new plays last.
+    Only members that the batch names are read into the merge and stored again, so the work
+    and the rows written follow the batch, not the model. The tables are computed once.
     """
-    artist = upsert_artists(m.artist, batch, order)
-    track = upsert_tracks(m.track, artist, batch, order)
-    hour = upsert_hours(m.hour, batch)
-    resolved = resolve_plays(batch, artist, track, hour)
-    new_plays = append_plays(m.play, resolved)
-    return m.with_(artist=artist, track=track, hour=hour,
-                   play=m.play.unionByName(conform(new_plays, "play"), allowMissingColumns=True)), new_plays
+    named = keyed(batch).select("tkey", "akey").distinct()
+    current = m.artist.withColumn("akey", business_key("name")).join(named, "akey", "left_semi").drop("akey")
+    artist = materialize(conform(upsert_artists(current, batch, order, max_id(m.artist, "artist_id")), "artist"), "artists")
+    ids = artist.select(business_key("name").alias("akey"), "artist_id")
+    current = (m.track.withColumn("tkey", business_key("name"))
+               .join(named.join(ids, "akey"), ["tkey", "artist_id"], "left_semi").drop("tkey"))
+    track = materialize(conform(upsert_tracks(current, artist, batch, order, max_id(m.track, "track_id")), "track"), "tracks")
+    hour = materialize(conform(observed_hours(batch).join(m.hour, ["date", "hour"], "left_anti"), "hour"), "hours")
+    resolved = materialize(resolve_plays(batch, artist, track, m.hour.unionByName(hour)), "resolved-plays")
+    play = materialize(conform(append_plays(m.play, resolved), "play"), "new-plays")
+    return Model(artist=artist, track=track, hour=hour, play=play, chart=m.chart.limit(0))
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A dimension with its changed rows in place of the old ones."""
+    return rows.join(changes.select(key), key, "left_anti").select(*changes.columns).unionByName(changes)
+
+
+def merge_play_batch(m: Model, batch: DataFrame, order: str = "seq") -> tuple[Model, DataFrame]:
+    """Merge one batch of clean play rows; returns (the merged model, new play rows)."""
+    new = play_changes(m, batch, order)
+    return m.with_(artist=with_changes(m.artist, new.artist, "artist_id"),
+                   track=with_changes(m.track, new.track, "track_id"), hour=m.hour.unionByName(new.hour),
+                   play=m.play.unionByName(new.play, allowMissingColumns=True)), new.play

@@ -10,7 +10,7 @@ duplicate; title case and white space matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.time import epoch_status, epoch_to_ts, parse_epoch
@@ -40,14 +40,15 @@ def archive_records(scrobble_log: DataFrame) -> DataFrame:
     )
 
 
-def daily_records(daily_pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def daily_records(daily_pages: DataFrame, unreadable: bool = False) -> DataFrame:
     """Flat raw records of readable daily pages, copies kept; ``pos`` is the 0-based index.
 
-    Unreadable bodies yield nothing here; see :func:`unreadable_pages`.
+    Unreadable bodies yield nothing (see :func:`unreadable_pages`), or with ``unreadable``
+    one row without a record, told apart by a column ``readable``.
     """
     parsed = parse_page_bodies(daily_pages)
-    keep = ["run_id", "run_date", "page", *(extra or [])]
-    rec = explode_page_records(parsed.where("readable"), keep)
+    keep = ["run_id", "run_date", "page", *(["readable"] if unreadable else [])]
+    rec = explode_page_records(parsed if unreadable else parsed.where("readable"), keep, unreadable)
     flat = flat_record_columns("rec")
     return rec.select(F.lit("daily").alias("source"), *keep,
                       F.col("idx").alias("pos"),
@@ -69,9 +70,9 @@ def with_epoch(records: DataFrame) -> DataFrame:
             .withColumn("uts", F.when(reason.isNull(), parse_epoch(F.col("uts_text")))))
 
 
-def dated_filled(records: DataFrame) -> DataFrame:
-    """Dated records with text fields renamed to clean names, blanks as ''."""
-    e = with_epoch(records).where(F.col("undated_reason").isNull())
+def dated_filled(records: DataFrame, or_if: str = "false") -> DataFrame:
+    """Dated records, and those that meet ``or_if``, with clean column names and blanks as ''."""
+    e = with_epoch(records).where(F.col("undated_reason").isNull() | F.expr(or_if))
     rename = {"title": "track"}
     cols = []
     for c in e.columns:
@@ -132,9 +133,10 @@ def clean_daily(daily_pages: DataFrame) -> DataFrame:
     The order within a run is (page, pos). Page bodies are parsed where they
     are read: copies of a page and failed runs go once only clean rows are left.
     """
-    dated = dated_filled(daily_records(daily_pages))
-    kept = keep_first(dated, ["run_id", "uts", "track"], F.struct("page", "pos"),
-                      ["run_date", "artist", "album", "track_mbid", "artist_mbid", "page", "pos"])
-    good = kept.join(failed_runs(daily_pages).select("run_id"), "run_id", "left_anti")
+    rows = dated_filled(daily_records(daily_pages, unreadable=True), or_if="NOT readable")
+    kept = keep_first(rows, ["run_id", "uts", "track"], F.struct("page", "pos"),
+                      ["run_date", "artist", "album", "track_mbid", "artist_mbid", "page", "pos", "readable"])
+    # All unreadable pages of a run are one row without an epoch by now.
+    good = kept.withColumn("good", F.min("readable").over(Window.partitionBy("run_id"))).where("good")
     return good.select("run_id", "run_date", *TEXT_COLS, "uts",
                        epoch_to_ts("uts").alias("played_at"), "page", "pos")

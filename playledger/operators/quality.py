@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
@@ -35,14 +35,23 @@ def unloaded_plays(clean: DataFrame, play: DataFrame) -> DataFrame:
     return _value(missing, F.count(F.lit(1)))
 
 
+def _null_keys() -> Column:
+    return F.count_if(F.col("track_id").isNull() | F.col("hour_id").isNull())
+
+
+def play_fact_counts(as_of) -> dict[str, Column]:
+    """The checks that look at each play by itself, as aggregates over the play fact."""
+    return {"null_play_keys": _null_keys(), "future_plays": F.count_if(F.col("uts") > F.lit(epoch_of(as_of)))}
+
+
 def null_play_keys(play: DataFrame) -> DataFrame:
     """Play rows with a NULL track or hour key."""
-    return _value(play, F.count_if(F.col("track_id").isNull() | F.col("hour_id").isNull()))
+    return _value(play, _null_keys())
 
 
 def future_plays(play: DataFrame, as_of) -> DataFrame:
     """Plays with an epoch strictly after ``as_of``."""
-    return _value(play, F.count_if(F.col("uts") > F.lit(epoch_of(as_of))))
+    return _value(play, play_fact_counts(as_of)["future_plays"])
 
 
 def duplicate_artist_groups(artist: DataFrame) -> DataFrame:
@@ -130,9 +139,12 @@ def constraint_violations(m: Model) -> DataFrame:
 
 
 def _union_named(parts: dict[str, DataFrame], name_col: str, value_col: str) -> DataFrame:
+    """One row for each part's ``value``; a part with other columns gives a row for each of them."""
     out = None
     for name, df in parts.items():
-        row = df.select(F.lit(name).alias(name_col), F.col("value").cast("bigint").alias(value_col))
+        names = {"value": name} if df.columns == ["value"] else {c: c for c in df.columns}
+        pairs = [F.struct(F.lit(n).alias(name_col), F.col(c).cast("bigint").alias(value_col)) for c, n in names.items()]
+        row = df.select(F.inline(F.array(*pairs)))
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -168,12 +180,19 @@ def enforce(report: DataFrame) -> list[tuple[str, int]]:
     return rows
 
 
-def play_checks(clean: DataFrame, m: Model, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The play-load checks, in reporting order."""
+def play_checks(clean: DataFrame, m: Model, as_of: dt.datetime, counted: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The play-load checks, in reporting order.
+
+    ``counted`` has the values of :func:`play_fact_counts` if the load took them while it
+    wrote the plays; otherwise one scan of the fact gives both.
+    """
+    if counted is None:
+        facts = m.play.agg(*[c.alias(name) for name, c in play_fact_counts(as_of).items()])
+    else:
+        facts = m.play.sparkSession.createDataFrame([tuple(counted.values())], [*counted])
     return {
         "unloaded_clean_plays": unloaded_plays(clean, m.play),
-        "null_play_keys": null_play_keys(m.play),
-        "future_plays": future_plays(m.play, as_of),
+        "play_fact": facts,
         "duplicate_artist_groups": duplicate_group_count(duplicate_artist_groups(m.artist)),
         "duplicate_track_groups": duplicate_group_count(duplicate_track_groups(m.track)),
     }

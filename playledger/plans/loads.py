@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
@@ -81,12 +81,18 @@ def play_rows(m: Model) -> DataFrame:
 
 
 def build_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[ModelStore, Model]:
-    """Load the archive into a new model stored at ``root`` (or a fresh folder)."""
-    store = ModelStore(spark, root or scratch_dir(spark, "model"))
-    if store.version() is not None:
-        raise FileExistsError(f"a model already exists at {store.root}")
-    m = M.backfill_model(archive_clean(spark, data_dir))
-    store.write(m)
+    """Load the archive into the model stored at ``root`` (or in a fresh folder).
+
+    A model that is there already keeps what it has and gets what is missing, so a load
+    that stopped anywhere is finished by starting it again.
+    """
+    store = ModelStore(spark, root or scratch_dir(spark, "model"), Q.play_fact_counts(AUDIT_AS_OF))
+    missing = M.backfill_missing(store.read(), archive_clean(spark, data_dir))
+    if store.version() is None:
+        store.write_dims(missing.artist, missing.track, missing.hour)
+        store.append_plays(missing.play)
+    else:
+        store.write_changes(missing)
     return store, store.read()
 
 
@@ -94,7 +100,7 @@ def backfill_load(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Whole archive into an empty model; returns one row per loaded play.
 
     Writes the artist, track and hour dimensions, appends the play fact and
-    logs the load totals.
+    logs the load totals. A stopped load is finished by a second call with its ``root``.
     """
     store, m = build_backfill(spark, data_dir, root)
     totals = Q.combine_scalars({t: getattr(m, t).agg(F.count(F.lit(1)).alias(t))
@@ -142,7 +148,7 @@ def upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first daily run merged into the backfilled track dimension."""
     m = backfilled(spark, data_dir)
     batch = first_run_batch(read_table(spark, data_dir, "daily_pages"))
-    artist = M.upsert_artists(m.artist, batch)
+    artist = materialize(M.upsert_artists(m.artist, batch), "artists")
     track = M.upsert_tracks(m.track, artist, batch)
     return (track.join(artist.select("artist_id", F.col("name").alias("artist")), "artist_id")
             .select(F.col("name").alias("track"), "artist", M.blank_to_null(F.col("album")).alias("album")))
@@ -152,10 +158,7 @@ def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays of all daily runs that the backfilled fact lacks, with stored names."""
     m = backfilled(spark, data_dir)
     batch = daily_batch(read_table(spark, data_dir, "daily_pages"))
-    merged, new = M.merge_play_batch(m, batch)
-    return (new.join(merged.track.select("track_id", F.col("name").alias("track"), "artist_id"), "track_id")
-            .join(merged.artist.select("artist_id", F.col("name").alias("artist")), "artist_id")
-            .select("uts", "track", "artist"))
+    return play_rows(M.play_changes(m, batch)).select("uts", "track", "artist")
 
 
 def plays_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,43 +193,58 @@ def resolve_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_marks(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
     """The load position of each run date (run_date, mark) when the dates load in order.
 
-    A date loads plays newer than its mark: the greatest epoch of the model and all earlier
-    dates that isn't later than the date's own fetch. ``fetched`` has ``run_date`` and
-    ``fetched`` (epoch seconds), in which later dates are fetched later; without it no epoch
-    is too late. Plays that an earlier date ignored lie below its mark, so they can't raise
-    a later one.
+    A date loads plays newer than its mark: the greatest epoch that the model then holds and
+    that isn't later than the date's own fetch. ``fetched`` has ``run_date`` and ``fetched``
+    (epoch seconds); without it no epoch is too late. A date may be fetched after its
+    successors, whose marks then don't rise with it.
 
-    Each play is reduced to the first date whose mark it can raise. Only one row per date
-    passes through the driver.
+    The fetch times cut time into intervals. Of all plays that arrived with a date and lie in
+    one interval, only the greatest epoch matters: if it isn't above the date's mark, none
+    of them was loaded. This table of greatest epochs, a few rows for each date, is all that
+    reaches the driver.
     """
     if fetched is None:
         fetched = batch.select("run_date", F.lit(1 << 62).alias("fetched")).distinct()
     dates = sorted((r["run_date"], r["fetched"]) for r in fetched.collect())
-    limits: dict[int, list[int]] = {}
-    for _, limit in dates:
-        limits.setdefault(limit // 86400, []).append(limit)
-    days, seen = [], 0
-    for day in range(min(limits), max(limits) + 1) if limits else ():
-        days.append((day, seen, limits.get(day, [])))
-        seen += len(days[-1][2])
+    limits = sorted({limit for _, limit in dates})
     spark = batch.sparkSession
-    numbers = spark.createDataFrame([(d, i + 1) for i, (d, _) in enumerate(dates)], "run_date date, after int")
-    plays = m.play.select("uts", F.lit(0).alias("after")).unionByName(batch.join(numbers, "run_date").select("uts", "after"))
-    plays = plays.withColumn("day", F.floor(F.col("uts") / 86400)).join(
-        spark.createDataFrame(days, "day long, seen int, limits array<long>"), "day", "left")
-    fits = F.when(F.col("day") < (days[0][0] if days else 0), F.lit(0)).otherwise(
-        F.col("seen") + F.size(F.filter("limits", lambda x: x < F.col("uts"))))
-    best = {r["at"]: r["uts"] for r in plays.where(fits.isNotNull()).groupBy(F.greatest(fits, "after").alias("at"))
-            .agg(F.max("uts").alias("uts")).collect()}
-    mark, marks = None, []
-    for i, (date, _) in enumerate(dates):
-        mark = max((x for x in (mark, best.get(i)) if x is not None), default=None)
+    arrived = m.play.select("uts", F.lit(None).cast("date").alias("run_date")).unionByName(batch.select("uts", "run_date"))
+    greatest: dict[dt.date | None, dict[int, int]] = {}
+    for r in (arrived.join(_intervals(spark, limits), F.floor(F.col("uts") / 86400) == F.col("day"), "left")
+              .withColumn("interval", _interval(limits)).where("interval IS NOT NULL")
+              .groupBy("run_date", "interval").agg(F.max("uts").alias("uts")).collect()):
+        greatest.setdefault(r["run_date"], {})[r["interval"]] = r["uts"]
+    held, marks = greatest.get(None, {}), []
+    for date, limit in dates:
+        mark = max((uts for uts in held.values() if uts <= limit), default=None)
         if mark is None:
             raise ValueError("the play fact offers no mark; load the archive first")
         marks.append((date, mark))
+        for interval, uts in greatest.get(date, {}).items():
+            if uts > mark:
+                held[interval] = max(uts, held.get(interval, uts))
     return spark.createDataFrame(marks, "run_date date, mark long")
 
 
+def _intervals(spark: SparkSession, limits: list[int]) -> DataFrame:
+    """For each day from the first limit to the last, how many limits lie before it, and those in it."""
+    by_day: dict[int, list[int]] = {}
+    for limit in limits:
+        by_day.setdefault(limit // 86400, []).append(limit)
+    days, seen = [], 0
+    for day in range(min(by_day), max(by_day) + 1) if by_day else ():
+        days.append((day, seen, by_day.get(day, [])))
+        seen += len(days[-1][2])
+    return spark.createDataFrame(days, "day long, seen int, limits array<long>")
+
+
+def _interval(limits: list[int]) -> Column:
+    """How many limits lie before a play; NULL after the last one."""
+    inside = F.col("seen") + F.size(F.filter("limits", lambda x: x < F.col("uts")))
+    first_day = limits[0] // 86400 if limits else 0
+    return F.when(F.col("uts") < first_day * 86400, 0).when(inside < len(limits), inside)
+
+
 def mark_filtered_runs(m: Model, batch: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
     """The rows of a sequence of run dates that the scheduled load takes (see :func:`run_marks`)."""
     return batch.join(run_marks(m, batch, fetched), "run_date").where(F.col("uts") > F.col("mark")).drop("mark")
@@ -258,22 +276,40 @@ def plays_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.mark").alias("newest_loaded"))
 
 
+def daily_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run date its mark and how many plays were delivered, newer than the mark, and new to the model.
+
+    Shows where the scheduled load leaves plays out. A date without plays has a row, too.
+    """
+    m = backfilled(spark, data_dir)
+    pages = read_table(spark, data_dir, "daily_pages")
+    daily = daily_batch(pages)
+    marks = materialize(run_marks(m, daily, fetch_times(pages)), "marks")
+    rows = M.keyed(daily).join(marks, "run_date").select("run_date", "uts", "tkey", "akey",
+                                                         (F.col("uts") > F.col("mark")).alias("newer"))
+    counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("delivered"), F.count_if("newer").alias("newer"))
+    key = ["uts", "tkey", "akey"]
+    added = (rows.where("newer").groupBy(*key).agg(F.min("run_date").alias("run_date"))
+             .join(M.keyed(play_rows(m)).select(*key), key, "left_anti")
+             .groupBy("run_date").agg(F.count(F.lit(1)).alias("added")))
+    return marks.join(counts, "run_date", "left").join(added, "run_date", "left").select(
+        "run_date", "mark", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("delivered", "newer", "added")])
+
+
 def incremental_play_load(spark: SparkSession, data_dir: str, root: str | None = None,
                           fail_on_audit: bool = False) -> DataFrame:
     """Backfill, then the daily runs in date order with the mark filter, then audit.
 
     Returns every play of the final model with its stored names. The audit undoes nothing:
-    failed checks are logged, or raised together when ``fail_on_audit``.
+    failed checks are logged, or raised together when ``fail_on_audit``. What can be counted
+    while plays are written isn't counted again.
     """
     store, m = build_backfill(spark, data_dir, root)
     pages = read_table(spark, data_dir, "daily_pages")
     batch = materialize(mark_filtered_runs(m, daily_batch(pages), fetch_times(pages)))
-    merged, new = M.merge_play_batch(m, batch)
-    new = materialize(new)
-    store.write_dims(merged.artist, merged.track, merged.hour)
-    store.append_plays(new)
+    store.write_changes(M.play_changes(m, batch))
     final = store.read()
-    report = Q.run_checks(Q.play_checks(batch, final, AUDIT_AS_OF))
+    report = Q.run_checks(Q.play_checks(batch, final, AUDIT_AS_OF, store.counted))
     if fail_on_audit:
         Q.enforce(report)
     failed = [r["check"] for r in report.where("NOT passed").collect()]
@@ -297,15 +333,11 @@ def land_raw_pages(spark: SparkSession, data_dir: str, root: str | None = None)
 def replay_run(store: ModelStore, batch: DataFrame) -> None:
     """Merge one run into a stored model without the mark filter (idempotent).
 
-    Dimensions are rewritten first; then only plays whose (uts, track) is not
+    Members are written first; then only plays whose (uts, track) is not
     stored yet are appended, so a replay after a stop completes the load and
     a second replay changes nothing.
     """
-    m = store.read()
-    merged, new = M.merge_play_batch(m, batch)
-    new = materialize(new)
-    store.write_dims(merged.artist, merged.track, merged.hour)
-    store.append_plays(new)
+    store.write_changes(M.play_changes(store.read(), batch))
 
 
 def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -319,12 +351,9 @@ def restart_play_load_after_stop(spark: SparkSession, data_dir: str, root: str |
     store, m = build_backfill(spark, data_dir, root)
     run = first_run_with_plays(read_table(spark, data_dir, "daily_pages"))
     # The stopped load: dimensions written, then only a prefix of the new plays.
-    merged, new = M.merge_play_batch(m, run)
-    new = materialize(new)
-    store.write_dims(merged.artist, merged.track, merged.hour)
-    half = new.agg(F.percentile_approx("uts", 0.5)).first()[0]
-    if half is not None:
-        store.append_plays(new.where(F.col("uts") <= half))
+    new = M.play_changes(m, run)
+    half = new.play.agg(F.percentile_approx("uts", 0.5)).first()[0] or 0
+    store.write_changes(new.with_(play=new.play.where(F.col("uts") <= half)))
     replay_run(store, run)
     return play_rows(store.read()).select("uts", "artist", "track")
 
@@ -493,6 +522,17 @@ _DUCK_ABOVE_MARKS = f"""
   WITH {_DUCK_MARKS}
   SELECT c.* FROM c JOIN k USING (run_date) WHERE c.uts > k.mark"""
 
+DAILY_LOAD_LEDGER_SQL = f"""
+WITH {_DUCK_MARKS},
+n AS (SELECT c.*, {duck_lower('track')} AS t, {duck_lower('artist')} AS a, uts > mark AS newer FROM c JOIN k USING (run_date)),
+g AS (SELECT run_date, count(*) AS delivered, count(*) FILTER (WHERE newer) AS newer FROM n GROUP BY 1),
+held AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a FROM ({_duck_clean_archive()})),
+f AS (SELECT uts, t, a, min(run_date) AS run_date FROM n WHERE newer GROUP BY 1, 2, 3),
+s AS (SELECT run_date, count(*) AS added FROM f ANTI JOIN held USING (uts, t, a) GROUP BY 1)
+SELECT run_date, mark, coalesce(delivered, 0) AS delivered, coalesce(newer, 0) AS newer, coalesce(added, 0) AS added
+FROM k LEFT JOIN g USING (run_date) LEFT JOIN s USING (run_date)
+"""
+
 PLAYS_LOST_TO_MARK_SQL = f"""
 WITH {_DUCK_MARKS},
 held AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a

@@ -1,7 +1,6 @@
 """Readers and writers at the edges: input tables, raw JSON pages, landing."""
 
 from playledger.sources.pages import (
-    PAGE_SCHEMA,
     TRACK_RECORD_SCHEMA,
     explode_page_records,
     parse_page_bodies,
@@ -9,6 +8,6 @@ from playledger.sources.pages import (
 from playledger.sources.tables import read_table
 
 __all__ = [
-    "PAGE_SCHEMA", "TRACK_RECORD_SCHEMA", "explode_page_records",
+    "TRACK_RECORD_SCHEMA", "explode_page_records",
     "parse_page_bodies", "read_table",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.sources.landing import RunAlreadyLanded
-from playledger.sources.store import child_path, list_dirs, list_files, move
+from playledger.sources.store import list_dirs, name_written_files
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +37,16 @@ def land_collections(spark: SparkSession, documents: DataFrame, root: str) -> No
     Tasks write below a staging folder. A run's documents then get their names,
     and its folder moves to its place in one step, so no reader sees half a run.
     """
-    runs = {r["run_id"] for r in documents.select("run_id").distinct().collect()}
-    taken = sorted(runs & set(list_dirs(spark, root)))
+    runs = sorted(r["run_id"] for r in documents.select("run_id").distinct().collect())
+    taken = sorted({*runs} & set(list_dirs(spark, root)))
     if taken:
-        raise RunAlreadyLanded(f"already landed in {root}: {', '.join(taken)}")
+        raise RunAlreadyLanded(taken, root)
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    numbers = {run: i for i, run in enumerate(sorted(runs))}
-    numbered = documents.join(spark.createDataFrame(list(numbers.items()), "run_id string, run int"), "run_id")
-    (numbered.select("run", "document", "value").repartition("run", "document")
+    # A run's own name would be escaped in a folder that Spark writes.
+    numbers = spark.createDataFrame([(run, i) for i, run in enumerate(runs)], "run_id string, run int")
+    (documents.join(numbers, "run_id").select("run", "document", "value").repartition("run", "document")
      .write.partitionBy("run", "document").text(staging))
-    for run, number in numbers.items():
-        folder = f"{staging}/run={number}"
-        for written in list_dirs(spark, folder):
-            (part,) = list_files(spark, f"{folder}/{written}")
-            move(spark, part, child_path(spark, f"{staging}/named={number}", written.removeprefix("document=")))
-        move(spark, f"{staging}/named={number}", child_path(spark, root, run))
+    name_written_files(spark, staging, "document", root, {str(i): run for i, run in enumerate(runs)})
 
 
 def _path_part(depth: int):

@@ -1,70 +1,89 @@
-"""Landing raw pages: one folder per run, one document per page.
+"""Landing raw pages: one folder per run, one JSON document per page.
 
-Pages are stored exactly as fetched (no parsing or validation, truncated
-bodies included) under ``root/run_date=<date>/run_id=<run>/page=<n>/``. A run
-whose folder already exists is refused and nothing is written. Reading back
-gives one row per landed document with its body byte for byte.
+Pages are stored exactly as fetched (no parsing or validation, truncated bodies
+included) as ``root/<run folder>/<page>.json``. A run may have any name: its folder is a
+hash of it, and the names themselves stand in a list beside the folders (``_runs``). The
+list is written first and a run's folder appears in one step, so a run has landed exactly
+when its folder exists. A run that has landed is refused and nothing is written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.sources.store import list_dirs
+from playledger.sources.store import list_dirs, name_written_files, path_exists
 
-_PATH_RE = r"run_date=([^/]+)/run_id=([^/]+)/page=([0-9]+)/"
+_RUNS = "run_id string, run_date date, folder string"
 
 
 class RunAlreadyLanded(FileExistsError):
-    """Raised when a run's folder already exists in the landing area."""
+    """Raised when runs are offered again; ``runs`` has their names."""
+
+    def __init__(self, runs: list[str], root: str):
+        self.runs = runs
+        super().__init__(f"already landed in {root}: {', '.join(runs)}")
+
+
+def _folder(run_id: str = "run_id"):
+    return F.sha2(F.col(run_id), 256)
+
+
+def run_names(spark: SparkSession, root: str) -> DataFrame:
+    """The list of runs (run_id, run_date, folder); runs whose landing stopped may be in it."""
+    if not path_exists(spark, f"{root}/_runs"):
+        return spark.createDataFrame([], _RUNS)
+    # A name is written again when a stopped landing is repeated.
+    return spark.read.schema(_RUNS).parquet(f"{root}/_runs").groupBy("run_id", "folder").agg(
+        F.max("run_date").alias("run_date"))
 
 
-def landed_runs(spark: SparkSession, root: str) -> set[str]:
-    """Run ids already landed below ``root`` (from the folder listing)."""
-    out = set()
-    for d in list_dirs(spark, root):
-        if d.startswith("run_date="):
-            out.update(x[len("run_id="):] for x in list_dirs(spark, f"{root}/{d}") if x.startswith("run_id="))
-    return out
+def landed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that have landed below ``root`` (run_id, run_date, folder)."""
+    folders = [(d,) for d in list_dirs(spark, root) if not d.startswith("_")]
+    return run_names(spark, root).join(spark.createDataFrame(folders, "folder string"), "folder", "left_semi")
 
 
 def land_pages(pages: DataFrame, root: str) -> None:
     """Store pages (run_id, run_date, page, body) as one document per distinct page.
 
-    Fails without writing when any run of ``pages`` is already landed. Each
-    page's copies are identical, so one copy is kept. Every page is written by
-    exactly one task, giving one file per page.
+    Fails without writing when any run of ``pages`` has landed before, naming all that
+    have. Each page's copies are identical, so one copy is kept.
     """
     spark = pages.sparkSession
-    existing = landed_runs(spark, root)
-    if existing:
-        landed = spark.createDataFrame([(r,) for r in sorted(existing)], "run_id string")
-        clash = pages.select("run_id").join(landed, "run_id", "left_semi").limit(1).collect()
-        if clash:
-            raise RunAlreadyLanded(f"run {clash[0]['run_id']} is already landed in {root}")
-    docs = pages.dropDuplicates(["run_id", "page"]).select(
-        F.col("body").alias("value"), F.col("run_date").cast("string").alias("run_date"), "run_id",
-        F.col("page").cast("string").alias("page"))
-    (docs.repartition("run_id", "page").write.mode("append")
-     .partitionBy("run_date", "run_id", "page").text(root))
-
-
-def parse_landed(docs: DataFrame) -> DataFrame:
+    runs = pages.groupBy("run_id").agg(F.min("run_date").alias("run_date")).withColumn("folder", _folder())
+    again = runs.join(landed_runs(spark, root), "folder", "left_semi").orderBy("run_id").collect()
+    if again:
+        raise RunAlreadyLanded([r["run_id"] for r in again], root)
+    runs.select("run_id", "run_date", "folder").write.mode("append").parquet(f"{root}/_runs")
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    (pages.dropDuplicates(["run_id", "page"])
+     .select(F.col("body").alias("value"), _folder().alias("folder"), F.format_string("%d.json", "page").alias("page"))
+     .repartition("folder", "page").write.partitionBy("folder", "page").text(staging))
+    name_written_files(spark, staging, "page", root)
+
+
+def parse_landed(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Landed documents (``value``, ``_path``) to (run_date, run_id, page, body)."""
-    path = F.col("_path")
+    parts = F.split(F.col("_path"), "/")
     # The text sink ends every document with one newline; remove exactly that.
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return docs.select(
-        F.regexp_extract(path, _PATH_RE, 1).cast("date").alias("run_date"),
-        F.regexp_extract(path, _PATH_RE, 2).alias("run_id"),
-        F.regexp_extract(path, _PATH_RE, 3).cast("int").alias("page"),
-        body.alias("body"))
+        F.element_at(parts, -2).alias("folder"),
+        F.regexp_extract(F.element_at(parts, -1), r"^(-?[0-9]+)\.json$", 1).cast("int").alias("page"),
+        body.alias("body")).join(runs, "folder").select("run_date", "run_id", "page", "body")
 
 
 def read_landed(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Landed documents (run_date, run_id, page, body): all runs, or one run's folder."""
-    path = root if run_id is None else f"{root}/run_date=*/run_id={run_id}"
-    raw = (spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
+    """Landed documents (run_date, run_id, page, body): all runs, or the one of that name."""
+    runs = landed_runs(spark, root)
+    if run_id is not None:
+        runs = runs.where(F.col("run_id") == F.lit(run_id))
+    folders = [f"{root}/{r['folder']}" for r in runs.select("folder").collect()] if run_id is not None else [f"{root}/*"]
+    if not folders or runs.isEmpty():
+        return spark.createDataFrame([], "run_date date, run_id string, page int, body string")
+    raw = (spark.read.text([f"{f}/*.json" for f in folders], wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("_path")))
-    return parse_landed(raw)
+    return parse_landed(raw, runs)

@@ -2,9 +2,7 @@
 
 A page body is ``{"recenttracks": {"track": ..., "@attr": {...}}}``. The
 ``track`` field is a list of records, a lone object when the page holds one
-record, or ``[]``. Declaring it as an array would silently turn a lone object
-into NULL, so it is read as raw JSON text first and parsed by its first
-character. Bodies that are not valid JSON (for example truncated ones) are
+record, or ``[]``. Bodies that are not valid JSON (for example truncated ones) are
 flagged instead of being half-read.
 """
 
@@ -36,34 +34,17 @@ TRACK_RECORD_SCHEMA = T.StructType([
     ])),
 ])
 
-_CORRUPT = "_unparsed"
-
-# The page envelope; ``track`` stays raw JSON text (list or lone object).
-PAGE_SCHEMA = T.StructType([
-    T.StructField("recenttracks", T.StructType([
-        T.StructField("track", T.StringType()),
-        T.StructField("@attr", T.StructType([
-            T.StructField("user", T.StringType()),
-            T.StructField("page", T.StringType()),
-            T.StructField("perPage", T.StringType()),
-            T.StructField("totalPages", T.StringType()),
-            T.StructField("total", T.StringType()),
-        ])),
-    ])),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_RECORD = TRACK_RECORD_SCHEMA.simpleString().replace("#text", "`#text`").replace("@attr", "`@attr`")
+# The page envelope; ``track`` is a list of records or a lone one.
+_PAGE = "struct<track: variant, `@attr`: struct<totalPages: string, total: string>>"
 
 
-def _records_of(track_text: Column) -> Column:
-    """Array of records from the raw ``track`` text: list, lone object or none."""
-    head = F.substring(F.ltrim(track_text), 1, 1)
-    as_list = F.from_json(track_text, T.ArrayType(TRACK_RECORD_SCHEMA))
-    as_one = F.array(F.from_json(track_text, TRACK_RECORD_SCHEMA))
-    return (F.when(head == "[", as_list)
-            .when(head == "{", as_one)
-            .otherwise(F.array().cast(T.ArrayType(TRACK_RECORD_SCHEMA))))
+def _records_of(track: Column) -> Column:
+    """The records of a page's ``track`` field: a list, a lone object or none."""
+    listed = F.try_variant_get(track, "$", "array<variant>")
+    one = F.when(F.try_variant_get(track, "$", _RECORD).isNotNull(), F.array(track))
+    return F.transform(F.coalesce(listed, one, F.array().cast("array<variant>")),
+                       lambda x: F.try_variant_get(x, "$", _RECORD))
 
 
 def parse_page_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -72,29 +53,26 @@ def parse_page_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
     ``stated_pages`` and ``stated_records`` are the run's totals as the page gives them.
 
     Unreadable bodies get ``readable = false`` and an empty record list, so they
-    can be counted apart and never yield rows.
+    can be counted apart and never yield rows. An object that names a field twice is
+    unreadable. Each body is parsed once, into a VARIANT that all columns are read from.
     """
     # As the one element of a list, a body with anything after its document is malformed.
-    docs = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(PAGE_SCHEMA), _JSON_OPTS)
-    parsed = pages.withColumn("_docs", docs)
-    parsed = parsed.withColumn("_env", F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0)))).drop("_docs")
-    readable = F.col(f"_env.{_CORRUPT}").isNull() & F.col("_env.recenttracks").isNotNull()
-    stated = F.col("_env.recenttracks.@attr")
-    recs = F.when(readable, F.coalesce(
-        _records_of(F.col("_env.recenttracks.track")),
-        F.array().cast(T.ArrayType(TRACK_RECORD_SCHEMA))))
+    docs = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    # Exploding a list of one keeps the optimizer from parsing again for every column.
+    parsed = pages.select("*", F.explode(F.array(docs)).alias("_docs"))
+    only = F.try_variant_get("_docs", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_page", F.when(only, F.try_variant_get("_docs", "$[0].recenttracks", _PAGE)))
     return (parsed
-            .withColumn("readable", readable)
-            .withColumn("stated_pages", F.when(readable, stated["totalPages"].try_cast("int")))
-            .withColumn("stated_records", F.when(readable, stated["total"].try_cast("bigint")))
-            .withColumn("records", F.when(readable, recs)
-                        .otherwise(F.array().cast(T.ArrayType(TRACK_RECORD_SCHEMA))))
-            .drop("_env"))
+            .withColumn("readable", F.col("_page").isNotNull())
+            .withColumn("stated_pages", F.col("_page.@attr.totalPages").try_cast("int"))
+            .withColumn("stated_records", F.col("_page.@attr.total").try_cast("bigint"))
+            .withColumn("records", _records_of(F.col("_page.track")))
+            .drop("_docs", "_page"))
 
 
-def explode_page_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per record of readable pages, with its 0-based index ``idx``."""
-    return parsed.select(*keep, F.posexplode("records").alias("idx", "rec"))
+def explode_page_records(parsed: DataFrame, keep: list[str], outer: bool = False) -> DataFrame:
+    """One row per record, with its 0-based index ``idx``; ``outer`` gives pages without records a row, too."""
+    return parsed.select(*keep, (F.posexplode_outer if outer else F.posexplode)("records").alias("idx", "rec"))
 
 
 def flat_record_columns(rec: str = "rec") -> dict[str, Column]:

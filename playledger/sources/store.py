@@ -3,8 +3,10 @@
 Parquet folders cannot be updated in place, and a table being read cannot be
 overwritten, so:
 
-- dimensions are written as numbered versions (``artist/v=000003``); readers
-  take the newest version whose three dimensions are all complete;
+- dimensions are written as numbered versions: a whole table (``artist/full/v=000001``)
+  or only the rows that a load added or changed (``artist/changes/v=000002``). Readers take
+  the newest whole table and the changes since, up to the newest version that is complete
+  for all three dimensions. After COMPACT_AFTER changes a load also writes whole tables;
 - the play fact is append-only, partitioned by year, and the chart fact is
   append-only, partitioned by snapshot date.
 
@@ -15,14 +17,17 @@ skip keys already present.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playledger.functions.time import epoch_to_ts
 from playledger.model import SCHEMAS, Model, conform
 
-DIMS = ("artist", "track", "hour")
+DIMS = {"artist": "artist_id", "track": "track_id", "hour": "hour_id"}
+COMPACT_AFTER = 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,32 +71,67 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def name_written_files(spark: SparkSession, staging: str, by: str, target: str,
+                       names: dict[str, str] | None = None) -> None:
+    """Give files written by partition the names of their partitions.
+
+    The one file in ``staging/<folder column>=X/<by>=Y`` becomes ``target/X/Y``, or
+    ``target/names[X]/Y``. A folder moves to its place in one step once all its files have
+    their names, so no reader sees half of it. Many folders are named at a time.
+    """
+    def name(folder: str) -> None:
+        value = folder.partition("=")[2]
+        for written in list_dirs(spark, f"{staging}/{folder}"):
+            (part,) = list_files(spark, f"{staging}/{folder}/{written}")
+            move(spark, part, child_path(spark, f"{staging}/_named/{value}", written.removeprefix(f"{by}=")))
+        move(spark, f"{staging}/_named/{value}", child_path(spark, target, names[value] if names else value))
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(name, [d for d in list_dirs(spark, staging) if not d.startswith("_")]))
+
+
 class ModelStore:
-    """The model's folders below one root (a shared, cluster-visible path)."""
+    """The model's folders below one root (a shared, cluster-visible path).
+
+    ``counts`` are aggregates to take of all plays while they are written. ``counted`` has
+    their sums, or None if the store held plays before, which then must be read to be counted.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, counts: dict[str, Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.counts = counts or {}
+        known = self.counts and not path_exists(spark, f"{self.root}/play")
+        self.counted = dict.fromkeys(self.counts, 0) if known else None
 
-    def _dim_versions(self, name: str) -> set[int]:
-        out = set()
-        for d in list_dirs(self.spark, f"{self.root}/{name}"):
-            if d.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/{d}/_SUCCESS"):
-                out.add(int(d[2:]))
-        return out
+    def _versions(self, name: str, kind: str) -> set[int]:
+        folder = f"{self.root}/{name}/{kind}"
+        return {int(d[2:]) for d in list_dirs(self.spark, folder)
+                if d.startswith("v=") and path_exists(self.spark, f"{folder}/{d}/_SUCCESS")}
+
+    def _complete(self, kind: str) -> set[int]:
+        return set.intersection(*[self._versions(n, kind) for n in DIMS])
 
     def version(self) -> int | None:
         """Newest version complete for all dimensions, or None for an empty store."""
-        common = set.intersection(*[self._dim_versions(n) for n in DIMS])
-        return max(common) if common else None
+        return max(self._complete("full") | self._complete("changes"), default=None)
+
+    def _read_dim(self, name: str, full: int | None, changes: list[int]) -> DataFrame:
+        read, key, folder = self.spark.read.schema(SCHEMAS[name]), DIMS[name], f"{self.root}/{name}"
+        rows = read.parquet(f"{folder}/full/v={full:06d}") if full else self.spark.createDataFrame([], SCHEMAS[name])
+        if not changes:
+            return rows
+        versioned = self.spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("v", T.IntegerType())]))
+        latest = (versioned.option("basePath", f"{folder}/changes")
+                  .parquet(*[f"{folder}/changes/v={v:06d}" for v in changes])
+                  .groupBy(key).agg(F.max_by(F.struct(*rows.columns), "v").alias("r")).select("r.*"))
+        return rows.join(latest.select(key), key, "left_anti").select(*rows.columns).unionByName(latest)
 
     def read(self) -> Model:
-        v = self.version()
         spark = self.spark
-        if v is None:
-            dims = {n: spark.createDataFrame([], SCHEMAS[n]) for n in DIMS}
-        else:
-            dims = {n: conform(spark.read.parquet(f"{self.root}/{n}/v={v:06d}"), n) for n in DIMS}
+        full = max(self._complete("full"), default=None)
+        changes = sorted(v for v in self._complete("changes") if v > (full or 0))
+        dims = {n: self._read_dim(n, full, changes) for n in DIMS}
         play_schema = T.StructType([*SCHEMAS["play"].fields, T.StructField("year", T.IntegerType())])
         # The play fact keeps its year partition column so that filters on it
         # prune whole folders (see operators.merge.append_plays).
@@ -102,16 +142,32 @@ class ModelStore:
                  if path_exists(spark, f"{self.root}/chart") else spark.createDataFrame([], SCHEMAS["chart"]))
         return Model(play=play, chart=chart, **dims)
 
-    def write_dims(self, artist: DataFrame, track: DataFrame, hour: DataFrame) -> int:
-        """Write a new dimension version (never over the one being read)."""
+    def _write(self, kind: str, tables: dict[str, DataFrame]) -> int:
         v = (self.version() or 0) + 1
-        for name, df in (("artist", artist), ("track", track), ("hour", hour)):
-            conform(df, name).write.mode("overwrite").parquet(f"{self.root}/{name}/v={v:06d}")
+        for name, df in tables.items():
+            conform(df, name).write.mode("overwrite").parquet(f"{self.root}/{name}/{kind}/v={v:06d}")
         return v
 
+    def write_dims(self, artist: DataFrame, track: DataFrame, hour: DataFrame) -> int:
+        """Write whole dimensions as a new version (never over the one being read)."""
+        return self._write("full", {"artist": artist, "track": track, "hour": hour})
+
+    def write_changes(self, changed: Model) -> None:
+        """Add the new and changed rows of a load: members first, plays last."""
+        v = self._write("changes", {n: getattr(changed, n) for n in DIMS})
+        if v - max(self._complete("full"), default=0) > COMPACT_AFTER:
+            m = self.read()
+            self.write_dims(m.artist, m.track, m.hour)
+        self.append_plays(changed.play)
+
     def append_plays(self, plays: DataFrame) -> None:
-        (conform(plays, "play").withColumn("year", F.year(epoch_to_ts("uts")))
+        rows, seen = conform(plays, "play"), Observation()
+        if self.counted is not None:
+            rows = rows.observe(seen, *[c.alias(name) for name, c in self.counts.items()])
+        (rows.withColumn("year", F.year(epoch_to_ts("uts")))
          .write.mode("append").partitionBy("year").parquet(f"{self.root}/play"))
+        if self.counted is not None:
+            self.counted = {name: n + seen.get[name] for name, n in self.counted.items()}
 
     def append_chart(self, rows: DataFrame) -> None:
         conform(rows, "chart").repartition("snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(f"{self.root}/chart")

@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.keys import business_key
+from playledger.functions.time import epoch_to_ts
 from playledger.model import SCHEMAS
 from playledger.operators import merge as M
 from playledger.operators import normalize as N
 from playledger.operators.sequence import with_arrival_seq
 from playledger.session import materialize
-from playledger.sources.landing import parse_landed
+from playledger.sources.landing import parse_landed, run_names
 from playledger.sources.store import ModelStore, path_exists
 
 log = logging.getLogger(__name__)
@@ -21,40 +23,36 @@ log = logging.getLogger(__name__)
 def landed_page_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     """A stream of landed page documents (value, _path), oldest files first."""
     return (spark.readStream.format("text").option("wholetext", True)
-            .option("pathGlobFilter", "part-*").option("recursiveFileLookup", True)
-            .schema("value string").load(landing_root)
+            .schema("value string").load(f"{landing_root}/*/*.json")
             .select("value", F.col("_metadata.file_path").alias("_path")))
 
 
-def merge_landed_batch(store: ModelStore):
+def merge_landed_batch(store: ModelStore, landing_root: str):
     """foreachBatch function: merge one micro-batch of landed pages into the model.
 
     Runs are cleaned (a run with an unreadable page yields nothing), ordered
     by (run_date, run_id, page, position), and merged without a mark filter:
     new artist and track keys inserted, blank mbids and albums filled by the
     first non-blank value, plays added when their (uts, track) is new.
-    Dimensions are written before facts; a replay of the batch is idempotent.
+    Dimensions are written before facts; a replay of the batch is idempotent. Only
+    members that the batch names are written.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        pages = parse_landed(batch)
+        pages = parse_landed(batch, run_names(batch.sparkSession, landing_root))
         for failed in N.failed_runs(pages).collect():
             log.warning("daily run %s left out: %d unreadable pages", failed["run_id"], failed["bad_pages"])
         clean = materialize(N.clean_daily(pages), "daily-clean")
         rows = materialize(with_arrival_seq(clean, ["run_date", "run_id"], "page", "pos"))
         if rows.isEmpty():
             return
-        m = store.read()
-        merged, new = M.merge_play_batch(m, rows)
-        new = materialize(new)
-        store.write_dims(merged.artist, merged.track, merged.hour)
-        store.append_plays(new)
+        store.write_changes(M.play_changes(store.read(), rows))
     return run
 
 
 def process_landed_runs(spark: SparkSession, landing_root: str, store: ModelStore, checkpoint: str) -> None:
     """Process every run landed since the last call, then stop."""
     q = (landed_page_stream(spark, landing_root).writeStream
-         .foreachBatch(merge_landed_batch(store))
+         .foreachBatch(merge_landed_batch(store, landing_root))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -76,57 +74,31 @@ def play_event_stream(spark: SparkSession, store: ModelStore) -> DataFrame:
             .option("pathGlobFilter", "*.parquet").parquet(f"{store.root}/play"))
 
 
-def monthly_counts_batch(store: ModelStore, counts_root: str):
-    """foreachBatch function: add a batch of new plays to the running monthly counts.
+def update_monthly_counts(spark: SparkSession, store: ModelStore, counts_root: str, checkpoint: str) -> None:
+    """Fold every play appended since the last call into the running counts.
 
-    Counts are kept per (year, month of UTC uts, lower-case artist) in a
-    version per batch id: version n = version n-1 + this batch, so replaying
-    batch n rewrites the same version and changes nothing. A play's artist
-    never changes, and dimensions are written before facts, so the latest
-    dimensions always resolve a new play.
+    Counts per (year, month of UTC uts, lower-case artist) live in the stream's state. Each
+    batch writes only the counts that it changed, below its own number, so a repeated batch
+    replaces its own rows. A play's artist never changes, and dimensions are written before
+    facts, so the dimensions read at the start resolve every play there is.
     """
-    from playledger.functions.time import epoch_to_ts
-    from playledger.functions.keys import business_key
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        m = store.read()
-        ts = epoch_to_ts("uts")
-        delta = (batch.join(m.track.select("track_id", "artist_id"), "track_id")
-                 .join(m.artist.select("artist_id", business_key("name").alias("artist_key")), "artist_id")
-                 .groupBy(F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
-                          "artist_key")
-                 .agg(F.count(F.lit(1)).alias("plays")))
-        prev = _previous_version(spark, counts_root, batch_id)
-        if prev is not None:
-            delta = delta.unionByName(spark.read.parquet(prev))
-        total = delta.groupBy("year", "month", "artist_key").agg(F.sum("plays").cast("bigint").alias("plays"))
-        total.write.mode("overwrite").parquet(f"{counts_root}/v={batch_id:06d}")
-    return run
-
-
-def _previous_version(spark: SparkSession, counts_root: str, batch_id: int) -> str | None:
-    """The newest complete counts version written by an earlier batch."""
-    from playledger.sources.store import list_dirs
-    done = [int(d[2:]) for d in list_dirs(spark, counts_root)
-            if d.startswith("v=") and int(d[2:]) < batch_id
-            and path_exists(spark, f"{counts_root}/{d}/_SUCCESS")]
-    return f"{counts_root}/v={max(done):06d}" if done else None
-
-
-def update_monthly_counts(spark: SparkSession, store: ModelStore, counts_root: str, checkpoint: str) -> None:
-    """Fold every play appended since the last call into the running counts."""
-    q = (play_event_stream(spark, store).writeStream
-         .foreachBatch(monthly_counts_batch(store, counts_root))
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
+
+    m, ts = store.read(), epoch_to_ts("uts")
+    counts = (play_event_stream(spark, store).join(m.track.select("track_id", "artist_id"), "track_id")
+              .join(m.artist.select("artist_id", business_key("name").alias("artist_key")), "artist_id")
+              .groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "artist_key")
+              .agg(F.count(F.lit(1)).alias("plays")))
+    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    from playledger.sources.store import list_dirs
-    versions = sorted(d for d in list_dirs(spark, counts_root)
-                      if d.startswith("v=") and path_exists(spark, f"{counts_root}/{d}/_SUCCESS"))
-    if not versions:
-        return spark.createDataFrame([], "year int, month int, artist_key string, plays bigint")
-    return spark.read.parquet(f"{counts_root}/{versions[-1]}")
+    """The newest count of each year, month and artist."""
+    schema = "year int, month int, artist_key string, plays bigint"
+    if not path_exists(spark, counts_root):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(f"{schema}, batch bigint").parquet(counts_root)
+            .groupBy("year", "month", "artist_key").agg(F.max_by("plays", "batch").alias("plays")))

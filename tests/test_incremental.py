@@ -1,6 +1,7 @@
 """The scheduled load's mark rule and the weekly chart load."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def test_mark_filter_equals_run_by_run(spark):
     assert got == sorted(expect) == [150, 160, 170]
 
 
+def test_late_fetches_move_no_other_mark(spark):
+    """Marks equal those of a plain loop over the dates, also when a date was fetched after its successors."""
+    rng = random.Random(4)
+    for _ in range(6):
+        held = {rng.randrange(0, 8 * 86400) for _ in range(5)} | {3, 99 * 86400}
+        m = empty_model(spark)
+        m = m.with_(play=spark.createDataFrame([(u, u, 0) for u in held], m.play.schema))
+        rows = [(f"2026-01-{d:02}", f"r{d}", rng.randrange(0, 12 * 86400), f"t{k}", "X") for d in range(1, 9) for k in range(4)]
+        fetched = {f"2026-01-{d:02}": rng.choice([d, d, 9, 2]) * 86400 + rng.randrange(5) for d in range(1, 9)}
+        times = spark.createDataFrame([(dt.date.fromisoformat(d), f) for d, f in fetched.items()], "run_date date, fetched long")
+        want = {}
+        for day, limit in sorted(fetched.items()):
+            want[day] = max(u for u in held if u <= limit)
+            held |= {u for d, _, u, _, _ in rows if d == day and u > want[day]}
+        assert {str(r.run_date): r.mark for r in loads.run_marks(m, runs_batch(spark, rows), times).collect()} == want
+
+
 def test_empty_fact_is_an_error(spark):
     with pytest.raises(ValueError):
         loads.mark_filtered_runs(empty_model(spark), runs_batch(spark, [("2026-01-01", "r1", 1, "a", "X")]))

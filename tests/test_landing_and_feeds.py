@@ -7,7 +7,7 @@ import pytest
 from playledger.functions.time import epoch_status, parse_epoch
 from playledger.operators import charts as C
 from playledger.plans import consolidation
-from playledger.sources.landing import land_pages, read_landed
+from playledger.sources.landing import RunAlreadyLanded, land_pages, read_landed
 
 DAY = dt.date(2026, 1, 5)
 LISTS = ("run_id string, collected_on date, fetched_at timestamp, kind string, time_range string, "
@@ -24,6 +24,23 @@ def test_bodies_come_back_byte_for_byte(spark, tmp_path):
     assert {r.page: r.body for r in read_landed(spark, str(tmp_path / "l")).collect()} == dict(enumerate(bodies))
 
 
+def test_runs_land_under_any_name(spark, tmp_path):
+    root, schema = str(tmp_path / "l"), "run_id string, run_date date, page int, body string"
+    names = ["2026-01-05T06:00:00+00:00", "2026-01-05T06%3A00%3A00+00%3A00", "a b", "a+b", "A b", "x/../y", "ночь " * 40, "_r", ""]
+    pages = spark.createDataFrame([(n, DAY, p, f"{i} {p}") for i, n in enumerate(names) for p in (1, 12)], schema)
+    land_pages(pages, root)
+    want = {(n, p): f"{i} {p}" for i, n in enumerate(names) for p in (1, 12)}
+    assert {(r.run_id, r.page): r.body for r in read_landed(spark, root).collect()} == want
+    assert [r.body for r in read_landed(spark, root, "a+b").orderBy("page").collect()] == ["3 1", "3 12"]
+    assert read_landed(spark, root, "unknown").count() == 0
+    assert {f.name for f in (tmp_path / "l").glob("*/*.json")} == {"1.json", "12.json"}
+    offered = spark.createDataFrame([(n, DAY, 1, "other") for n in ("new", "a b", names[1])], schema)
+    with pytest.raises(RunAlreadyLanded) as refused:
+        land_pages(offered, root)
+    assert refused.value.runs == [names[1], "a b"]
+    assert {(r.run_id, r.page): r.body for r in read_landed(spark, root).collect()} == want
+
+
 def test_epoch_takes_digits_only(spark):
     df = spark.createDataFrame([("1603188238\n",), ("1603188238",)], "t string")
     assert [tuple(r) for r in df.select(epoch_status("t"), parse_epoch("t")).collect()] == [

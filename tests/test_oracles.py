@@ -40,6 +40,7 @@ CASES = [
     (charts.read_collection_documents, charts.READ_COLLECTION_DOCUMENTS_SQL),
     (rebuild.full_rebuild_from_raw, rebuild.FULL_REBUILD_FROM_RAW_SQL),
     (loads.plays_lost_to_mark, loads.PLAYS_LOST_TO_MARK_SQL),
+    (loads.daily_load_ledger, loads.DAILY_LOAD_LEDGER_SQL),
     (cleaning.clean_backfill_archive, cleaning.CLEAN_BACKFILL_ARCHIVE_SQL),
     (cleaning.dedup_plays, cleaning.DEDUP_PLAYS_SQL),
     (cleaning.first_row_per_key, cleaning.FIRST_ROW_PER_KEY_SQL),

@@ -59,7 +59,7 @@ def test_restart_after_stop_equals_single_load(spark, small_dir):
     pairs = [(r.uts, r.track.lower(), r.artist.lower()) for r in restarted]
     assert len(pairs) == len(set(pairs))
     m = M.backfill_model(loads.archive_clean(spark, small_dir))
-    run = loads.first_run_batch(read_table(spark, small_dir, "daily_pages"))
+    run = loads.first_run_with_plays(read_table(spark, small_dir, "daily_pages"))
     once, _ = M.merge_play_batch(m, run)
     expect = loads.play_rows(once).select("uts", "artist", "track").collect()
     assert bag(restarted) == bag(expect)
