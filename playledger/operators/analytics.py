@@ -259,8 +259,8 @@ def chart_agreement(m: Model) -> DataFrame:
     """Per artist chart, how many of its artists were played, and were among the most played.
 
     A chart of n artists is held against the n most-played artists of the window that
-    ends where its snapshot date begins. Plays meet the windows as counts per artist and
-    day, by an equi-join on the day, so no play is compared with a range of dates.
+    ends where its snapshot date begins. Its plays are the difference of the artist's running
+    totals at both ends, so a day with plays costs the same however many windows cover it.
     """
     charts = (m.chart.where((F.col("kind") == "artist") & F.col("artist_id").isNotNull()
                             & F.col("time_range").isin(*RANGE_ORDER))
@@ -268,15 +268,23 @@ def chart_agreement(m: Model) -> DataFrame:
     charts = materialize(charts, "artist-charts")
     sizes = charts.groupBy("snapshot_date", "time_range").agg(F.count(F.lit(1)).alias("charted"))
     longest = sizes.agg(F.max("charted")).first()[0] or 0
-    days = sizes.select("snapshot_date", "time_range", "charted", F.explode(F.sequence(
-        F.unix_date(window_start_date("snapshot_date", "time_range")),
-        F.unix_date("snapshot_date") - 1)).alias("day"))
     artists = m.artist.select("artist_id", business_key("name").alias("akey"))
     daily = (m.play.groupBy("track_id", F.floor(F.col("uts") / 86400).alias("day")).agg(F.count(F.lit(1)).alias("n"))
              .join(m.track.select("track_id", "artist_id"), "track_id")
              .groupBy("artist_id", "day").agg(F.sum("n").alias("n")).join(artists, "artist_id"))
-    played = (daily.join(days, "day").groupBy("snapshot_date", "time_range", "charted", "artist_id", "akey")
-              .agg(F.sum("n").alias("plays")))
+    # An artist's total up to each day; it holds until the artist's next day with plays.
+    days = Window.partitionBy("artist_id").orderBy("day")
+    totals = materialize(daily.select("artist_id", "akey", "day", F.sum("n").over(days).alias("total"),
+                                      F.lead("day", 1, 1 << 40).over(days).alias("next")), "running-totals")
+    # Both ends of a window look totals up: the plays in it are the difference.
+    ends = sizes.select("snapshot_date", "time_range", "charted", F.inline(F.array(
+        F.struct(F.unix_date("snapshot_date").alias("edge"), F.lit(1).alias("sign")),
+        F.struct(F.unix_date(window_start_date("snapshot_date", "time_range")).alias("edge"), F.lit(-1).alias("sign")))))
+    at = [r["edge"] for r in ends.select("edge").distinct().collect()]
+    inside = F.filter(F.lit(at) if at else F.array().cast("array<int>"), lambda e: (e > F.col("day")) & (e <= F.col("next")))
+    known = totals.select("artist_id", "akey", "total", F.explode(inside).alias("edge"))
+    played = (known.join(ends, "edge").groupBy("snapshot_date", "time_range", "charted", "artist_id", "akey")
+              .agg(F.sum(F.col("sign") * F.col("total")).alias("plays")).where("plays > 0"))
     played = materialize(played, "window-plays")
     # Cut by the longest chart first: Spark then keeps that many rows a task before the shuffle.
     top = top_per_group(played, ["snapshot_date", "time_range"], [F.col("plays").desc(), F.col("akey"), F.col("artist_id")],

@@ -119,6 +119,16 @@ def backfill_model(clean: DataFrame) -> Model:
     return backfill_missing(empty_model(clean.sparkSession), clean)
 
 
+def missing_artists(artist: DataFrame, clean: DataFrame) -> DataFrame:
+    """New artist rows, with ``akey``, for the keys that ``artist`` lacks, numbered on from its largest id."""
+    first = keyed(clean).groupBy("akey").agg(F.min_by(F.struct("artist", "artist_mbid"), "seq").alias("f"),
+                                             F.min("seq").alias("_first"))
+    new = first.join(artist.select(business_key("name").alias("akey")), "akey", "left_anti")
+    return _ids_by_first_row(new, "_first").select(
+        (F.col("_id") + max_id(artist, "artist_id")).alias("artist_id"), F.col("f.artist").alias("name"),
+        F.col("f.artist_mbid").alias("mbid"), F.lit(None).cast("string").alias("ext_artist_id"), "akey")
+
+
 def backfill_missing(m: Model, clean: DataFrame) -> Model:
     """What a whole-history load adds to a model that holds all, some or none of it.
 
@@ -126,13 +136,8 @@ def backfill_missing(m: Model, clean: DataFrame) -> Model:
     follow the stored ones.
     """
     k = keyed(clean)
+    artist = materialize(missing_artists(m.artist, clean), "artists")
     stored = m.artist.select(business_key("name").alias("akey"), "artist_id")
-    first_a = k.groupBy("akey").agg(F.min_by(F.struct("artist", "artist_mbid"), "seq").alias("f"),
-                                    F.min("seq").alias("_first")).join(stored, "akey", "left_anti")
-    artist = _ids_by_first_row(first_a, "_first").select(
-        (F.col("_id") + max_id(m.artist, "artist_id")).alias("artist_id"), F.col("f.artist").alias("name"),
-        F.col("f.artist_mbid").alias("mbid"), F.lit(None).cast("string").alias("ext_artist_id"), "akey")
-    artist = materialize(artist, "artists")
     ids = stored.unionByName(artist.select("akey", "artist_id"))
     stored_tracks = m.track.select(business_key("name").alias("tkey"), "artist_id", "track_id")
     first_t = (k.groupBy("tkey", "akey").agg(F.min_by(F.struct("track", "album"), "seq").alias("f"),

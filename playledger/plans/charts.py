@@ -204,8 +204,8 @@ def library_model(m: Model, saved_pages: DataFrame) -> Model:
     items = library_items_seq(saved_pages)
     batch = items.select(F.col("track"), F.col("artist"), F.lit(None).cast("string").alias("artist_mbid"),
                          F.lit(None).cast("string").alias("album"), "seq")
-    artist = M.upsert_artists(m.artist, batch)
-    track = M.upsert_tracks(m.track, artist, batch)
+    artist = materialize(M.upsert_artists(m.artist, batch), "artists")
+    track = materialize(M.upsert_tracks(m.track, artist, batch), "tracks")
     track = C.sync_library(track, artist, C.last_library(items, saved_pages))
     return m.with_(artist=artist, track=track)
 
@@ -282,8 +282,8 @@ def chart_model(m: Model, feed: DataFrame) -> tuple[Model, DataFrame]:
 
     Returns the model (chart fact included) and the appended chart rows.
     """
-    artist = C.enrich_artists(m.artist, feed)
-    track = C.enrich_tracks(m.track, artist, feed)
+    artist = materialize(C.enrich_artists(m.artist, feed), "artists")
+    track = materialize(C.enrich_tracks(m.track, artist, feed), "tracks")
     charts = feed.where(F.col("kind") != "library")
     rows = C.chart_fact_rows(C.chart_positions(charts), artist, track)
     new = C.append_chart(m.chart, rows)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from playledger.model import Model, read_warehouse
 from playledger.operators import consolidate as K
+from playledger.operators import merge as M
 from playledger.operators import normalize as N
 from playledger.operators import quality as Q
 from playledger.operators import repair as R
 from playledger.plans.cleaning import read_play_archive
+from playledger.plans.loads import AUDIT_AS_OF, all_plays
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize, scratch_dir
 from playledger.sources.store import ModelStore
@@ -231,3 +233,27 @@ def repair_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return (levels.join(b, "level", "left").join(r, "level", "left")
             .select("level", F.coalesce(F.col("blank"), F.lit(0)).cast("bigint").alias("blank"),
                     F.coalesce(F.col("recoverable"), F.lit(0)).cast("bigint").alias("recoverable")))
+
+
+def load_into_migrated_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry the older warehouse on: migrate it, then merge all raw play history into it.
+
+    Stored ids and names stay. One row per track with its plays and how many of them the
+    warehouse lacked. Failed checks are logged; a second load would add nothing.
+    """
+    store = ModelStore(spark, root or scratch_dir(spark, "carried-on"))
+    before = migrate_case_variants(read_warehouse(spark, data_dir))
+    store.write(before.with_(play=before.play.select("uts", "track_id", "hour_id")))
+    plays = all_plays(spark, data_dir)
+    new = M.play_changes(store.read(), plays)
+    store.write_changes(new)
+    m = store.read()
+    for row in Q.run_checks(Q.play_checks(plays, m, AUDIT_AS_OF)).where("NOT passed").collect():
+        log.warning("check %s failed: %s", row["check"], row["value"])
+    counts = m.play.groupBy("track_id").agg(F.count_distinct("uts").alias("plays"))
+    added = new.play.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays_added"))
+    return (m.track.join(m.artist.select("artist_id", F.col("name").alias("artist")), "artist_id")
+            .join(counts, "track_id", "left").join(added, "track_id", "left")
+            .select(F.col("name").alias("track"), "artist", M.blank_to_null(F.col("album")).alias("album"),
+                    F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),
+                    F.coalesce("plays_added", F.lit(0)).cast("bigint").alias("plays_added")))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key
+from playledger.functions.time import epoch_of, epoch_to_ts
 from playledger.model import read_warehouse
 from playledger.operators.analytics import chart_agreement, monthly_artist_plays
-from playledger.operators.charts import flatten_saved_tracks
+from playledger.operators.charts import flatten_saved_tracks, last_library, library_items
+from playledger.operators.merge import keyed
+from playledger.plans.charts import SYNC_LIBRARY_FLAGS_SQL
+from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, play_rows
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
 from playledger.sources.pages import parse_page_bodies
@@ -148,3 +153,67 @@ SELECT d AS snapshot_date, r AS time_range, count(*) AS charted, count(place) AS
        count(*) FILTER (WHERE place <= n) AS in_top
 FROM c LEFT JOIN w USING (d, r, a) GROUP BY d, r
 """
+
+
+def listening_sessions(spark: SparkSession, data_dir: str, pause: int = 1800) -> DataFrame:
+    """Sittings of the whole play history: plays at most ``pause`` seconds after the one before."""
+    plays = keyed(play_rows(full_history(spark, data_dir))).select("uts", "tkey", "akey")
+    return sessions(materialize(plays, "plays"), pause)
+
+
+def sessions(plays: DataFrame, pause: int) -> DataFrame:
+    """started_at, ended_at, plays, tracks and artists per session of plays (uts, tkey, akey).
+
+    Plays are ordered day by day. A day needs only the last play and the last session start
+    of the days before it, which one row for each day passes on.
+    """
+    days = Window.partitionBy("day").orderBy("uts")
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    times = plays.select("uts", F.floor(F.col("uts") / 86400).alias("day")).distinct()
+    last = times.groupBy("day").agg(F.max("uts").alias("last")).select("day", F.max("last").over(earlier).alias("before"))
+    times = times.join(last, "day").withColumn("before", F.coalesce(F.lag("uts").over(days), "before"))
+    opens = F.when(F.coalesce(F.col("uts") - F.col("before") > pause, F.lit(True)), F.col("uts"))
+    times = materialize(times.select("day", "uts", F.max(opens).over(days).alias("start")), "session-starts")
+    carried = times.groupBy("day").agg(F.max("start").alias("s")).select("day", F.max("s").over(earlier).alias("carried"))
+    starts = times.join(carried, "day").select("uts", F.coalesce("start", "carried").alias("start"))
+    return plays.join(starts, "uts").groupBy("start").agg(
+        F.max("uts").alias("end"), F.count(F.lit(1)).alias("plays"), F.count_distinct("tkey", "akey").alias("tracks"),
+        F.count_distinct("akey").alias("artists")).select(
+        epoch_to_ts("start").alias("started_at"), epoch_to_ts("end").alias("ended_at"), "plays", "tracks", "artists")
+
+
+LISTENING_SESSIONS_SQL = f"""
+WITH p AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a FROM ({STREAM_PLAY_RUNS_SQL})),
+u AS (SELECT DISTINCT uts FROM p),
+g AS (SELECT uts, uts - lag(uts) OVER (ORDER BY uts) <= 1800 AS goes_on FROM u),
+s AS (SELECT uts, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (ORDER BY uts) AS s FROM g)
+SELECT make_timestamp(min(uts) * 1000000) AS started_at, make_timestamp(max(uts) * 1000000) AS ended_at,
+       count(*) AS plays, count(DISTINCT (t, a)) AS tracks, count(DISTINCT a) AS artists
+FROM p JOIN s USING (uts) GROUP BY s
+"""
+
+
+def saved_tracks_in_use(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Plays of each track in the saved library before and since it was saved, and the last one up to ``as_of``."""
+    saved = read_table(spark, data_dir, "saved_pages")
+    library = last_library(library_items(saved), saved)
+    plays = keyed(play_rows(full_history(spark, data_dir))).where(F.col("uts") <= epoch_of(as_of))
+    rows = library.join(plays.select("tkey", "akey", epoch_to_ts("uts").alias("at")), ["tkey", "akey"], "left")
+    dated = F.col("added_at").isNotNull()
+    return rows.groupBy("tkey", "akey", "added_at").agg(
+        F.when(dated, F.count_if(F.col("at") < F.col("added_at"))).alias("plays_before"),
+        F.when(dated, F.count_if(F.col("at") >= F.col("added_at"))).alias("plays_since"),
+        F.max("at").alias("last_played")).withColumnsRenamed(
+        {"tkey": "track_key", "akey": "artist_key", "added_at": "library_added_at"})
+
+
+SAVED_TRACKS_IN_USE_SQL = f"""
+WITH l AS (SELECT {duck_lower('track')} AS t, {duck_lower('artist')} AS a, library_added_at AS d
+           FROM ({SYNC_LIBRARY_FLAGS_SQL}) WHERE in_library),
+h AS (SELECT make_timestamp(uts * 1000000) AS p, {duck_lower('track')} AS t, {duck_lower('artist')} AS a
+      FROM ({STREAM_PLAY_RUNS_SQL}) WHERE uts <= 1782864000)
+SELECT t AS track_key, a AS artist_key, d AS library_added_at,
+       CASE WHEN d IS NOT NULL THEN count(*) FILTER (WHERE p < d) END AS plays_before,
+       CASE WHEN d IS NOT NULL THEN count(*) FILTER (WHERE p >= d) END AS plays_since, max(p) AS last_played
+FROM l LEFT JOIN h USING (t, a) GROUP BY t, a, d
+"""

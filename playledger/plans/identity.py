@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key, is_blank
 from playledger.operators.components import connected_components
+from playledger.operators.merge import keyed
 from playledger.plans.cleaning import READ_PLAY_ARCHIVE_SQL, read_play_archive
+from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, play_rows
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
 from playledger.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def named_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist key with every id it occurs with: artist_key, source, id (NULL if none)."""
@@ -53,3 +59,42 @@ e AS (SELECT DISTINCT p.k AS a, q.k AS b FROM k p JOIN k q USING (id)),
 w AS (SELECT DISTINCT k AS a, k AS b FROM k UNION SELECT w.a, e.b FROM w JOIN e ON w.b = e.a)
 SELECT a AS artist_key, min(b) AS group_key, count(*) AS members FROM w GROUP BY a
 """
+
+
+def merged_artists(plays: DataFrame, groups: DataFrame) -> DataFrame:
+    """``artist_key`` and ``survivor`` of every played artist: its group's member with most plays.
+
+    ``plays`` has a row for each play with its ``akey``; ties go to the smallest key.
+    """
+    counts = plays.groupBy(F.col("akey").alias("artist_key")).agg(F.count(F.lit(1)).alias("plays"))
+    members = materialize(counts.join(groups, "artist_key", "left").select(
+        "artist_key", F.coalesce("group_key", "artist_key").alias("group_key"), "plays"), "played-artists")
+    first = members.groupBy("group_key").agg(
+        F.min_by("artist_key", F.struct(-F.col("plays"), "artist_key")).alias("survivor"))
+    return members.join(first, "group_key").select("artist_key", "survivor")
+
+
+def consolidate_linked_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks and plays after artists that shared ids link became one, whatever their spelling.
+
+    Tracks of a group with the same lower-case title become one; plays of it at the same
+    second count once. ``spellings`` tells under how many artist keys it was played. Every
+    merged key is logged with the artist that it went into.
+    """
+    plays = materialize(keyed(play_rows(full_history(spark, data_dir))).select("uts", "tkey", "akey"), "plays")
+    into = materialize(merged_artists(plays, link_artists_by_shared_ids(spark, data_dir)), "survivors")
+    for row in into.where("artist_key <> survivor").orderBy("survivor", "artist_key").toLocalIterator():
+        log.info("artist %r merged into %r", row["artist_key"], row["survivor"])
+    return (plays.join(into, F.col("akey") == F.col("artist_key"))
+            .groupBy(F.col("survivor").alias("artist_key"), F.col("tkey").alias("track_key"))
+            .agg(F.count_distinct("uts").alias("plays"), F.count_distinct("akey").alias("spellings")))
+
+
+CONSOLIDATE_LINKED_ARTISTS_SQL = f"""
+WITH p AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a FROM ({STREAM_PLAY_RUNS_SQL})),
+l AS ({LINK_ARTISTS_BY_SHARED_IDS_SQL}),
+c AS (SELECT a, coalesce(group_key, a) AS g, count(*) AS n FROM p LEFT JOIN l ON l.artist_key = a GROUP BY 1, 2),
+s AS (SELECT g, arg_min(a, (-n, a)) AS artist_key FROM c GROUP BY g)
+SELECT artist_key, t AS track_key, count(DISTINCT uts) AS plays, count(DISTINCT a) AS spellings
+FROM p JOIN c USING (a) JOIN s USING (g) GROUP BY 1, 2
+"""

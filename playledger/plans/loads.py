@@ -58,6 +58,18 @@ def backfilled(spark: SparkSession, data_dir: str) -> Model:
     return M.backfill_model(archive_clean(spark, data_dir))
 
 
+def full_history(spark: SparkSession, data_dir: str) -> Model:
+    """The model of all plays: the backfilled archive with every daily run merged into it, late plays too."""
+    return M.merge_play_batch(backfilled(spark, data_dir), daily_batch(read_table(spark, data_dir, "daily_pages")))[0]
+
+
+def all_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of the archive and then of all daily runs, with one ``seq`` over both."""
+    archive = archive_clean(spark, data_dir, with_seq=True)
+    daily = daily_batch(read_table(spark, data_dir, "daily_pages")).withColumn("seq", F.col("seq") + M.max_id(archive, "seq"))
+    return archive.unionByName(daily.select(*archive.columns))
+
+
 def first_run_batch(daily_pages: DataFrame) -> DataFrame:
     """Clean rows of the first daily run (by run date, then run id), ordered by ``seq``."""
     first = (daily_pages.select("run_date", "run_id").distinct()
@@ -119,17 +131,12 @@ def insert_new_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing artists keep their ids; new archive artist keys get fresh 64-bit ids.
 
-    New id = largest existing id + arrival sequence of the key's first clean
-    row: distinct, non-null and the same on every rerun.
+    New ids follow the largest existing one in the order of the keys' first clean rows:
+    distinct, non-null and the same on every rerun.
     """
-    current = read_table(spark, data_dir, "wh_artist")
-    base = M.max_id(current, "artist_id")
-    k = M.keyed(archive_clean(spark, data_dir, reuse=False, with_seq=True))
-    firsts = k.groupBy("akey").agg(F.min_by(F.struct("seq", "artist"), "seq").alias("f"))
-    new = (firsts.join(current.select(business_key("name").alias("akey")), "akey", "left_anti")
-           .select((F.lit(base) + F.col("f.seq")).cast("bigint").alias("artist_id"),
-                   F.col("f.artist").alias("name")))
-    return current.select("artist_id", "name").unionByName(new)
+    current = read_table(spark, data_dir, "wh_artist").select("artist_id", "name")
+    new = M.missing_artists(current, archive_clean(spark, data_dir, reuse=False))
+    return current.unionByName(new.select("artist_id", "name"))
 
 
 def last_write_wins_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,8 +534,8 @@ WITH {_DUCK_MARKS},
 n AS (SELECT c.*, {duck_lower('track')} AS t, {duck_lower('artist')} AS a, uts > mark AS newer FROM c JOIN k USING (run_date)),
 g AS (SELECT run_date, count(*) AS delivered, count(*) FILTER (WHERE newer) AS newer FROM n GROUP BY 1),
 held AS (SELECT uts, {duck_lower('track')} AS t, {duck_lower('artist')} AS a FROM ({_duck_clean_archive()})),
-f AS (SELECT uts, t, a, min(run_date) AS run_date FROM n WHERE newer GROUP BY 1, 2, 3),
-s AS (SELECT run_date, count(*) AS added FROM f ANTI JOIN held USING (uts, t, a) GROUP BY 1)
+b AS (SELECT uts, t, a, min(run_date) AS run_date FROM n WHERE newer GROUP BY 1, 2, 3),
+s AS (SELECT run_date, count(*) AS added FROM b ANTI JOIN held USING (uts, t, a) GROUP BY 1)
 SELECT run_date, mark, coalesce(delivered, 0) AS delivered, coalesce(newer, 0) AS newer, coalesce(added, 0) AS added
 FROM k LEFT JOIN g USING (run_date) LEFT JOIN s USING (run_date)
 """

@@ -21,7 +21,7 @@ from playledger.plans.charts import (
     latest_collection,
 )
 from playledger.plans.cleaning import CLEAN_ARCHIVE_SQL_BODY, CLEAN_DAILY_SQL_BODY
-from playledger.plans.loads import daily_batch
+from playledger.plans.loads import all_plays
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize, scratch_dir
 from playledger.sources.store import ModelStore
@@ -40,14 +40,9 @@ def rebuild_model(spark: SparkSession, data_dir: str, root: str) -> ModelStore:
     pages = read_table(spark, data_dir, "daily_pages")
     for run in N.failed_runs(pages).collect():
         log.warning("daily run %s left out: %d unreadable pages", run["run_id"], run["bad_pages"])
-    archive = materialize(N.clean_archive(read_table(spark, data_dir, "scrobble_log")), "archive")
-    last = archive.agg(F.max("seq")).first()[0] or 0
-    daily = daily_batch(pages).withColumn("seq", F.col("seq") + last)
-    plays = archive.unionByName(daily.select(*archive.columns))
-
+    plays = all_plays(spark, data_dir)
     top, saved = read_table(spark, data_dir, "top_lists"), read_table(spark, data_dir, "saved_pages")
     m, new_plays = M.merge_play_batch(empty_model(spark), plays)
-    m = m.with_(artist=materialize(m.artist, "artists"), track=materialize(m.track, "tracks"))
     m, new_charts = chart_model(m, materialize(C.collection_feed(top, saved), "collections"))
     track = C.sync_library(m.track, m.artist, C.last_library(C.library_items(saved), saved))
     store = ModelStore(spark, root)

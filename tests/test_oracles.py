@@ -36,6 +36,9 @@ CASES = [
     (history.library_membership_history, history.LIBRARY_MEMBERSHIP_HISTORY_SQL),
     (history.landed_run_completeness, history.LANDED_RUN_COMPLETENESS_SQL),
     (history.chart_agreement_by_snapshot, history.CHART_AGREEMENT_BY_SNAPSHOT_SQL),
+    (history.listening_sessions, history.LISTENING_SESSIONS_SQL),
+    (history.saved_tracks_in_use, history.SAVED_TRACKS_IN_USE_SQL),
+    (identity.consolidate_linked_artists, identity.CONSOLIDATE_LINKED_ARTISTS_SQL),
     (identity.link_artists_by_shared_ids, identity.LINK_ARTISTS_BY_SHARED_IDS_SQL),
     (charts.read_collection_documents, charts.READ_COLLECTION_DOCUMENTS_SQL),
     (rebuild.full_rebuild_from_raw, rebuild.FULL_REBUILD_FROM_RAW_SQL),
