@@ -77,8 +77,14 @@ class Model:
         return replace(self, **kw)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table without rows, known as such to the optimizer, which then drops joins with it."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
+    return spark.range(1).select(*columns).where(F.lit(False))
+
+
 def empty_model(spark: SparkSession) -> Model:
-    return Model(**{k: spark.createDataFrame([], s) for k, s in SCHEMAS.items()})
+    return Model(**{name: empty_table(spark, name) for name in SCHEMAS})
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Model:

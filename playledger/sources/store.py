@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playledger.functions.time import epoch_to_ts
-from playledger.model import SCHEMAS, Model, conform
+from playledger.model import SCHEMAS, Model, conform, empty_table
 
 DIMS = {"artist": "artist_id", "track": "track_id", "hour": "hour_id"}
 COMPACT_AFTER = 20
@@ -118,7 +118,7 @@ class ModelStore:
 
     def _read_dim(self, name: str, full: int | None, changes: list[int]) -> DataFrame:
         read, key, folder = self.spark.read.schema(SCHEMAS[name]), DIMS[name], f"{self.root}/{name}"
-        rows = read.parquet(f"{folder}/full/v={full:06d}") if full else self.spark.createDataFrame([], SCHEMAS[name])
+        rows = read.parquet(f"{folder}/full/v={full:06d}") if full else empty_table(self.spark, name)
         if not changes:
             return rows
         versioned = self.spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("v", T.IntegerType())]))
@@ -137,9 +137,9 @@ class ModelStore:
         # prune whole folders (see operators.merge.append_plays).
         play = (spark.read.schema(play_schema).parquet(f"{self.root}/play")
                 .select(*[F.col(f.name) for f in play_schema.fields])
-                if path_exists(spark, f"{self.root}/play") else spark.createDataFrame([], SCHEMAS["play"]))
+                if path_exists(spark, f"{self.root}/play") else empty_table(spark, "play"))
         chart = (conform(spark.read.schema(SCHEMAS["chart"]).parquet(f"{self.root}/chart"), "chart")
-                 if path_exists(spark, f"{self.root}/chart") else spark.createDataFrame([], SCHEMAS["chart"]))
+                 if path_exists(spark, f"{self.root}/chart") else empty_table(spark, "chart"))
         return Model(play=play, chart=chart, **dims)
 
     def _write(self, kind: str, tables: dict[str, DataFrame]) -> int:
