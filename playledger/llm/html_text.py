@@ -1,13 +1,17 @@
 """Main text of web pages by site style trees.
 
 The pages of a host are merged into one tree: elements with the same path and class are
-one node, whatever page they stand on. A node whose content is the same on all pages is
-part of the site's template; one whose content differs from page to page carries
-information. That is the entropy of its contents over the pages, between 0 and 1. The
-importance of a node blends it with what its element says about itself: an article speaks
-for its content, a menu, footer or advert against it. Nodes below KEEP are cut from every
-page of the host, and what remains is the page's text. Inside articles, each text of a node
-is judged by itself: one that most different articles of a host share is cut as well.
+one node, whatever page they stand on. A node that looks and reads the same on all pages is
+part of the site's template; one that differs from page to page carries information. Two
+entropies over the pages, each between 0 and 1, measure this: that of the node's contents
+and that of its presentation, the row of elements in it. The importance of a node blends the
+greater of them with what its element says about itself: an article speaks for its content,
+a menu, footer or advert against it. Nodes below KEEP are cut from every page of the host,
+and what remains is the page's text.
+
+Inside articles, each text of a node is judged by itself: one that nearly all articles of a
+host share is cut as well. A heading is judged by what stands below it, as pages of one kind
+have the same headings over different texts.
 
 The tree is built from counts that tasks add up before they are shuffled, so a host with a
 third of all pages is no larger a group than any other. Only nodes whose fate depends on
@@ -20,6 +24,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -32,9 +37,11 @@ from playledger.session import materialize
 #: Share of an element's own evidence in its importance, and the importance to keep.
 EVIDENCE = 0.6
 KEEP = 0.5
-#: Different articles that a host needs, and the entropy below which a text in them is template.
+#: Different articles that a host needs, and the share of them from which a text in them is template.
 ARTICLES = 10
-REPEATED = 0.1
+REPEATED = 0.9
+#: Share of a host's pages that a node needs to be template; it bounds what is sent back to each page.
+SUPPORT = 0.01
 
 CUT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
@@ -55,6 +62,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "select"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "caption", "legend"}
 
 
 def _marked(names: dict[str, str]) -> bool:
@@ -63,8 +71,17 @@ def _marked(names: dict[str, str]) -> bool:
     return any(words & MARKS and not words & BESIDE for words in parts)
 
 
+class Block(NamedTuple):
+    """A text of a page with its element's node, evidence and whether it is a heading."""
+
+    node: int
+    evidence: float
+    text: str
+    heading: bool
+
+
 class Page(HTMLParser):
-    """Splits a page into blocks: (node, evidence, text), in page order.
+    """Splits a page into blocks, in page order, and tells the presentation of undecided elements.
 
     Evidence is 1 inside an article, 0 inside boilerplate and 0.5 where nothing tells. An
     article inside boilerplate, such as a comment, is boilerplate.
@@ -72,23 +89,28 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, str]] = []
-        self.open: list[tuple[str, str, float, bool]] = []
+        self.blocks: list[Block] = []
+        #: Node and row of children of each element that nothing speaks for or against.
+        self.looks: list[tuple[int, int]] = []
+        self.open: list[tuple[str, int, float, bool]] = []
         self.children: list[Counter] = [Counter()]
         self.text: list[str] = []
         self.feed(html)
         self.close()
-        self._flush()
+        self._pop(0)
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            _, node, evidence, _ = self.open[-1] if self.open else ("", "", 0.5, False)
-            self.blocks.append((node, evidence, text))
+            tag, node, evidence, _ = self.open[-1] if self.open else ("", 0, 0.5, False)
+            self.blocks.append(Block(node, evidence, text, tag in HEADINGS))
 
     def _pop(self, to: int) -> None:
         self._flush()
+        self.looks += [(node, _key(" ".join(f"{k} {n}" for k, n in children.items())))
+                       for (_, node, evidence, _), children in zip(self.open[to:], self.children[to + 1:], strict=True)
+                       if evidence == 0.5]
         del self.open[to:]
         del self.children[to + 1:]
 
@@ -107,7 +129,7 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        _, above, evidence, final = self.open[-1] if self.open else ("", "", 0.5, False)
+        _, above, evidence, final = self.open[-1] if self.open else ("", 0, 0.5, False)
         if not final:
             if tag in CUT or tag in BOILERPLATE or "hidden" in names:
                 evidence, final = 0.0, True
@@ -121,7 +143,8 @@ class Page(HTMLParser):
         self.children[-1][name] += 1
         if evidence == 0.5:
             name = f"{name}:{self.children[-1][name]}"
-        self.open.append((tag, f"{above}/{name}", evidence, final))
+        # A hash of the path; the same path with other evidence is another node.
+        self.open.append((tag, _key(f"{above}/{evidence} {name}"), evidence, final))
         self.children.append(Counter())
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -141,12 +164,19 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def _kept(node: str, evidence: float, text: str, cut: set[int]) -> bool:
-    """Whether a block stays, given the nodes and texts of its host that its evidence misjudges."""
-    if not cut:
-        return evidence >= KEEP
-    key = _node(node, evidence)
-    return (evidence >= KEEP) != ((key ^ _key(text) if evidence == 1 else key) in cut)
+def main_text(blocks: list[Block], cut: set[int]) -> str:
+    """The blocks that stay, given the nodes and texts of the host that their evidence misjudges."""
+    kept, below = [], None
+    for block in reversed(blocks):
+        stays = (block.evidence >= KEEP) != (block.node in cut)
+        if block.evidence == 1:
+            # A heading goes only if the text that it heads is gone, too.
+            stays = below if block.heading and below is not None else block.node ^ _key(block.text) not in cut
+        if not block.heading:
+            below = stays if block.evidence == 1 else None
+        if stays:
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def host_of(url: str | None) -> str:
@@ -157,59 +187,61 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def _node(node: str, evidence: float) -> int:
-    """Key of a node; the same path with other evidence is another node."""
-    return _key(f"{evidence} {node}")
-
-
 def _key(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+NODES = "host string, kind string, node long, evidence double, content long, article long, n long"
+
+
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """host, node, evidence, content, article and n: pages of the host with that content at the node.
+    """The hosts' trees: n pages of a host have that content at the node.
 
-    Inside articles each text is a content, and ``article`` tells different articles apart;
-    elsewhere all texts of a node are one content and ``article`` is 0.
+    Rows of kind ``text`` are texts inside articles, and ``article`` tells different articles
+    apart. Elsewhere all texts of a node are one ``content``, and its row of children is one
+    ``look``. A row of kind ``page`` counts the pages of a host.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
             for url, html in zip(batch.column(0), batch.column(1), strict=True):
-                host, nodes = host_of(url.as_py()), {}
-                blocks = Page(html.as_py() or "").blocks if host else []
-                article = _key("\n".join(t for _, evidence, t in blocks if evidence == 1))
-                for node, evidence, text in blocks:
-                    if evidence < 1:
-                        nodes.setdefault((node, evidence), []).append(text)
-                seen.update({(host, _node(node, 1.0), 1.0, _key(t), article) for node, e, t in blocks if e == 1})
-                seen.update((host, _node(node, evidence), evidence, _key("\n".join(t)), 0)
-                            for (node, evidence), t in nodes.items())
-            columns = list(zip(*seen, strict=True)) or [[]] * 5
-            yield pa.record_batch([*(pa.array(c, t) for c, t in zip(
-                columns, (pa.string(), pa.int64(), pa.float64(), pa.int64(), pa.int64()), strict=True)),
-                pa.array(seen.values(), pa.int64())], names=["host", "node", "evidence", "content", "article", "n"])
-
-    return pages.select("url", "html").mapInArrow(
-        run, "host string, node long, evidence double, content long, article long, n long")
+                host = host_of(url.as_py())
+                if not host:
+                    continue
+                page, nodes = Page(html.as_py() or ""), {}
+                article = _key("\n".join(b.text for b in page.blocks if b.evidence == 1))
+                for b in page.blocks:
+                    if b.evidence < 1:
+                        nodes.setdefault((b.node, b.evidence), []).append(b.text)
+                seen[host, "page", 0, 0.0, 0, 0] += 1
+                seen.update({(host, "text", b.node, 1.0, _key(b.text), article) for b in page.blocks if b.evidence == 1})
+                seen.update((host, "content", *node, _key("\n".join(t)), 0) for node, t in nodes.items())
+                seen.update({node: (host, "look", node, 0.5, look, 0) for node, look in page.looks
+                             if (node, 0.5) in nodes}.values())
+            columns = list(zip(*seen, strict=True)) or [[]] * 6
+            types = (pa.string(), pa.string(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
+            yield pa.record_batch([*map(pa.array, columns, types), pa.array(seen.values(), pa.int64())],
+                                  names=[part.split()[0] for part in NODES.split(", ")])
+
+    return pages.select("url", "html").mapInArrow(run, NODES)
 
 
 def node_importance(nodes: DataFrame) -> DataFrame:
-    """Importance of each node of each host's tree; a node seen on one page has entropy 1."""
+    """Importance of each node outside articles, and ``pages``, how many have it; one seen on one page has entropy 1."""
     n = F.col("n")
-    counts = nodes.groupBy("host", "node", "evidence", "content").agg(F.sum("n").alias("n"))
-    trees = counts.groupBy("host", "node", "evidence").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("s"))
+    counts = nodes.groupBy("host", "node", "evidence", "kind", "content").agg(F.sum("n").alias("n"))
+    trees = counts.groupBy("host", "node", "evidence", "kind").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("s"))
     entropy = F.when(F.col("pages") > 1, 1 - F.col("s") / F.col("pages") / F.log("pages")).otherwise(1.0)
-    return trees.withColumn("importance", EVIDENCE * F.col("evidence") + (1 - EVIDENCE) * entropy)
+    return trees.groupBy("host", "node", "evidence").agg(F.max("pages").alias("pages"), F.max(entropy).alias("entropy")).select(
+        "host", "node", "evidence", "pages", (EVIDENCE * F.col("evidence") + (1 - EVIDENCE) * F.col("entropy")).alias("importance"))
 
 
-def repeated_texts(nodes: DataFrame) -> DataFrame:
-    """host and node of each text that most different articles of its host have at a node."""
-    inside = nodes.where("evidence = 1").select("host", "node", "content", "article").distinct()
+def repeated_texts(inside: DataFrame) -> DataFrame:
+    """host and node of each text that nearly all different articles of its host have at a node."""
+    inside = inside.select("host", "node", "content", "article").distinct()
     articles = inside.select("host", "node", "article").distinct().groupBy("host", "node").agg(F.count("*").alias("of"))
     texts = inside.groupBy("host", "node", "content").agg(F.count("*").alias("n")).where(F.col("n") > ARTICLES // 2)
-    entropy = 1 - F.log("n") / F.log("of")
-    return (texts.join(articles.where(F.col("of") >= ARTICLES), ["host", "node"]).where(entropy < REPEATED)
+    return (texts.join(articles.where(F.col("of") >= ARTICLES), ["host", "node"]).where(F.col("n") >= REPEATED * F.col("of"))
             .select("host", F.col("node").bitwiseXOR(F.col("content")).alias("node")))
 
 
@@ -220,19 +252,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     are judged by their elements alone. Repeated rows are extracted one by one; other
     columns are ignored; an empty table gives no rows.
     """
-    default = F.col("evidence") >= KEEP
     nodes = materialize(style_nodes(pages), "style-nodes")
-    unlike = node_importance(nodes.where("evidence < 1")).where((F.col("importance") >= KEEP) != default)
-    unlike = unlike.select("host", "node").unionByName(repeated_texts(nodes))
+    hosts = nodes.where("kind = 'page'").groupBy("host").agg(F.sum("n").alias("of"))
+    unlike = (node_importance(nodes.where("kind IN ('content', 'look')"))
+              .where((F.col("importance") >= KEEP) != (F.col("evidence") >= KEEP))
+              .join(hosts, "host").where(F.col("pages") >= SUPPORT * F.col("of")).select("host", "node"))
+    unlike = unlike.unionByName(repeated_texts(nodes.where("kind = 'text'")))
     templates = materialize(unlike.groupBy("host").agg(F.collect_set("node").alias("cut")), "templates")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, cut in zip(batch.column(2), batch.column(3), strict=True):
-                cut = set(cut.as_py() or ())
-                texts.append("\n".join(t for node, evidence, t in Page(html.as_py() or "").blocks
-                                       if _kept(node, evidence, t, cut)))
+            texts = [main_text(Page(html.as_py() or "").blocks, set(cut.as_py() or ()))
+                     for html, cut in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                    pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 

@@ -1,5 +1,7 @@
 """Main text of made-up pages, and benchmark questions hidden in documents."""
 
+import tracemalloc
+
 from playledger.llm import decontamination, html_text
 
 ARTICLE = """<html><head><title>t</title></head><body class="with-sidebar"><header><h1>Site</h1></header>
@@ -107,3 +109,31 @@ def test_a_notice_in_every_article_is_cut(spark):
     page = "<article><p>Story {0}</p><p>Write to us</p><div>Read our letter</div><p>End of {0}</p></article>"
     assert page_texts(spark, [page.format(i) for i in range(20)])[7] == "Story 7\nEnd of 7"
     assert page_texts(spark, [page.format(1)] * 20)[7].count("\n") == 3
+
+
+def test_headings_stay_however_many_pages_have_them(spark):
+    page = ("<article><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>{0} leeks<li>Salt {0}</ul><h2>Method</h2><p>Boil it {0} times.</p>"
+            "<h3>Letters</h3><p>Write to us</p></article>")
+    for n in (5, 20, 500):
+        text = page_texts(spark, [page.format(i) for i in range(n)])[3]
+        assert text.startswith("Soup 3\nIngredients\n3 leeks\nSalt 3\nMethod\nBoil it 3 times.")
+        assert ("Write to us" in text) == ("Letters" in text) == (n < 10)
+
+
+def test_a_line_of_half_the_articles_stays(spark):
+    page = "<article><p>Story {0}</p><div>{1}</div><p>End of {0}</p></article>"
+    texts = page_texts(spark, [page.format(i, "The match was lost." if i % 2 else f"Won by {i}.") for i in range(300)])
+    assert texts[5] == "Story 5\nThe match was lost.\nEnd of 5"
+
+
+def test_presentation_tells_a_branch_from_the_template(spark):
+    page = "<div class='a'>Results<p>{0}</p>{1}</div><div class='b'>Contact<p>x</p></div>"
+    texts = page_texts(spark, [page.format(i, "<table></table>" * i) for i in range(20)])
+    assert texts[7] == "Results\n7"
+
+
+def test_deep_pages_need_little_memory():
+    tracemalloc.start()
+    assert html_text.Page('<div class="row">' * 50_000 + "deep").blocks[0].text == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
