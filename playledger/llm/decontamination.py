@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.words import LOWER, Words, blocks, hash_strings, mix, ranges, spans
@@ -253,6 +253,22 @@ def _occurrences(hits: DataFrame, coverage: float, consistent: float) -> DataFra
     return hits.mapInArrow(run, MATCHES)
 
 
+def possible_pairs(found: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """doc_id and item_id where the document has one of the item's rarest windows.
+
+    An item of n windows that needs k of them has a match among any n - k + 1. The rarest
+    are taken, so a phrase that many items and documents share pairs none of them.
+    """
+    counts = found.groupBy("window").agg(F.count("*").alias("n"))
+    places = (items.select("item_id", "at", "window", "n_windows").distinct().join(counts, "window", "left")
+              .groupBy("item_id", "at", "n_windows").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("n", "at"))
+    enough = F.greatest(F.ceil(F.col("n_windows") * coverage), F.lit(1))
+    rare = places.withColumn("rank", rank).where(F.col("rank") <= F.col("n_windows") - enough + 1)
+    rare = items.join(rare.select("item_id", "at"), ["item_id", "at"]).select("item_id", "window").distinct()
+    return found.select("doc_id", "window").join(rare, "window").select("doc_id", "item_id").distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                       consistent: float = CONSISTENT) -> DataFrame:
     """Contaminated documents: doc_id, item_id and how well they match.
@@ -273,7 +289,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
         known = np.array([r["window"] for r in keys.toLocalIterator()], dtype=np.int64)
     found = document_windows(docs, sorts, known).select(
         F.col("id").alias("doc_id"), F.col("at").alias("place"), "window", F.col("values").alias("new"))
-    both = found.join(items.withColumnRenamed("id", "item_id"), "window")
+    found = materialize(found, "document-windows")
+    items = items.withColumnRenamed("id", "item_id")
+    # One row for each pair's windows, found from the pair: never all items that share a phrase.
+    both = (possible_pairs(found, items, coverage).join(items, "item_id").join(found, ["doc_id", "window"]))
     pairs = F.filter(F.arrays_zip("kinds", F.col("values").alias("old"), "new"), lambda p: p["kinds"] > 0)
     pairs = F.transform(pairs, lambda p: F.struct(p["old"].alias("old"), p["new"].alias("new")))
     hits = both.groupBy("doc_id", "item_id").agg(

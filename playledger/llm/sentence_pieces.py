@@ -30,6 +30,8 @@ SEED = 11
 SPACE_MARK = "▁"
 #: Longer words are merged one by one.
 LONG = 48
+#: Characters up to which words are merged side by side; longer ones go through an agenda one by one.
+SIDE_BY_SIDE = 1024
 #: Words whose merges are drawn at once.
 DRAWN = 1 << 14
 
@@ -224,15 +226,17 @@ class PieceEncoder:
         keys = np.fromiter((k for _, k in words), dtype=np.uint64, count=len(words))
         begin = np.cumsum(length) - length
         chars = self.vocab.char[points].astype(np.int64)
-        short = length <= LONG
+        short = length <= SIDE_BY_SIDE
         picked = spans(begin[short], begin[short] + length[short])
         owner = np.repeat(np.arange(int(short.sum())), length[short])
         inner = np.cumsum(length[short]) - length[short]
         ids, at = merge_many(self.vocab, chars[picked], owner, keys[short], inner, self.rate)
-        at = picked[at]
+        all_ids, all_at = [ids], [picked[at]]
         for w in np.flatnonzero(~short):
             one, where = merge_one(self.vocab, chars[begin[w]:begin[w] + length[w]].tolist(), int(keys[w]), self.rate)
-            ids, at = np.append(ids, one), np.append(at, begin[w] + np.array(where))
+            all_ids.append(np.array(one, dtype=np.int64))
+            all_at.append(begin[w] + np.array(where, dtype=np.int64))
+        ids, at = np.concatenate(all_ids), np.concatenate(all_at)
         order = np.argsort(at, kind="stable")
         ids, at = ids[order], at[order]
         sizes = np.ones(len(ids), dtype=np.int64)

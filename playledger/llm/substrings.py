@@ -91,8 +91,9 @@ def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) ->
     avoid = np.zeros(0, dtype=np.int64)
     for last in (False, False, True):
         cut = cut_passages(docs, length, anchor, avoid)
-        known = (cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                 .where("a < b").select("anchor"))
+        # Stored, so that Spark can split a very common anchor in the join.
+        known = materialize(cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                            .where("a < b").select("anchor"), "shared-anchors")
         found = materialize(cut.join(known, "anchor", "left_semi"), "passages")
         if last:
             break
@@ -246,7 +247,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents without the words that repeat an earlier document.
 
     What stays keeps its own white space. A document that loses all its words stays
-    as an empty text; a null text stays null. ``n_chars``, if present, follows the text.
+    as an empty text; a null text stays null. ``n_chars``, if present, follows the text. Other
+    columns stay as they are, whatever their names; an empty table gives no rows.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,7 +270,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeats = repeated_spans(docs, length)
     changed = (docs.select("doc_id", "text").join(repeats, "doc_id")
                .mapInArrow(run, "doc_id long, _kept string").dropDuplicates(["doc_id"]))
-    text = F.coalesce(F.col("_kept"), F.col("text"))
+    name = "kept" + "_" * max(map(len, docs.columns))  # longer than any other column's
+    changed = changed.withColumnRenamed("_kept", name)
+    text = F.coalesce(F.col(name), F.col("text"))
     columns = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
     return docs.join(changed, "doc_id", "left").withColumns(columns).select(*docs.columns)
 
@@ -276,7 +280,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def corpus_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once passages of earlier documents are cut.
 
-    A null text has no words. Rows that repeat a doc_id count as one document.
+    A null text has no words. Rows that repeat a doc_id count as one document. Other columns
+    are ignored; an empty table gives no rows.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return digest_kept(docs, repeated_spans(docs))

@@ -89,6 +89,21 @@ def test_names_that_open_sentences_can_change(spark):
     assert found[0, 0].n_changed == 1 and found[1, 1].n_changed == 2 and found[1, 1].coverage == 1
 
 
+def test_a_shared_phrase_pairs_no_items_with_documents(spark):
+    phrase = "which of the following answers is the best one for the question above"
+    names = [chr(97 + i // 8) + chr(97 + i % 8) for i in range(80)]
+    items = [" ".join(f"{word}{n}" for word in "every item asks about some matter with words of its own today".split()) + f" {phrase}"
+             for n in names[:60]]
+    items_df = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [f"text{n} says {phrase} and then goes on about thing{n}" for n in names] + [items[7]]
+    docs_df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    windows = decontamination.item_windows(items_df).withColumnRenamed("id", "item_id")
+    found = decontamination.document_windows(docs_df, [(8, False)], None).withColumnRenamed("id", "doc_id")
+    assert found.join(windows, "window").select("doc_id", "item_id").distinct().count() > 4000
+    assert decontamination.possible_pairs(found, windows, 0.5).collect() == [(80, 7)]
+    assert set(matches(spark, items, docs)) == {(80, 7)}
+
+
 def page_texts(spark, pages):
     """Main texts of pages of one host, in order."""
     rows = [(i, f"http://c.example/{i}", page) for i, page in enumerate(pages)]
