@@ -6,9 +6,10 @@ stand, and neighbours mostly share an anchor. Windows in a row with one anchor m
 passage. Only passages whose anchor occurs in several documents go on.
 
 Equal passages are reduced to their earliest document before any text moves. The rest
-is dealt out by anchor into shards of bounded size. Each shard builds an FM-index of
-its passages and streams them through it; a window that the index finds in an earlier
-document is reported. Anchors that stand in very many different passages are avoided
+is dealt out by anchor into shards of bounded size. Each shard builds an FM-index of the
+passages that have a later document beside them, and streams those of later documents
+through it. Where their matching statistics reach LENGTH words of an earlier document, the
+interval is reported. Anchors that stand in very many different passages are avoided
 when windows are filed again, so a phrase that everyone uses cannot fill a shard.
 """
 
@@ -19,10 +20,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.fm_index import FMIndex
+from playledger.llm.groups import chunk, whole_groups
 from playledger.llm.words import Words, blocks, ranges, spans
 from playledger.session import materialize
 
@@ -32,9 +34,13 @@ ANCHOR = 25
 INDEX_WORDS = 1 << 19
 #: Different passages from which an anchor is avoided.
 CROWDED = 30_000
+#: A key with more than this share of all passages is dealt to SPREAD tasks.
+HOT_SHARE = 1e-3
+SPREAD = 64
 _PLACE = np.uint64((1 << 28) - 1)
 
 PASSAGES = "doc_id long, anchor long, content long, start int, windows int"
+FOUND = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("skip", pa.int32()), ("found", pa.int32())])
 
 
 def _passages(words: Words, length: int, anchor: int, avoid: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -81,6 +87,21 @@ def cut_passages(docs: DataFrame, length: int, anchor: int, avoid: np.ndarray) -
     return docs.select("doc_id", "text").mapInArrow(run, PASSAGES)
 
 
+def join_spread(passages: DataFrame, keyed: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join passages with stored rows that are unique by ``key`` and hold its number of passages, ``n``.
+
+    The passages of a very common key are dealt to several tasks by their document. At most
+    1 / HOT_SHARE keys can be that common, so their list is small however large the corpus.
+    """
+    total = keyed.agg(F.sum("n")).first()[0] or 0
+    hot = [r[0] for r in keyed.where(F.col("n") > total * HOT_SHARE).where(F.col("n") > SPREAD).select(key[-1]).collect()]
+    common = F.col(key[-1]).isin(hot)
+    part = F.when(common, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(common, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return (passages.withColumn("part", part)
+            .join(keyed.drop("n").withColumn("part", F.explode(parts)), [*key, "part"], how).drop("part"))
+
+
 def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) -> DataFrame:
     """Passages whose anchor occurs in several documents, stored.
 
@@ -91,10 +112,10 @@ def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) ->
     avoid = np.zeros(0, dtype=np.int64)
     for last in (False, False, True):
         cut = cut_passages(docs, length, anchor, avoid)
-        # Stored, so that Spark can split a very common anchor in the join.
-        known = materialize(cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                            .where("a < b").select("anchor"), "shared-anchors")
-        found = materialize(cut.join(known, "anchor", "left_semi"), "passages")
+        known = materialize(cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                                      F.count("*").alias("n"))
+                            .where("a < b").select("anchor", "n"), "shared-anchors")
+        found = materialize(join_spread(cut, known, ["anchor"], "left_semi"), "passages")
         if last:
             break
         busy = (found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("anchor"))
@@ -109,7 +130,8 @@ def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) ->
 
 def _texts(docs: DataFrame, chosen: DataFrame, length: int, shards: int) -> DataFrame:
     """The chosen passages with their words, from the documents that hold them."""
-    wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content")).alias("p"))
+    wanted = chosen.groupBy("doc_id").agg(F.collect_list(
+        F.struct("start", "windows", "anchor", "content", "indexed", "streamed")).alias("p"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +139,7 @@ def _texts(docs: DataFrame, chosen: DataFrame, length: int, shards: int) -> Data
                 part = batch.slice(lo, hi - lo)
                 words, lists = Words(part.column(1)), part.column(2)
                 owner = np.repeat(np.arange(hi - lo), np.diff(np.asarray(lists.offsets)))
-                start, windows, anchor, content = lists.flatten().flatten()
+                start, windows, anchor, content, indexed, streamed = lists.flatten().flatten()
                 begin = words.first[owner] + start.to_numpy()
                 end = np.minimum(begin + windows.to_numpy() + length - 1, words.first[owner + 1])
                 size = end - begin
@@ -128,54 +150,48 @@ def _texts(docs: DataFrame, chosen: DataFrame, length: int, shards: int) -> Data
                 anchor = anchor.filter(keep)
                 yield pa.record_batch(
                     [pa.array((anchor.to_numpy() % shards).astype(np.int32)), part.column(0).take(pa.array(owner[good])),
-                     anchor, content.filter(keep), pa.ListArray.from_arrays(pa.array(limits), pa.array(raw))],
-                    names=["shard", "doc_id", "anchor", "content", "words"])
+                     anchor, content.filter(keep), indexed.filter(keep), streamed.filter(keep),
+                     pa.ListArray.from_arrays(pa.array(limits), pa.array(raw))],
+                    names=["shard", "doc_id", "anchor", "content", "indexed", "streamed", "words"])
 
-    schema = "shard int, doc_id long, anchor long, content long, words array<long>"
+    schema = ("shard int, doc_id long, anchor long, content long, indexed boolean, streamed boolean, "
+              "words array<long>")
     return docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(run, schema)
 
 
+def _hashes(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of some passages in a row, and the first word of each."""
+    lists = chunk(passages["words"])
+    sizes = np.asarray(lists.value_lengths())
+    return lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def search_shard(passages: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of windows of the passages that an earlier document of the shard has."""
-    passages = passages.combine_chunks()
-    lists = passages["words"].combine_chunks()
-    lists = lists if isinstance(lists, pa.Array) else lists.chunk(0)
-    hashes = lists.flatten().to_numpy().view(np.uint64)
-    first = np.asarray(lists.offsets, dtype=np.int64)
-    first = first - first[0]
-    docs = passages["doc_id"].to_numpy()
-    earliest = FMIndex(hashes, first, docs, length).earliest(hashes, first)
-    hit = earliest < np.repeat(docs, np.diff(first))
-    owner = np.repeat(np.arange(len(docs)), np.diff(first))
-    edge = np.flatnonzero(hit)
+    """Where the streamed passages agree with ``length`` words or more of an earlier document."""
+    earlier, later = (passages.filter(passages[role]).combine_chunks() for role in ("indexed", "streamed"))
+    if not len(earlier) or not len(later):
+        return pa.RecordBatch.from_pylist([], FOUND)
+    index = FMIndex(*_hashes(earlier), earlier["doc_id"].to_numpy(), length)
+    hashes, first = _hashes(later)
+    matched, doc = index.match(hashes, first)
+    owner = np.repeat(np.arange(len(later)), np.diff(first))
+    edge = np.flatnonzero((matched >= length) & (doc < later["doc_id"].to_numpy()[owner]))
     new = np.ones(len(edge), dtype=bool)
     new[1:] = (np.diff(edge) > 1) | (owner[edge[1:]] != owner[edge[:-1]])
-    begin = edge[new]
-    end = edge[np.append(np.flatnonzero(new)[1:] - 1, len(edge) - 1)] if len(edge) else edge
+    begin, size = edge[new], np.diff(np.append(np.flatnonzero(new), len(edge)))
     row = owner[begin]
-    return pa.record_batch([passages["anchor"].combine_chunks().take(pa.array(row)),
-                            passages["content"].combine_chunks().take(pa.array(row)),
-                            pa.array((begin - first[row]).astype(np.int32)),
-                            pa.array((end - begin + 1).astype(np.int32))],
-                           names=["anchor", "content", "skip", "found"])
+    rows = pa.array(row)
+    return pa.record_batch([chunk(later["anchor"]).take(rows), chunk(later["content"]).take(rows),
+                            pa.array((begin - first[row]).astype(np.int32)), pa.array(size.astype(np.int32))],
+                           schema=FOUND)
 
 
 def search_shards(passages: DataFrame, length: int) -> DataFrame:
-    """Index every shard and stream its passages through the index."""
+    """Index the earlier passages of every shard and stream the later ones through the index."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            shards = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-            for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-                if hi == lo:
-                    continue
-                if held and held[0].column(0)[0].as_py() != shards[lo]:
-                    yield search_shard(pa.Table.from_batches(held), length)
-                    held = []
-                held.append(batch.slice(lo, hi - lo))
-        if held:
-            yield search_shard(pa.Table.from_batches(held), length)
+        for table, limits in whole_groups(batches):
+            for lo, hi in zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True):
+                yield search_shard(table.slice(lo, hi - lo), length)
 
     return (passages.repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(run, "anchor long, content long, skip int, found int"))
@@ -190,13 +206,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     """
     passages = shared_passages(docs, length, anchor, crowded)
     key = ["anchor", "content"]
-    kinds = materialize(passages.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("r"))
-                        .select(*key, "r.*"), "kinds")
-    total = kinds.agg(F.sum(F.col("windows") + length)).first()[0] or 0
-    found = search_shards(_texts(docs, kinds, length, 1 + total // index_words), length)
+    beside = Window.partitionBy("anchor")
+    kinds = materialize(
+        passages.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("r"), F.count("*").alias("n"))
+        .select(*key, "n", "r.*")
+        .withColumns({"indexed": F.col("doc_id") < F.max("doc_id").over(beside),
+                      "streamed": F.col("doc_id") > F.min("doc_id").over(beside)}), "kinds")
+    chosen = kinds.where("indexed OR streamed")
+    total = chosen.agg(F.sum(F.col("windows") + length)).first()[0] or 0
+    found = search_shards(_texts(docs, chosen, length, 1 + total // index_words), length)
     found = found.groupBy(*key).agg(F.collect_list(F.struct("skip", "found")).alias("runs"))
-    first = kinds.select(*key, F.col("doc_id").alias("first_doc"))
-    rows = passages.join(first.join(found, key, "left"), key)
+    first = kinds.select(*key, "n", F.col("doc_id").alias("first_doc"))
+    first = materialize(first.join(found, key, "left").where("n > 1 OR runs IS NOT NULL"), "repeats")
+    rows = join_spread(passages, first, key)
     whole = F.array(F.struct(F.lit(0).alias("skip"), F.col("windows").alias("found")))
     rows = rows.select("doc_id", "start", F.explode(
         F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("runs"))).alias("run"))

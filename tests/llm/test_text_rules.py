@@ -118,10 +118,29 @@ def test_repeated_passages(odd_docs, no_docs):
     assert cut[8].startswith("w500 ")
 
 
-def test_short_windows_are_equal_whatever_follows():
-    for length in (1, 5, 25, 31, 32, 50):
-        same = np.arange(length)
-        words = np.concatenate([same, np.arange(100, 140), same, np.arange(200, 240)]).astype(np.uint64)
-        first = np.array([0, length + 40, 2 * length + 80])
-        found = FMIndex(words, first, np.array([3, 8]), length).earliest(words, first)
-        assert found[0] == found[length + 40] == 3
+def test_matching_statistics_of_later_texts():
+    rng, none = np.random.default_rng(4), np.iinfo(np.int64).max
+    for length in [1, 2, 5, 9] * 20:
+        indexed, streamed = ([bytes(rng.integers(0, letters, rng.integers(1, 40)).tolist()) for _ in range(6)]
+                             for letters in (3, 4))
+        docs = rng.integers(0, 50, 6)
+        (a, first), (b, starts) = ((np.frombuffer(b"".join(x), np.uint8).astype(np.uint64),
+                                    np.cumsum([0, *map(len, x)])) for x in (indexed, streamed))
+        want = []
+        for text in streamed:
+            for i in range(len(text)):
+                size = max(n for n in range(length + 1) if i + n <= len(text) and any(text[i:i + n] in x for x in indexed))
+                holders = [int(d) for d, x in zip(docs, indexed, strict=True) if text[i:i + length] in x]
+                want.append((size, min(holders) if size == length else none))
+        matched, doc = FMIndex(a, first, docs, length).match(b, starts)
+        assert list(zip(matched.tolist(), doc.tolist(), strict=True)) == want
+
+
+def test_passages_shared_by_chains_of_documents(spark):
+    """Every document shares other words with each of its neighbours, and some are copied often."""
+    text = [f"v{i}" for i in range(900)]
+    rows = [(i, " ".join(text[i * 13:i * 13 + 90])) for i in range(60)] + [(100 + i, " ".join(text[:70])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in
+            substrings.digest_kept(docs, substrings.repeated_spans(docs, index_words=500)).collect()}
+    assert rows == without_repeats(distinct(docs), 50)
