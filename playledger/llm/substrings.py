@@ -87,19 +87,21 @@ def cut_passages(docs: DataFrame, length: int, anchor: int, avoid: np.ndarray) -
     return docs.select("doc_id", "text").mapInArrow(run, PASSAGES)
 
 
-def join_spread(passages: DataFrame, keyed: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """Join passages with stored rows that are unique by ``key`` and hold its number of passages, ``n``.
+def join_spread(passages: DataFrame, keyed: DataFrame, counts: DataFrame, key: list[str],
+                how: str = "inner") -> DataFrame:
+    """Join passages with rows that are unique by ``key``.
 
-    The passages of a very common key are dealt to several tasks by their document. At most
-    1 / HOT_SHARE keys can be that common, so their list is small however large the corpus.
+    ``counts`` is a stored table with the number of passages, ``n``, of each key. Those of a very
+    common key are dealt to several tasks by their document. At most 1 / HOT_SHARE keys can
+    be that common, so their list is small however large the corpus.
     """
-    total = keyed.agg(F.sum("n")).first()[0] or 0
-    hot = [r[0] for r in keyed.where(F.col("n") > total * HOT_SHARE).where(F.col("n") > SPREAD).select(key[-1]).collect()]
+    least = max(SPREAD, HOT_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
+    hot = [r[0] for r in counts.where(F.col("n") > least).select(key[-1]).collect()]
     common = F.col(key[-1]).isin(hot)
     part = F.when(common, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).otherwise(0)
     parts = F.when(common, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
     return (passages.withColumn("part", part)
-            .join(keyed.drop("n").withColumn("part", F.explode(parts)), [*key, "part"], how).drop("part"))
+            .join(keyed.withColumn("part", F.explode(parts)), [*key, "part"], how).drop("part"))
 
 
 def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) -> DataFrame:
@@ -115,11 +117,10 @@ def shared_passages(docs: DataFrame, length: int, anchor: int, crowded: int) ->
         known = materialize(cut.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                                       F.count("*").alias("n"))
                             .where("a < b").select("anchor", "n"), "shared-anchors")
-        found = materialize(join_spread(cut, known, ["anchor"], "left_semi"), "passages")
+        found = materialize(join_spread(cut, known.select("anchor"), known, ["anchor"], "left_semi"), "passages")
         if last:
             break
-        busy = (found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("anchor"))
-        different = (found.join(busy, "anchor", "left_semi").select("anchor", "content").distinct()
+        different = (found.select("anchor", "content").distinct()
                      .groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowded))
         more = np.array([r["anchor"] for r in different.select("anchor").collect()], dtype=np.int64)
         if not len(more):
@@ -217,8 +218,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     found = search_shards(_texts(docs, chosen, length, 1 + total // index_words), length)
     found = found.groupBy(*key).agg(F.collect_list(F.struct("skip", "found")).alias("runs"))
     first = kinds.select(*key, "n", F.col("doc_id").alias("first_doc"))
-    first = materialize(first.join(found, key, "left").where("n > 1 OR runs IS NOT NULL"), "repeats")
-    rows = join_spread(passages, first, key)
+    first = first.join(found, key, "left").where("n > 1 OR runs IS NOT NULL").drop("n")
+    rows = join_spread(passages, first, kinds, key)
     whole = F.array(F.struct(F.lit(0).alias("skip"), F.col("windows").alias("found")))
     rows = rows.select("doc_id", "start", F.explode(
         F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("runs"))).alias("run"))
