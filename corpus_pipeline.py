@@ -55,7 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder.
+
+    Documents with a null or empty text fail the quality rules and are dropped. An empty table
+    gives no rows. Further columns pass through the stages unchanged, whatever their names,
+    and are left out of the ids.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))

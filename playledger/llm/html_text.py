@@ -170,8 +170,8 @@ def main_text(blocks: list[Block], cut: set[int]) -> str:
     for block in reversed(blocks):
         stays = (block.evidence >= KEEP) != (block.node in cut)
         if block.evidence == 1:
-            # A heading goes only if the text that it heads is gone, too.
-            stays = below if block.heading and below is not None else block.node ^ _key(block.text) not in cut
+            # A heading that articles share stays where the text that it heads does.
+            stays = block.node ^ _key(block.text) not in cut or block.heading and bool(below)
         if not block.heading:
             below = stays if block.evidence == 1 else None
         if stays:

@@ -135,6 +135,11 @@ def test_headings_stay_however_many_pages_have_them(spark):
         assert ("Write to us" in text) == ("Letters" in text) == (n < 10)
 
 
+def test_a_title_stays_above_a_line_that_all_articles_have(spark):
+    page = "<article><h1>Soup {0}</h1><p>By our own reporter</p><h2>Letters</h2><p>Write to us</p><p>Story {0}</p></article>"
+    assert page_texts(spark, [page.format(i) for i in range(20)])[7] == "Soup 7\nStory 7"
+
+
 def test_a_line_of_half_the_articles_stays(spark):
     page = "<article><p>Story {0}</p><div>{1}</div><p>End of {0}</p></article>"
     texts = page_texts(spark, [page.format(i, "The match was lost." if i % 2 else f"Won by {i}.") for i in range(300)])
