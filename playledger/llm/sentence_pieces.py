@@ -205,12 +205,12 @@ class PieceEncoder:
         length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         return possible_merges(self.vocab, self.vocab.char[points].astype(np.int64), length)
 
-    def _drawn(self, words: np.ndarray, keys: np.ndarray, content: Callable[[int], str]) -> np.ndarray:
+    def _drawn(self, words: np.ndarray, keys: np.ndarray, content: Callable[[np.ndarray], list[str]]) -> np.ndarray:
         """Hash of each word with the merges that its occurrence skips."""
         out = np.empty_like(words)
         for lo in range(0, len(words), DRAWN):
             part = words[lo:lo + DRAWN]
-            numbers = self.merges.lookup(part, lambda at, lo=lo: [content(lo + i) for i in at])
+            numbers = self.merges.lookup(part, lambda at, lo=lo: content(lo + at))
             first, size = self.merges.start[numbers], self.merges.size[numbers].astype(np.int64)
             places = self.merges.ids[spans(first, first + size)]
             places = places * skipped(np.repeat(keys[lo:lo + DRAWN], size), places, self.rate)
@@ -268,15 +268,16 @@ class PieceEncoder:
         keys = mix(mix(docs.astype(np.uint64) + (np.uint64(self.seed) << np.uint64(32)))[row] + position.astype(np.uint64))
         raw = data.tobytes()
 
-        def content(i: int) -> str:
-            return " " * bool(leading[i]) + raw[start[i]:end[i]].decode()
+        def content(at: np.ndarray) -> list[str]:
+            return [" " * first + raw[a:b].decode() for first, a, b in zip(
+                leading[at].tolist(), start[at].tolist(), end[at].tolist(), strict=True)]
 
         if self.rate:
             short = np.flatnonzero(end - start < LONG)
             drawn = mix(words ^ keys)
-            drawn[short] = self._drawn(words[short], keys[short], lambda i: content(short[i]))
+            drawn[short] = self._drawn(words[short], keys[short], lambda at: content(short[at]))
             words = drawn
-        numbers = self.cache.lookup(words, lambda at: [(content(i), int(keys[i])) for i in at])
+        numbers = self.cache.lookup(words, lambda at: list(zip(content(at), keys[at].tolist(), strict=True)))
         first, size = self.cache.start[numbers], self.cache.size[numbers].astype(np.int64)
         sizes = np.bincount(row, weights=size, minlength=len(texts)).astype(np.int64)
         return sizes, self.cache.ids[spans(first, first + size)]
