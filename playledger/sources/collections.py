@@ -8,13 +8,13 @@ object whose list ``items`` holds the entries in order.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.session import many_folders
 from playledger.sources.landing import RunAlreadyLanded
-from playledger.sources.store import list_dirs, name_written_files
+from playledger.sources.store import has_folder, write_documents
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +28,15 @@ def collection_documents(top_lists: DataFrame, saved_pages: DataFrame) -> DataFr
     body = F.to_json(F.struct(F.coalesce("items", F.array()).alias("items"))).alias("value")
     charts = top_lists.select("run_id", F.format_string("top_%s_%s.json", "kind", "time_range").alias("document"), body)
     saved = saved_pages.select("run_id", F.format_string("saved_tracks_%04d.json", "page").alias("document"), body)
-    return charts.unionByName(saved).dropDuplicates(["run_id", "document"])
+    return charts.unionByName(saved)
 
 
 def land_collections(spark: SparkSession, documents: DataFrame, root: str) -> None:
-    """Write the documents of new runs; a run that ``root`` already has is refused.
-
-    Tasks write below a staging folder. A run's documents then get their names,
-    and its folder moves to its place in one step, so no reader sees half a run.
-    """
-    runs = sorted(r["run_id"] for r in documents.select("run_id").distinct().collect())
-    taken = sorted({*runs} & set(list_dirs(spark, root)))
+    """Write the documents of new runs; a run that ``root`` already has is refused."""
+    taken = documents.select("run_id").distinct().where(has_folder(spark, root, "run_id")).orderBy("run_id").collect()
     if taken:
-        raise RunAlreadyLanded(taken, root)
-    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    # A run's own name would be escaped in a folder that Spark writes.
-    numbers = spark.createDataFrame([(run, i) for i, run in enumerate(runs)], "run_id string, run int")
-    (documents.join(numbers, "run_id").select("run", "document", "value").repartition("run", "document")
-     .write.partitionBy("run", "document").text(staging))
-    name_written_files(spark, staging, "document", root, {str(i): run for i, run in enumerate(runs)})
+        raise RunAlreadyLanded([r["run_id"] for r in taken], root)
+    write_documents(documents.select(F.col("run_id").alias("folder"), F.col("document").alias("name"), "value"), root)
 
 
 def _path_part(depth: int):
@@ -62,7 +52,9 @@ def read_collections(spark: SparkSession, root: str) -> DataFrame:
     the first credited), ext_track_id, ext_artist_id, added_at. A run with an
     unreadable document yields no rows and is logged by name.
     """
-    docs = spark.read.text(f"{root}/*/*.json", wholetext=True).select(
+    with many_folders(spark):
+        files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    docs = files.select(
         _path_part(2).alias("run_id"), _path_part(1).alias("document"),
         F.from_json("value", f"items array<{ITEM_SCHEMA}>, _unparsed string",
                     {"columnNameOfCorruptRecord": "_unparsed"}).alias("d"))

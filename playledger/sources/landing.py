@@ -9,12 +9,12 @@ when its folder exists. A run that has landed is refused and nothing is written.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from playledger.sources.store import list_dirs, name_written_files, path_exists
+from playledger.session import many_folders
+from playledger.sources.store import has_folder, path_exists, write_documents
 
 _RUNS = "run_id string, run_date date, folder string"
 
@@ -42,8 +42,7 @@ def run_names(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs that have landed below ``root`` (run_id, run_date, folder)."""
-    folders = [(d,) for d in list_dirs(spark, root) if not d.startswith("_")]
-    return run_names(spark, root).join(spark.createDataFrame(folders, "folder string"), "folder", "left_semi")
+    return run_names(spark, root).where(has_folder(spark, root, "folder"))
 
 
 def land_pages(pages: DataFrame, root: str) -> None:
@@ -54,26 +53,30 @@ def land_pages(pages: DataFrame, root: str) -> None:
     """
     spark = pages.sparkSession
     runs = pages.groupBy("run_id").agg(F.min("run_date").alias("run_date")).withColumn("folder", _folder())
-    again = runs.join(landed_runs(spark, root), "folder", "left_semi").orderBy("run_id").collect()
+    again = runs.where(has_folder(spark, root, "folder")).select("run_id").orderBy("run_id").collect()
     if again:
         raise RunAlreadyLanded([r["run_id"] for r in again], root)
     runs.select("run_id", "run_date", "folder").write.mode("append").parquet(f"{root}/_runs")
-    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    (pages.dropDuplicates(["run_id", "page"])
-     .select(F.col("body").alias("value"), _folder().alias("folder"), F.format_string("%d.json", "page").alias("page"))
-     .repartition("folder", "page").write.partitionBy("folder", "page").text(staging))
-    name_written_files(spark, staging, "page", root)
+    write_documents(pages.select(_folder().alias("folder"), F.format_string("%d.json", "page").alias("name"),
+                                 F.col("body").alias("value")), root)
+
+
+def documents(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    """Every document below ``folders`` (``content``, ``_path``)."""
+    return (reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(folders)
+            .select("content", F.col("path").alias("_path")))
 
 
 def parse_landed(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Landed documents (``value``, ``_path``) to (run_date, run_id, page, body)."""
+    """Landed documents (``content``, ``_path``) to (run_date, run_id, page, body)."""
     parts = F.split(F.col("_path"), "/")
-    # The text sink ends every document with one newline; remove exactly that.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    # Every document was stored with one newline after its text; remove exactly that.
+    body = F.substring("content", F.lit(1), F.length("content") - 1).cast("string")
     return docs.select(
         F.element_at(parts, -2).alias("folder"),
         F.regexp_extract(F.element_at(parts, -1), r"^(-?[0-9]+)\.json$", 1).cast("int").alias("page"),
-        body.alias("body")).join(runs, "folder").select("run_date", "run_id", "page", "body")
+        body.alias("body")).join(F.broadcast(runs), "folder").select("run_date", "run_id", "page", "body")
 
 
 def read_landed(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -81,9 +84,10 @@ def read_landed(spark: SparkSession, root: str, run_id: str | None = None) -> Da
     runs = landed_runs(spark, root)
     if run_id is not None:
         runs = runs.where(F.col("run_id") == F.lit(run_id))
-    folders = [f"{root}/{r['folder']}" for r in runs.select("folder").collect()] if run_id is not None else [f"{root}/*"]
-    if not folders or runs.isEmpty():
+        folders = [f"{root}/{r['folder']}" for r in runs.select("folder").collect()]
+    else:
+        folders = [] if runs.isEmpty() else [root]
+    if not folders:
         return spark.createDataFrame([], "run_date date, run_id string, page int, body string")
-    raw = (spark.read.text([f"{f}/*.json" for f in folders], wholetext=True)
-           .select("value", F.col("_metadata.file_path").alias("_path")))
-    return parse_landed(raw, runs)
+    with many_folders(spark):
+        return parse_landed(documents(spark.read, folders), runs)

@@ -17,9 +17,12 @@ skip keys already present.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pandas as pd
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,45 +52,55 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the data files of ``path``, hidden ones left out."""
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI, which names the same place in every task."""
     fs, p = _fs(spark, path)
-    return [s.getPath().toString() for s in fs.listStatus(p)
-            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    return fs.makeQualified(p).toUri().toString()
 
 
-def child_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of ``name`` in ``folder``, creating the folder if needed."""
-    fs, p = _fs(spark, folder)
-    fs.mkdirs(p)
-    return f"{folder}/{name}"
+def has_folder(spark: SparkSession, root: str, name: str) -> Column:
+    """Whether ``root`` has the folder that column ``name`` gives; asked for each row, so no folder is listed."""
+    uri = _full_path(spark, root)
 
+    @F.pandas_udf("boolean")
+    def exists(names: pd.Series) -> pd.Series:
+        store, path = FileSystem.from_uri(uri)
+        found = store.get_file_info([f"{path}/{n}" for n in names])
+        return pd.Series([f.type == FileType.Directory for f in found], dtype=bool)
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system; an existing target is refused."""
-    fs, old = _fs(spark, source)
-    new = _fs(spark, target)[1]
-    if fs.exists(new) or not fs.rename(old, new):
-        raise FileExistsError(f"cannot move {source} to {target}")
+    return exists(name)
 
 
-def name_written_files(spark: SparkSession, staging: str, by: str, target: str,
-                       names: dict[str, str] | None = None) -> None:
-    """Give files written by partition the names of their partitions.
+def write_documents(docs: DataFrame, root: str) -> None:
+    """Store each document (folder, name, value) as the file ``root/<folder>/<name>``, ending with a newline.
 
-    The one file in ``staging/<folder column>=X/<by>=Y`` becomes ``target/X/Y``, or
-    ``target/names[X]/Y``. A folder moves to its place in one step once all its files have
-    their names, so no reader sees half of it. Many folders are named at a time.
+    Tasks write below a staging folder. A folder moves to its place in one step once all its
+    files are there, so no reader sees half of it; one that is in place already is refused.
     """
-    def name(folder: str) -> None:
-        value = folder.partition("=")[2]
-        for written in list_dirs(spark, f"{staging}/{folder}"):
-            (part,) = list_files(spark, f"{staging}/{folder}/{written}")
-            move(spark, part, child_path(spark, f"{staging}/_named/{value}", written.removeprefix(f"{by}=")))
-        move(spark, f"{staging}/_named/{value}", child_path(spark, target, names[value] if names else value))
-
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(name, [d for d in list_dirs(spark, staging) if not d.startswith("_")]))
+    target = _full_path(docs.sparkSession, root)
+    staging = f"_staging-{uuid.uuid4().hex[:12]}"
+
+    def write(rows: Iterable[Row]) -> None:
+        store, path = FileSystem.from_uri(target)
+        for r in rows:
+            folder = f"{path}/{staging}/{r['folder']}"
+            store.create_dir(folder)
+            with store.open_output_stream(f"{folder}/{r['name']}") as f:
+                f.write(bytes(r["value"] or b"") + b"\n")
+
+    def publish(rows: Iterable[Row]) -> None:
+        store, path = FileSystem.from_uri(target)
+        for r in rows:
+            old, new = f"{path}/{staging}/{r['folder']}", f"{path}/{r['folder']}"
+            waits, there = (f.type != FileType.NotFound for f in store.get_file_info([old, new]))
+            if waits and there:
+                raise FileExistsError(f"{new} is there already")
+            if waits:  # else an earlier attempt of this task moved it
+                store.move(old, new)
+
+    # Copies of a document meet in one task, which writes the same file again.
+    docs.select("folder", "name", F.col("value").cast("binary").alias("value")).repartition("folder", "name").foreachPartition(write)
+    docs.select("folder").distinct().foreachPartition(publish)
 
 
 class ModelStore:

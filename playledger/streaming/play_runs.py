@@ -13,18 +13,16 @@ from playledger.model import SCHEMAS
 from playledger.operators import merge as M
 from playledger.operators import normalize as N
 from playledger.operators.sequence import with_arrival_seq
-from playledger.session import materialize
-from playledger.sources.landing import parse_landed, run_names
+from playledger.session import many_folders, materialize
+from playledger.sources.landing import documents, parse_landed, run_names
 from playledger.sources.store import ModelStore, path_exists
 
 log = logging.getLogger(__name__)
 
 
 def landed_page_stream(spark: SparkSession, landing_root: str) -> DataFrame:
-    """A stream of landed page documents (value, _path), oldest files first."""
-    return (spark.readStream.format("text").option("wholetext", True)
-            .schema("value string").load(f"{landing_root}/*/*.json")
-            .select("value", F.col("_metadata.file_path").alias("_path")))
+    """A stream of landed page documents (content, _path), oldest files first."""
+    return documents(spark.readStream, landing_root)
 
 
 def merge_landed_batch(store: ModelStore, landing_root: str):
@@ -51,11 +49,12 @@ def merge_landed_batch(store: ModelStore, landing_root: str):
 
 def process_landed_runs(spark: SparkSession, landing_root: str, store: ModelStore, checkpoint: str) -> None:
     """Process every run landed since the last call, then stop."""
-    q = (landed_page_stream(spark, landing_root).writeStream
-         .foreachBatch(merge_landed_batch(store, landing_root))
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    with many_folders(spark):
+        q = (landed_page_stream(spark, landing_root).writeStream
+             .foreachBatch(merge_landed_batch(store, landing_root))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def run_stages(pages: DataFrame, stages: int) -> DataFrame:

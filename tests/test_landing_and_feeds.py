@@ -7,6 +7,7 @@ import pytest
 from playledger.functions.time import epoch_status, parse_epoch
 from playledger.operators import charts as C
 from playledger.plans import consolidation
+from playledger.sources import store
 from playledger.sources.landing import RunAlreadyLanded, land_pages, read_landed
 
 DAY = dt.date(2026, 1, 5)
@@ -79,3 +80,15 @@ def test_migration_refuses_a_store_in_use(spark, small_dir, tmp_path):
     with pytest.raises(FileExistsError):
         consolidation.case_insensitive_migration(spark, small_dir, root)
     assert spark.read.parquet(f"{root}/play").count() == plays
+
+
+def test_many_runs_land_without_work_on_the_driver(spark, tmp_path, monkeypatch):
+    calls = []
+    seen = store._fs
+    monkeypatch.setattr(store, "_fs", lambda *a: calls.append(a) or seen(*a))
+    pages = spark.range(600).selectExpr("concat('r', id % 300) AS run_id", "date'2026-01-05' AS run_date",
+                                        "CAST(id AS int) AS page", "concat('body ', id) AS body")
+    land_pages(pages.unionByName(pages), str(tmp_path / "l"))  # each page twice
+    assert {(r.run_id, r.page, r.body) for r in read_landed(spark, str(tmp_path / "l")).collect()} == {
+        (f"r{i % 300}", i, f"body {i}") for i in range(600)}
+    assert len(calls) < 20
