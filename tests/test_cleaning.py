@@ -90,3 +90,11 @@ def test_archive_junk_epochs_and_seq(spark):
     assert [(r.track, r.artist, r.uts, r.seq) for r in out] == [
         ("A", "X", 1600000000, 2), ("", "Z", 1600000005, 6)]
     assert out[1].album == "" and out[1].artist_mbid == ""
+
+
+def test_texts_left_out_do_not_move_with_the_records(spark):
+    rows = archive_rows(spark, [("r", 1, 1, "Song", "Ann", "1603188238", "One", "m"), ("r", 1, 0, "Song", "Bob", "1603188238", "Two", "n")])
+    out = N.clean_archive(rows, with_seq=False, texts=["track", "artist"])
+    assert [(r.track, r.artist, r.uts) for r in out.collect()] == [("Song", "Bob", 1603188238)]
+    grouped = [x for x in out._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in x]
+    assert grouped and not any("album" in x or "mbid" in x for x in grouped)
