@@ -17,6 +17,7 @@ skip keys already present.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 
@@ -103,6 +104,24 @@ def write_documents(docs: DataFrame, root: str) -> None:
     docs.select("folder").distinct().foreachPartition(publish)
 
 
+def publish_in_order(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move each written folder (from, to) to its place, its files dated later than those before.
+
+    Nothing moves if a place is taken.
+    """
+    fs, _ = _fs(spark, moves[0][1]) if moves else (None, None)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    taken = [new for _, new in moves if fs.exists(path(new))]
+    if taken:
+        raise FileExistsError(f"there already: {', '.join(taken)}")
+    start = int(time.time() * 1000)
+    for i, (old, new) in enumerate(moves):
+        for f in fs.listStatus(path(old)):
+            fs.setTimes(f.getPath(), start + i, -1)
+        if not fs.rename(path(old), path(new)):
+            raise OSError(f"{old} could not be moved to {new}")
+
+
 class ModelStore:
     """The model's folders below one root (a shared, cluster-visible path).
 

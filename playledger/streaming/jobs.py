@@ -79,5 +79,5 @@ def stream_chart_runs(spark: SparkSession, data_dir: str, stages: int = 3) -> Da
     for k in range(1, stages + 1):
         CR.land_chart_runs(top.join(staged.where(F.col("stage") == k), "run_id", "left_semi"), f"{work}/landing")
         CR.process_chart_runs(spark, f"{work}/landing", top.schema, f"{work}/chart", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/chart").select(
+    return CR.read_positions(spark, f"{work}/chart").select(
         "snapshot_date", "time_range", "kind", "position", "artist", "track")

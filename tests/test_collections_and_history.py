@@ -77,6 +77,18 @@ def test_chart_stream_takes_each_run_once(spark, tmp_path):
     assert len([p for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 3
 
 
+def test_refused_chart_runs_leave_nothing_behind(spark, tmp_path):
+    lists = _lists(spark, [(run, "artists", "short_term", []) for run in ("z", "b", "a")])
+    root = tmp_path / "landing"
+    CR.land_chart_runs(lists.where("run_id = 'a'"), str(root))
+    with pytest.raises(FileExistsError):
+        CR.land_chart_runs(lists, str(root))
+    assert [p.name for p in root.iterdir() if p.name[0] not in "._"] == ["a"]
+    CR.land_chart_runs(lists.where("run_id <> 'a'"), str(root))
+    dated = {next((root / run).glob("*.parquet")).stat().st_mtime: run for run in "azb"}
+    assert [dated[t] for t in sorted(dated)] == ["a", "z", "b"]
+
+
 def test_rebuild_gives_the_same_tables_again(spark, small_dir, tmp_path):
     one, two = (rebuild.rebuild_model(spark, small_dir, str(tmp_path / n)).read() for n in "ab")
     for table in ("artist", "track", "hour", "play", "chart"):
