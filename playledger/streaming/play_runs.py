@@ -12,7 +12,7 @@ from playledger.functions.time import epoch_to_ts
 from playledger.model import SCHEMAS
 from playledger.operators import merge as M
 from playledger.operators import normalize as N
-from playledger.operators.sequence import with_arrival_seq
+from playledger.operators.sequence import with_arrival_number
 from playledger.session import many_folders, materialize
 from playledger.sources.landing import documents, parse_landed, run_names
 from playledger.sources.store import ModelStore, path_exists
@@ -40,9 +40,9 @@ def merge_landed_batch(store: ModelStore, landing_root: str):
         for failed in N.failed_runs(pages).collect():
             log.warning("daily run %s left out: %d unreadable pages", failed["run_id"], failed["bad_pages"])
         clean = materialize(N.clean_daily(pages), "daily-clean")
-        rows = materialize(with_arrival_seq(clean, ["run_date", "run_id"], "page", "pos"))
-        if rows.isEmpty():
+        if clean.isEmpty():
             return
+        rows = with_arrival_number(clean, ["run_date", "run_id"], "page", "pos")
         store.write_changes(M.play_changes(store.read(), rows))
     return run
 
