@@ -13,7 +13,8 @@ from playledger.model import SCHEMAS
 from playledger.operators import merge as M
 from playledger.operators import normalize as N
 from playledger.operators.sequence import with_arrival_number
-from playledger.session import many_folders, materialize
+from playledger.operators.texts import MODEL_TEXTS
+from playledger.session import many_folders
 from playledger.sources.landing import documents, parse_landed, run_names
 from playledger.sources.store import ModelStore, path_exists
 
@@ -39,7 +40,7 @@ def merge_landed_batch(store: ModelStore, landing_root: str):
         pages = parse_landed(batch, run_names(batch.sparkSession, landing_root))
         for failed in N.failed_runs(pages).collect():
             log.warning("daily run %s left out: %d unreadable pages", failed["run_id"], failed["bad_pages"])
-        clean = materialize(N.clean_daily(pages), "daily-clean")
+        clean = N.clean_daily(pages, MODEL_TEXTS)
         if clean.isEmpty():
             return
         rows = with_arrival_number(clean, ["run_date", "run_id"], "page", "pos")
