@@ -15,7 +15,7 @@ from playledger.operators.analytics import chart_agreement, monthly_artist_plays
 from playledger.operators.charts import flatten_saved_tracks, last_library, library_items
 from playledger.operators.merge import keyed
 from playledger.plans.charts import SYNC_LIBRARY_FLAGS_SQL
-from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, play_rows
+from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, numbered_plays, play_rows
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
 from playledger.sources.pages import parse_page_bodies
@@ -157,12 +157,12 @@ FROM c LEFT JOIN w USING (d, r, a) GROUP BY d, r
 
 def listening_sessions(spark: SparkSession, data_dir: str, pause: int = 1800) -> DataFrame:
     """Sittings of the whole play history: plays at most ``pause`` seconds after the one before."""
-    plays = keyed(play_rows(full_history(spark, data_dir))).select("uts", "tkey", "akey")
+    plays = numbered_plays(full_history(spark, data_dir)).withColumnsRenamed({"track_id": "tkey", "artist_id": "akey"})
     return sessions(materialize(plays, "plays"), pause)
 
 
 def sessions(plays: DataFrame, pause: int) -> DataFrame:
-    """started_at, ended_at, plays, tracks and artists per session of plays (uts, tkey, akey).
+    """started_at, ended_at, plays, tracks and artists per session of plays (uts, tkey, akey; keys or ids).
 
     Plays are ordered day by day. A day needs only the last play and the last session start
     of the days before it, which one row for each day passes on.
