@@ -13,9 +13,9 @@ from playledger.functions.time import epoch_of, epoch_to_ts
 from playledger.model import read_warehouse
 from playledger.operators.analytics import chart_agreement, monthly_artist_plays
 from playledger.operators.charts import flatten_saved_tracks, last_library, library_items
-from playledger.operators.merge import keyed
+from playledger.operators.merge import track_keys
 from playledger.plans.charts import SYNC_LIBRARY_FLAGS_SQL
-from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, numbered_plays, play_rows
+from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, numbered_plays
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
 from playledger.sources.pages import parse_page_bodies
@@ -197,8 +197,11 @@ def saved_tracks_in_use(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     """Plays of each track in the saved library before and since it was saved, and the last one up to ``as_of``."""
     saved = read_table(spark, data_dir, "saved_pages")
     library = last_library(library_items(saved), saved)
-    plays = keyed(play_rows(full_history(spark, data_dir))).where(F.col("uts") <= epoch_of(as_of))
-    rows = library.join(plays.select("tkey", "akey", epoch_to_ts("uts").alias("at")), ["tkey", "akey"], "left")
+    m = full_history(spark, data_dir)
+    library = materialize(library.join(track_keys(m), ["tkey", "akey"], "left"), "saved-tracks")
+    # Only plays of saved tracks go on, with the track as a number.
+    plays = m.play.where(F.col("uts") <= epoch_of(as_of)).join(library.select("track_id"), "track_id", "left_semi")
+    rows = library.join(plays.select("track_id", epoch_to_ts("uts").alias("at")), "track_id", "left")
     dated = F.col("added_at").isNotNull()
     return rows.groupBy("tkey", "akey", "added_at").agg(
         F.when(dated, F.count_if(F.col("at") < F.col("added_at"))).alias("plays_before"),
