@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.keys import business_key, is_blank
 from playledger.operators.components import connected_components
-from playledger.operators.merge import keyed
+from playledger.operators.merge import track_keys
+from playledger.operators.sequence import gathered
 from playledger.plans.cleaning import READ_PLAY_ARCHIVE_SQL, read_play_archive
-from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history, play_rows
+from playledger.plans.loads import STREAM_PLAY_RUNS_SQL, full_history
 from playledger.plans.sqltext import duck_lower
 from playledger.session import materialize
 from playledger.sources.tables import read_table
@@ -81,13 +82,20 @@ def consolidate_linked_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     second count once. ``spellings`` tells under how many artist keys it was played. Every
     merged key is logged with the artist that it went into.
     """
-    plays = materialize(keyed(play_rows(full_history(spark, data_dir))).select("uts", "tkey", "akey"), "plays")
-    into = materialize(merged_artists(plays, link_artists_by_shared_ids(spark, data_dir)), "survivors")
+    m = full_history(spark, data_dir)
+    tracks = materialize(track_keys(m), "track-keys")
+    plays = materialize(m.play.select("uts", "track_id"), "plays")
+    into = materialize(merged_artists(plays.join(tracks, "track_id"), link_artists_by_shared_ids(spark, data_dir)), "survivors")
     for row in into.where("artist_key <> survivor").orderBy("survivor", "artist_key").toLocalIterator():
         log.info("artist %r merged into %r", row["artist_key"], row["survivor"])
-    return (plays.join(into, F.col("akey") == F.col("artist_key"))
-            .groupBy(F.col("survivor").alias("artist_key"), F.col("tkey").alias("track_key"))
-            .agg(F.count_distinct("uts").alias("plays"), F.count_distinct("akey").alias("spellings")))
+    # Each merged track goes by the least number of its tracks, so plays are counted without names.
+    members = materialize(tracks.join(into, F.col("akey") == F.col("artist_key")).select("track_id", "tkey", "akey", "survivor"), "members")
+    merged = materialize(members.groupBy("survivor", "tkey").agg(
+        F.min("track_id").alias("merged_id"), F.count_distinct("akey").alias("spellings")), "merged-tracks")
+    ids = members.join(merged, ["survivor", "tkey"]).select("track_id", "merged_id")
+    seconds = gathered(plays.join(ids, "track_id").select("merged_id", "uts"), "merged_id", "uts").distinct()
+    return (seconds.groupBy("merged_id").agg(F.count(F.lit(1)).alias("plays")).join(merged, "merged_id")
+            .select(F.col("survivor").alias("artist_key"), F.col("tkey").alias("track_key"), "plays", "spellings"))
 
 
 CONSOLIDATE_LINKED_ARTISTS_SQL = f"""
