@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +82,18 @@ def write_documents(docs: DataFrame, root: str) -> None:
     target = _full_path(docs.sparkSession, root)
     staging = f"_staging-{uuid.uuid4().hex[:12]}"
 
-    def write(rows: Iterable[Row]) -> None:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(target)
-        for r in rows:
-            folder = f"{path}/{staging}/{r['folder']}"
-            store.create_dir(folder)
-            with store.open_output_stream(f"{folder}/{r['name']}") as f:
-                f.write(bytes(r["value"] or b"") + b"\n")
+        made = set()
+        for b in batches:
+            for folder, name, value in zip(*(b[c] for c in ("folder", "name", "value")), strict=True):
+                folder = f"{path}/{staging}/{folder}"
+                if folder not in made:
+                    store.create_dir(folder)
+                    made.add(folder)
+                with store.open_output_stream(f"{folder}/{name}") as f:
+                    f.write((value.as_py() or b"") + b"\n")
+            yield b.select(["folder"])
 
     def publish(rows: Iterable[Row]) -> None:
         store, path = FileSystem.from_uri(target)
@@ -100,7 +106,8 @@ def write_documents(docs: DataFrame, root: str) -> None:
                 store.move(old, new)
 
     # Copies of a document meet in one task, which writes the same file again.
-    docs.select("folder", "name", F.col("value").cast("binary").alias("value")).repartition("folder", "name").foreachPartition(write)
+    rows = docs.select("folder", "name", F.col("value").cast("binary").alias("value")).repartition("folder", "name")
+    rows.mapInArrow(write, "folder string").write.format("noop").mode("overwrite").save()
     docs.select("folder").distinct().foreachPartition(publish)
 
 
