@@ -38,9 +38,9 @@ def merge_landed_batch(store: ModelStore, landing_root: str):
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         pages = parse_landed(batch, run_names(batch.sparkSession, landing_root))
-        for failed in N.failed_runs(pages).collect():
-            log.warning("daily run %s left out: %d unreadable pages", failed["run_id"], failed["bad_pages"])
-        clean = N.clean_daily(pages, MODEL_TEXTS)
+        clean, failed = N.clean_and_failed(pages, MODEL_TEXTS)
+        for run in failed.collect():
+            log.warning("daily run %s left out: %d unreadable pages", run["run_id"], run["bad_pages"])
         if clean.isEmpty():
             return
         rows = with_arrival_number(clean, ["run_date", "run_id"], "page", "pos")
@@ -77,28 +77,35 @@ def play_event_stream(spark: SparkSession, store: ModelStore) -> DataFrame:
 def update_monthly_counts(spark: SparkSession, store: ModelStore, counts_root: str, checkpoint: str) -> None:
     """Fold every play appended since the last call into the running counts.
 
-    Counts per (year, month of UTC uts, lower-case artist) live in the stream's state. Each
-    batch writes only the counts that it changed, below its own number, so a repeated batch
-    replaces its own rows. A play's artist never changes, and dimensions are written before
-    facts, so the dimensions read at the start resolve every play there is.
+    There is a count for each (year, month of UTC uts, lower-case artist). A batch adds its
+    plays to the counts of the batches before it and writes only those that it changed, below
+    its own number, so a repeated batch replaces its own rows. A play's artist never changes,
+    and dimensions are written before facts, so the dimensions read at the start resolve
+    every play there is. Plays are counted by number; only the counts meet the names.
     """
+    m, ts, key = store.read(), epoch_to_ts("uts"), ["year", "month", "artist_key"]
+    artists = m.artist.select("artist_id", business_key("name").alias("artist_key"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
-
-    m, ts = store.read(), epoch_to_ts("uts")
-    counts = (play_event_stream(spark, store).join(m.track.select("track_id", "artist_id"), "track_id")
-              .join(m.artist.select("artist_id", business_key("name").alias("artist_key")), "artist_id")
-              .groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "artist_key")
-              .agg(F.count(F.lit(1)).alias("plays")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+        new = (batch.select(F.year(ts).alias("year"), F.month(ts).alias("month"), "track_id")
+               .join(m.track.select("track_id", "artist_id"), "track_id")
+               .groupBy("year", "month", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
+               .join(artists, "artist_id").groupBy(*key).agg(F.sum("plays").alias("added")))
+        before = latest_counts(spark, counts_root, batch_id)
+        (new.join(before, key, "left").select(*key, (F.col("added") + F.coalesce("plays", F.lit(0))).alias("plays"))
+         .write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}"))
+
+    q = (play_event_stream(spark, store).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    """The newest count of each year, month and artist."""
+def latest_counts(spark: SparkSession, counts_root: str, before: int | None = None) -> DataFrame:
+    """The newest count of each year, month and artist, or the newest from batches before number ``before``."""
     schema = "year int, month int, artist_key string, plays bigint"
-    if not path_exists(spark, counts_root):
+    if before == 0 or not path_exists(spark, counts_root):
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(f"{schema}, batch bigint").parquet(counts_root)
-            .groupBy("year", "month", "artist_key").agg(F.max_by("plays", "batch").alias("plays")))
+    counts = spark.read.schema(f"{schema}, batch bigint").parquet(counts_root)
+    if before is not None:
+        counts = counts.where(F.col("batch") < before)
+    return counts.groupBy("year", "month", "artist_key").agg(F.max_by("plays", "batch").alias("plays"))
