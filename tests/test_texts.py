@@ -1,5 +1,6 @@
 """Plays with their texts apart: numbers in arrival order, and the first row per epoch and title."""
 
+from playledger.operators import texts
 from playledger.operators.merge import backfill_model, missing_plays
 from playledger.operators.normalize import archive_records
 from playledger.operators.sequence import gathered, with_arrival_number
@@ -37,3 +38,16 @@ def test_rows_with_keys_that_hardly_repeat_move_once_and_before_they_are_grouped
     plan = gathered(rows, "uts", "title").groupBy("uts", "title").count()._jdf.queryExecution().executedPlan().toString()
     lines = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line]
     assert ["Exchange" in line for line in lines] == [False, False, True]
+
+
+def test_texts_move_without_their_numbers(spark, monkeypatch):
+    plans, store = {}, texts.materialize
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(texts, "materialize", noted)
+    coded_archive(archive_rows(spark, [("a", 1, 1, "Song", "Echo", "10", "", "")]))
+    before_distinct = plans["texts"].partition("Aggregate")[2].partition("\n")[2]
+    assert before_distinct and "xxhash64" not in before_distinct
